@@ -1,0 +1,122 @@
+"""The NumPy work that a task does on its own block of rows while trees are fitted or applied.
+
+Every input is cut into bins, numbered in one sequence across all inputs, and a row is just its bin
+in each input. A split is named by a bin: rows go left if they lie in that bin or, for a numeric
+input, below it. Trees are complete, so node `i` has the children `2i + 1` and `2i + 2`.
+
+This module travels to the executors by value, so it imports nothing from the rest of the package.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+# Bin 0 holds no rows, so a node split by it sends all of them to the right.
+NO_SPLIT = 0
+
+# Gradients are rounded to multiples of this, which makes their sums independent of the order of adding.
+GRAIN = 2.0**-24
+
+
+class Bins(NamedTuple):
+    """The cut points of the numeric inputs, the first bin of every input, and two facts per bin."""
+
+    cuts: list[np.ndarray]
+    starts: np.ndarray
+    input_of: np.ndarray
+    leftmost: np.ndarray
+
+    @classmethod
+    def lay_out(cls, cuts: Sequence[Sequence[float]], category_counts: Sequence[int]) -> Bins:
+        """Number the bins. Each input has a last one for values above all cuts, or unseen categories."""
+        sizes = [len(points) + 1 for points in cuts] + [count + 1 for count in category_counts]
+        starts = np.cumsum([1, *sizes])
+        input_of = np.concatenate([[0], np.repeat(np.arange(len(sizes)), sizes)])
+        leftmost = np.where(input_of < len(cuts), starts[input_of], np.arange(len(input_of)))
+        return cls([np.asarray(points, dtype=float) for points in cuts], starts, input_of, leftmost)
+
+    def assign(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        """Turn numbers followed by category codes into a matrix of bins, a row per input."""
+        numeric = [np.searchsorted(points, column) for points, column in zip(self.cuts, columns)]
+        within_input = np.stack([*numeric, *columns[len(self.cuts) :]])
+        return (within_input + self.starts[:-1, None]).astype(np.min_scalar_type(self.starts[-1]))
+
+    def route(self, binned: np.ndarray, splits: Sequence[int]) -> np.ndarray:
+        """Find each row's place, counted from the left, on the level below a tree's splits."""
+        row_count = binned.shape[1]
+        if not len(splits):
+            return np.zeros(row_count, dtype=np.intp)
+        tested = binned[self.input_of[splits]]
+        low, high = self.leftmost[splits].astype(binned.dtype), np.asarray(splits, dtype=binned.dtype)
+        goes_right = (tested < low[:, None]) | (tested > high[:, None])
+        place = np.zeros(row_count, dtype=np.min_scalar_type(len(splits)))
+        for depth in range(len(splits).bit_length()):
+            width = 1 << depth
+            at_node = place == np.arange(width, dtype=place.dtype)[:, None]
+            place = 2 * place + (goes_right[width - 1 : 2 * width - 1] & at_node).any(axis=0)
+        return place.astype(np.intp)
+
+
+class Tree(NamedTuple):
+    """A tree's splits level by level and, once it is finished, the value of each leaf."""
+
+    splits: Sequence[int]
+    leaves: Sequence[float]
+
+
+class Block(NamedTuple):
+    """Some training rows: their bins, labels, random keys, and log-odds under the trees applied so far."""
+
+    binned: np.ndarray
+    is_late: np.ndarray
+    keys: np.ndarray
+    log_odds: np.ndarray
+
+
+def tree_sum(bins: Bins, binned: np.ndarray, trees: Iterable[Tree], start: np.ndarray | float = 0.0) -> np.ndarray:
+    """Add the leaf values that the trees give each row to `start`."""
+    total = np.zeros(binned.shape[1]) + start
+    for splits, leaves in trees:
+        total += np.asarray(leaves)[bins.route(binned, splits)]
+    return total
+
+
+def loss_derivatives(block: Block, late_weight: float) -> np.ndarray:
+    """The gradient and the curvature of each row's weighted logistic loss."""
+    probability = 1 / (1 + np.exp(-block.log_odds))
+    derivatives = np.stack([probability - block.is_late, probability * (1 - probability)])
+    return np.rint(derivatives * np.where(block.is_late, late_weight, 1.0) / GRAIN) * GRAIN
+
+
+def in_sample(block: Block, draw: int, share: float) -> np.ndarray:
+    """Which rows a tree learns from. Multiplying by its odd `draw` reshuffles the rows' random keys."""
+    return (block.keys * np.uint64(draw)) >> np.uint64(32) < share * 2**32
+
+
+def level_histogram(
+    bins: Bins, block: Block, derivatives: np.ndarray, place: np.ndarray, width: int
+) -> np.ndarray:
+    """Sum both derivatives by node and bin, for one level of one tree."""
+    bin_count = len(bins.input_of)
+    sums = np.zeros((2, width * bin_count))
+    offsets = place * bin_count
+    for row_bins in block.binned:
+        cells = offsets + row_bins
+        for kind, values in enumerate(derivatives):
+            sums[kind] += np.bincount(cells, values, width * bin_count)
+    return sums.reshape(2, width, bin_count)
+
+
+def leaf_sums(derivatives: np.ndarray, place: np.ndarray, earlier: Sequence[np.ndarray], width: int) -> np.ndarray:
+    """For each leaf: its gradient, its curvature, and the curvature it shares with each earlier leaf."""
+    own = [np.bincount(place, values, width)[:, None] for values in derivatives]
+    shared = [np.bincount(place * width + other, derivatives[1], width**2).reshape(width, width) for other in earlier]
+    return np.hstack([*own, *shared])
+
+
+def add_up(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
+    """Combine the sums of two sets of rows."""
+    return [one + other for one, other in zip(left, right, strict=True)]
