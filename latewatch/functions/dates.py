@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from latewatch.functions.numbers import constant_array
+
 # English weekday and month names, in calendar order.
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
@@ -15,7 +17,7 @@ SECONDS_PER_DAY = 86_400
 
 def seconds_between(start: str, end: str) -> Column:
     """The exact seconds from one timestamp column to another, as a decimal."""
-    return (F.col(end) - F.col(start)).cast("decimal(18,6)")
+    return F.expr(f"CAST({end} - {start} AS decimal(18,6))")
 
 
 def days_between(start: str, end: str) -> Column:
@@ -25,12 +27,12 @@ def days_between(start: str, end: str) -> Column:
 
 def weekday_name(number: Column) -> Column:
     """The name of weekday 1 (Monday) to 7."""
-    return F.get(F.lit(list(WEEKDAYS)), number - 1)
+    return F.get(constant_array(WEEKDAYS, "string"), number - 1)
 
 
 def month_name(number: Column) -> Column:
     """The three-letter name of month 1 to 12."""
-    return F.get(F.lit(list(MONTHS)), number - 1)
+    return F.get(constant_array(MONTHS, "string"), number - 1)
 
 
 def calendar_columns(timestamp: str) -> dict[str, Column]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0088
 
 # Each distance band with its upper edge in km, which belongs to it.
-DISTANCE_BANDS = {"0-50": 50, "50-150": 150, "150-300": 300, "300-600": 600, "600-1000": 1000, "1000+": float("inf")}
+DISTANCE_BANDS = {"0-50": 50, "50-150": 150, "150-300": 300, "300-600": 600, "600-1000": 1000, "1000+": math.inf}
 
 UNKNOWN_STATE = "UNK"
 UNKNOWN_BAND = "unknown"
@@ -17,35 +19,34 @@ UNKNOWN_BAND = "unknown"
 
 def great_circle_km(lat1: str, lng1: str, lat2: str, lng2: str) -> Column:
     """The haversine distance between two points given in degrees; null if a coordinate is."""
-    north = F.sin(F.radians(F.col(lat2) - F.col(lat1)) / 2)
-    east = F.sin(F.radians(F.col(lng2) - F.col(lng1)) / 2)
-    haversine = north * north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east * east
-    return chord_to_km(2 * F.sqrt(F.abs(haversine)))
+    north, east = f"sin(radians({lat2} - {lat1}) / 2)", f"sin(radians({lng2} - {lng1}) / 2)"
+    haversine = f"pow({north}, 2) + cos(radians({lat1})) * cos(radians({lat2})) * pow({east}, 2)"
+    return chord_to_km(F.expr(f"2 * sqrt(abs({haversine}))"))
 
 
 def chord_to_km(chord: Column) -> Column:
     """The distance along the surface for a straight line through the unit sphere."""
-    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(chord / 2), F.pi() / 2)
+    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(chord / 2), F.lit(math.pi / 2))
 
 
 def km_to_chord(km: Column) -> Column:
     """The straight line through the unit sphere for a distance along the surface."""
-    return 2 * F.sin(F.least(km / (2 * EARTH_RADIUS_KM), F.pi() / 2))
+    return 2 * F.sin(F.least(km / (2 * EARTH_RADIUS_KM), F.lit(math.pi / 2)))
 
 
-def unit_vector(lat: str, lng: str) -> list[Column]:
+def unit_vector(lat: str, lng: str) -> dict[str, Column]:
     """A point's x, y and z on the unit sphere, where poles and the date line are nothing special."""
-    from_axis = F.cos(F.radians(lat))
-    return [from_axis * F.cos(F.radians(lng)), from_axis * F.sin(F.radians(lng)), F.sin(F.radians(lat))]
+    return {
+        "x": F.expr(f"cos(radians({lat})) * cos(radians({lng}))"),
+        "y": F.expr(f"cos(radians({lat})) * sin(radians({lng}))"),
+        "z": F.expr(f"sin(radians({lat}))"),
+    }
 
 
 def distance_band(km: str = "distance_km") -> Column:
     """The band of a distance; null for a missing or negative one."""
-    distance = F.col(km)
-    band = F.when(distance < 0, None)
-    for name, upper_edge in DISTANCE_BANDS.items():
-        band = band.when(distance <= upper_edge, name)
-    return band
+    bands = " ".join(f"WHEN {km} <= double('{upper_edge}') THEN '{name}'" for name, upper_edge in DISTANCE_BANDS.items())
+    return F.expr(f"CASE WHEN {km} < 0 THEN null {bands} END")
 
 
 def state_or_unknown(state: str) -> Column:

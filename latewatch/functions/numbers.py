@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 def finite(name: str) -> Column:
     """The column's value, with NaN and infinities as null."""
-    return F.when(F.abs(name) < math.inf, F.col(name))
+    return F.expr(f"if(abs(`{name}`) < double('inf'), `{name}`, null)")
 
 
 def percentage(part: Column, whole: Column) -> Column:

@@ -93,21 +93,17 @@ def loss_derivatives(block: Block, late_weight: float) -> np.ndarray:
 
 def in_sample(block: Block, draw: int, share: float) -> np.ndarray:
     """Which rows a tree learns from. Multiplying by its odd `draw` reshuffles the rows' random keys."""
-    return (block.keys * np.uint64(draw)) >> np.uint64(32) < share * 2**32
+    return (block.keys * np.uint64(draw)) >> np.uint64(32) < int(share * 2**32)
 
 
-def level_histogram(
-    bins: Bins, block: Block, derivatives: np.ndarray, place: np.ndarray, width: int
-) -> np.ndarray:
-    """Sum both derivatives by node and bin, for one level of one tree."""
+def histogram(bins: Bins, binned: np.ndarray, derivatives: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
+    """Sum both derivatives by group and bin. As one complex number, they are added in one step."""
     bin_count = len(bins.input_of)
-    sums = np.zeros((2, width * bin_count))
-    offsets = place * bin_count
-    for row_bins in block.binned:
-        cells = offsets + row_bins
-        for kind, values in enumerate(derivatives):
-            sums[kind] += np.bincount(cells, values, width * bin_count)
-    return sums.reshape(2, width, bin_count)
+    sums = np.zeros(groups * bin_count, dtype=complex)
+    offsets, pairs = group * bin_count, derivatives[0] + 1j * derivatives[1]
+    for row_bins in binned:
+        np.add.at(sums, offsets + row_bins, pairs)
+    return np.stack([sums.real, sums.imag]).reshape(2, groups, bin_count)
 
 
 def leaf_sums(derivatives: np.ndarray, place: np.ndarray, earlier: Sequence[np.ndarray], width: int) -> np.ndarray:
@@ -117,6 +113,34 @@ def leaf_sums(derivatives: np.ndarray, place: np.ndarray, earlier: Sequence[np.n
     return np.hstack([*own, *shared])
 
 
+def measure(
+    block: Block,
+    bins: Bins,
+    growing: Sequence[tuple[int, Sequence[int]]],
+    late_weight: float,
+    row_share: float,
+    leaf_count: int,
+) -> list[np.ndarray]:
+    """For each tree, given by its row draw and splits: leaf sums at full depth, else its nodes' histograms."""
+    derivatives = loss_derivatives(block, late_weight)
+    all_rows = histogram(bins, block.binned, derivatives, np.zeros(len(block.keys), dtype=np.intp), 1)[:, 0]
+    measured, leaves_so_far = [], []
+    for draw, splits in growing:
+        width, sampled, place = len(splits) + 1, in_sample(block, draw, row_share), bins.route(block.binned, splits)
+        if width == leaf_count:
+            measured.append(leaf_sums(derivatives * sampled, place, leaves_so_far, width))
+            leaves_so_far.append(place)
+            continue
+        # Rows outside the sample form one more group. The largest group is what the others leave of the whole.
+        group = np.where(sampled, place, width)
+        largest = np.bincount(group).argmax()
+        others = np.flatnonzero(group != largest)
+        sums = histogram(bins, block.binned.take(others, 1), derivatives.take(others, 1), group[others], width + 1)
+        sums[:, largest] = all_rows - sums.sum(axis=1)
+        measured.append(sums[:, :width])
+    return measured
+
+
 def add_up(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
     """Combine the sums of two sets of rows."""
     return [one + other for one, other in zip(left, right, strict=True)]

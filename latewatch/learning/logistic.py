@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.functions.numbers import constant_array
@@ -16,6 +17,13 @@ from latewatch.learning.model import DelayModel
 from latewatch.learning.training_set import TrainingSet
 from latewatch.operators.orders import LABEL
 
+# MLlib's limit for Newton's method, and the steps after which it is taken not to settle.
+MAX_NEWTON_FEATURES = 4096
+MAX_NEWTON_STEPS = 50
+
+# Small enough to make the loss of a penalty row quadratic to six digits.
+PRIOR_FEATURE = 0.001
+
 
 @dataclass(frozen=True)
 class LogisticModel(DelayModel):
@@ -34,42 +42,71 @@ class LogisticModel(DelayModel):
         return sum(terms, F.lit(self.intercept))
 
 
-def fit_logistic(train: TrainingSet, max_iterations: int = 2000, tolerance: float = 1e-8) -> LogisticModel:
+def fit_logistic(train: TrainingSet, max_iterations: int = 2000) -> LogisticModel:
     """Minimise the class-weighted sum of logistic losses plus half the squared coefficients.
 
-    The weights add up to the row count, so that is MLlib's mean loss with a penalty of one over it.
+    Newton's method gets there in under ten passes, rare categories included. L-BFGS takes hundreds,
+    so it is kept for the case that Newton's has too many features or doesn't settle.
     """
     if not train.has_both_classes:
         raise ValueError("logistic regression needs both late and on-time orders to train on")
+    names = train.encoder.encoded_names
+    examples = _examples(train).persist()
+    try:
+        solution = _newton(examples, len(names), min(max_iterations, MAX_NEWTON_STEPS))
+        *coefficients, intercept = solution or _lbfgs(examples, train.size, max_iterations)
+    finally:
+        examples.unpersist()
+    return LogisticModel(train.feature_set, train.encoder, intercept, dict(zip(names, coefficients, strict=True)))
+
+
+def _examples(train: TrainingSet) -> DataFrame:
+    """Rows of `label`, `weight` and the encoded `features`, which end in a 1 for the intercept."""
     encoder = train.encoder
     numbers = encoder.numbers()
     codes = [item.code_column for item in encoder.categorical]
     indicators = [f"{code}_indicators" for code in codes]
     rows = encoder.with_codes(train.spread_out()).select(
-        LABEL,
+        F.col(LABEL).cast("double").alias("label"),
         F.lit(train.balanced_weights)[F.col(LABEL)].alias("weight"),
+        F.lit(1.0).alias("constant"),
         *[value.alias(name) for name, value in numbers.items()],
         *[_nominal(item.code_column, len(item.categories) + 1) for item in encoder.categorical],
     )
-
     # The last code stands for unseen categories, so dropping it leaves every real one its indicator.
-    stages = [
-        OneHotEncoder(inputCols=codes, outputCols=indicators, dropLast=True),
-        VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features"),
-        LogisticRegression(
-            labelCol=LABEL,
-            weightCol="weight",
-            regParam=1 / train.size,
-            standardization=False,
-            maxIter=max_iterations,
-            tol=tolerance,
-        ),
-    ]
-    fitted = Pipeline(stages=stages).fit(rows).stages[-1]
-    coefficients = dict(zip(encoder.encoded_names, fitted.coefficients.toArray().tolist(), strict=True))
-    return LogisticModel(train.feature_set, encoder, fitted.intercept, coefficients)
+    indicated = OneHotEncoder(inputCols=codes, outputCols=indicators, dropLast=True).fit(rows).transform(rows)
+    assembler = VectorAssembler(inputCols=[*numbers, *indicators, "constant"], outputCol="features")
+    return assembler.transform(indicated).select("label", "weight", "features")
 
 
 def _nominal(column: str, value_count: int) -> Column:
     """Tell MLlib how many codes a column has, so that it need not count them."""
     return F.col(column).alias(column, metadata={"ml_attr": {"type": "nominal", "num_vals": value_count}})
+
+
+def _newton(examples: DataFrame, feature_count: int, max_steps: int) -> list[float] | None:
+    """Solve by iteratively reweighted least squares; None if that can't be done.
+
+    That solver's own penalty drifts with its working weights, so the penalty is given as data instead
+    (Greenland's data augmentation prior). A half-late row with one tiny feature `e` and weight
+    4 / e^2 has a loss of half that feature's squared coefficient, plus a constant.
+    """
+    if feature_count >= MAX_NEWTON_FEATURES:
+        return None
+    one_feature = F.expr(f"transform(sequence(0, {feature_count}), position -> if(position = id, {PRIOR_FEATURE}D, 0))")
+    prior = examples.sparkSession.range(feature_count, numPartitions=1).select(
+        F.lit(0.5).alias("label"), F.lit(4 / PRIOR_FEATURE**2).alias("weight"), array_to_vector(one_feature)
+    )
+    solver = GeneralizedLinearRegression(family="binomial", fitIntercept=False, weightCol="weight", maxIter=max_steps)
+    fitted = solver.fit(examples.union(prior))
+    return fitted.coefficients.toArray().tolist() if fitted.summary.numIterations < max_steps else None
+
+
+def _lbfgs(examples: DataFrame, row_count: int, max_iterations: int) -> list[float]:
+    """Solve by L-BFGS. The weights add up to the row count, so the mean loss gets a penalty of one over it."""
+    solver = LogisticRegression(
+        weightCol="weight", regParam=1 / row_count, standardization=False, maxIter=max_iterations, tol=1e-12
+    )
+    fitted = solver.fit(examples)
+    *coefficients, constant = fitted.coefficients.toArray().tolist()
+    return [*coefficients, constant + fitted.intercept]

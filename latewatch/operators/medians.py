@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from latewatch.operators.joins import estimated_bytes, join_lookup
 from latewatch.sources.scratch import materialize
 
-# No task sorts more than this many distinct values of one group.
-SORT_LIMIT = 250_000
+# A group with more rows than this is never gathered in one task.
+GROUP_LIMIT = 250_000
 
-# An input of this size is too small to hold a group worth narrowing.
-SMALL_INPUT_BYTES = 4 << 20
+# A table of this size is too small to hold more distinct values than a task can count.
+SMALL_TABLE_BYTES = 4 << 20
 
 HISTOGRAM_BINS = 4096
 
@@ -30,34 +30,42 @@ def exact_medians(
     measures: Mapping[str, Column],
     weight: str | None = None,
     drawn_from: DataFrame | None = None,
-    sort_limit: int = SORT_LIMIT,
-    small_input_bytes: int = SMALL_INPUT_BYTES,
 ) -> DataFrame:
     """Return one row per group with the median of each measure, the two middle values averaged.
 
     Keys must not be null, and measures must be finite or null; nulls are skipped. A row counts
-    `weight` times. Without keys there is always exactly one row. `drawn_from` may name a table
-    from which all measured values were looked up, whose size then bounds their variety.
+    `weight` times. Without keys there is always exactly one row. For weighted rows, `drawn_from` may
+    name a table from which all measured values were looked up, whose size then bounds their variety.
 
     A large input is read several times, so it should be cheap to compute.
     """
+    numbers = {name: value.cast("double") for name, value in measures.items()}
+    few_values = weight and estimated_bytes(rows if drawn_from is None else drawn_from) <= SMALL_TABLE_BYTES
+    if few_values or rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {GROUP_LIMIT}").isEmpty():
+        return rows.groupBy(*keys).agg(*[_in_memory(value, weight).alias(name) for name, value in numbers.items()])
+
     group = [*keys, "_measure"]
     values = rows.select(
         *keys,
         (F.col(weight) if weight else F.lit(1)).alias("_weight"),
-        F.posexplode(F.array(*[value.cast("double") for value in measures.values()])).alias("_measure", "_value"),
+        F.posexplode(F.array(*numbers.values())).alias("_measure", "_value"),
     )
-    if estimated_bytes(rows if drawn_from is None else drawn_from) > small_input_bytes:
-        values = _squeeze_crowded_groups(values, group, sort_limit)
-
     counted = F.sum(F.when(F.col("_value").isNotNull(), F.col("_weight")).otherwise(0))
-    tallies = values.groupBy(*group, "_value").agg(counted.alias("_weight"))
-    medians = [
-        F.avg(F.when(F.col("_measure") == index, F.col("_value"))).alias(name) for index, name in enumerate(measures)
-    ]
+    # Another histogram costs less than sorting many values, so ranges are narrowed well below the limit.
+    squeezed = _squeeze_crowded_groups(values, group, sort_limit=GROUP_LIMIT // 10)
+    tallies = squeezed.groupBy(*group, "_value").agg(counted.alias("_weight"))
+    medians = [F.avg(F.expr(f"if(_measure = {index}, _value, null)")).alias(name) for index, name in enumerate(numbers)]
     return _middle_tallies(tallies, group, "_value").groupBy(*keys).agg(*medians)
 
 
+def _in_memory(value: Column, weight: str | None) -> Column:
+    """The median of a group of checked size. Sorting a list is three times as fast as `percentile`."""
+    if weight:
+        return F.percentile(value, 0.5, F.col(weight))
+    in_order, count = F.sort_array(F.collect_list(value)), F.count(value).cast("int")
+    return F.get(in_order, F.shiftright(count - 1, 1)) / 2 + F.get(in_order, F.shiftright(count, 1)) / 2
+
+
 def _middle_tallies(tallies: DataFrame, group: list[str], order: str) -> DataFrame:
     """Keep the one or two tallies of each group that touch the halfway point of its weight."""
     in_order = Window.partitionBy(*group).orderBy(order)

@@ -11,12 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewatch.functions.geo import chord_to_km, great_circle_km, km_to_chord, unit_vector
+from latewatch.functions.numbers import constant_array
 from latewatch.operators.joins import fits_broadcast, join_lookup
 from latewatch.session import concurrently
 from latewatch.sources.scratch import materialize
@@ -27,6 +27,7 @@ BITS_PER_LEVEL = 3
 # Cells are about 1,600 km wide on the first level and 6 m on the last.
 LEVELS = 7
 BITS_PER_AXIS = BITS_PER_LEVEL * LEVELS
+STEPS = 1 << BITS_PER_AXIS
 
 # The grid is refined until no cell holds more sites than this.
 CELL_SITES = 128
@@ -34,6 +35,28 @@ CELL_SITES = 128
 # Allowance for floating-point error when ruling out a cell: about 6 mm.
 MARGIN = 1e-9
 
+# What identifies a point during a search. Rows stay partitioned by the first, a hash of the other two.
+POINT = ("point", "lat", "lng")
+
+# The finest cell of x, y and z, with the steps along the three axes packed into one number.
+_ADDRESS = " + ".join(
+    f"shiftleft(least(floor(({axis} + 1) / 2 * {STEPS}), {STEPS - 1}), {BITS_PER_AXIS * index})"
+    for index, axis in enumerate(AXES)
+)
+
+
+def _straight_line(gap: str) -> str:
+    """The length of a line through the sphere, from its extent along each axis."""
+    return "sqrt(" + " + ".join(f"{gap} * {gap}".format(axis=axis) for axis in AXES) + ")"
+
+
+# How far a point is from a site, and at least and at most from anything in a cell's box.
+_SITE_DISTANCE = _straight_line("({axis} - site_{axis})")
+_BOX_DISTANCES = (
+    _straight_line("least({axis} - min_{axis}, max_{axis} - {axis}, 0)") + " AS least",
+    _straight_line("greatest({axis} - min_{axis}, max_{axis} - {axis})") + " AS most",
+)
+
 
 @dataclass(frozen=True)
 class Tolerance:
@@ -58,63 +81,58 @@ class SiteGrid:
     top_cells: list[int]
 
     @classmethod
-    def build(cls, sites: DataFrame, weight: str, cell_sites: int = CELL_SITES) -> SiteGrid:
+    def build(cls, sites: DataFrame, weight: str) -> SiteGrid:
         """Lay a grid over sites, each of which stands for `weight` things when counting."""
-        placed = sites.select(
-            F.struct(*sites.columns).alias("site"),
-            F.col(weight).alias("weight"),
-            F.col("lat").alias("site_lat"),
-            F.col("lng").alias("site_lng"),
+        placed = sites.withColumns(unit_vector("lat", "lng")).selectExpr(
+            f"struct({', '.join(sites.columns)}) AS site",
+            f"{weight} AS weight",
+            f"{_ADDRESS} AS address",
+            *[f"{name} AS site_{name}" for name in ("lat", "lng", *AXES)],
         )
-        placed = placed.withColumn("address", _address(unit_vector("site_lat", "site_lng")))
         placed = materialize(placed, "grid-sites")
-        depth, top_cells = _shape(placed, cell_sites)
-        levels = [partial(_cells, placed, level) for level in range(1, depth + 1)]
-        return cls(
-            placed.withColumn("cell", _cell(depth)).drop("address"),
-            concurrently(sites.sparkSession, *levels),
-            top_cells,
-        )
+        depth, top_cells = _shape(placed)
+        levels = concurrently(sites.sparkSession, *[partial(_cells, placed, level) for level in range(1, depth + 1)])
+        return cls(placed.selectExpr("*", f"{_cell(depth)} AS cell"), levels, top_cells)
 
     def nearest(self, points: DataFrame, tolerance: Tolerance = EXACT) -> DataFrame:
         """Give each point its nearest `site`, as a struct, and the `distance_km` to it.
 
         Ties go to the site whose columns sort first. There are no rows if there are no sites.
         """
-        farthest = _box_distance(farthest=True)
+        same_point = Window.partitionBy(*POINT)
         # Some site is known to lie within the `bound`, so only a cell that could beat it matters.
-        bound = F.min(farthest).over(Window.partitionBy("lat", "lng"))
         to_beat = F.col("bound")
         if tolerance != EXACT:
             to_beat = km_to_chord((chord_to_km(to_beat) - tolerance.extra_km) / tolerance.factor)
-        promising = (_box_distance(farthest=False) <= to_beat + MARGIN) | (farthest <= F.col("bound"))
+        promising = (F.col("least") <= to_beat + MARGIN) | F.expr("most <= bound")
 
         frontier = self._enter(points)
         for cells in self.levels:
-            frontier = _open(frontier, cells).withColumn("bound", bound).where(promising)
-            frontier = frontier.select("lat", "lng", *AXES, F.col("child").alias("cell"))
-        candidates = _open(frontier, self.sites).withColumn("distance_km", _site_km())
-        least = F.min("distance_km").over(Window.partitionBy("lat", "lng"))
-        closest = candidates.withColumn("least", least).where(F.col("distance_km") == F.col("least"))
-        return closest.groupBy("lat", "lng", "distance_km").agg(F.min("site").alias("site"))
+            opened = _open(frontier, cells).selectExpr(*POINT, *AXES, "child AS cell", *_BOX_DISTANCES)
+            frontier = opened.withColumn("bound", F.min("most").over(same_point)).where(promising)
+            frontier = frontier.drop("least", "most")
+        candidates = _open(frontier, self.sites).where(f"{_SITE_DISTANCE} <= bound + {MARGIN}")
+        best = F.min(F.struct(_site_km().alias("distance_km"), "site"))
+        return candidates.groupBy(*POINT).agg(best.alias("best")).select("lat", "lng", "best.*")
 
     def count_within(self, points: DataFrame, radii_km: Sequence[float]) -> DataFrame:
         """Give each point the array `within`: the weight of the sites within each radius.
 
         A cell wholly inside a circle counts as one lump; only cells on its rim are opened.
         """
-        reach = km_to_chord(F.col("radius"))
-        inside = _box_distance(farthest=True) < reach - MARGIN
-        touched = _box_distance(farthest=False) <= reach + MARGIN
-        found = [points.select("lat", "lng", F.lit(None).cast("double").alias("radius"), F.lit(0).alias("weight"))]
+        inside, touched = f"most < reach - {MARGIN}", f"least <= reach + {MARGIN}"
+        found = [points.selectExpr("lat", "lng", "double(null) AS radius", "0L AS weight")]
 
         frontier = self._enter(points).withColumn("radius", F.explode(F.lit(sorted(set(map(float, radii_km))))))
+        frontier = frontier.withColumn("reach", km_to_chord(F.col("radius")))
         for cells in self.levels:
-            opened = _open(frontier, cells)
+            opened = _open(frontier, cells).selectExpr("*", *_BOX_DISTANCES)
             found.append(opened.where(inside).select(found[0].columns))
-            frontier = opened.where(touched & ~inside)
-            frontier = frontier.select("lat", "lng", *AXES, "radius", F.col("child").alias("cell"))
-        found.append(_open(frontier, self.sites).where(_site_km() <= F.col("radius")).select(found[0].columns))
+            frontier = opened.where(f"{touched} AND NOT {inside}")
+            frontier = frontier.selectExpr(*POINT, *AXES, "radius", "reach", "child AS cell")
+        near = _open(frontier, self.sites).where(f"{_SITE_DISTANCE} <= reach + {MARGIN}")
+        within = F.expr(f"{_SITE_DISTANCE} < reach - {MARGIN}") | (_site_km() <= F.col("radius"))
+        found.append(near.where(within).select(found[0].columns))
 
         totals = [F.sum(F.when(F.col("radius") == km, F.col("weight")).otherwise(0)) for km in radii_km]
         return reduce(DataFrame.unionByName, found).groupBy("lat", "lng").agg(F.array(*totals).alias("within"))
@@ -124,62 +142,41 @@ class SiteGrid:
 
         Points are few bytes but much work, so they are spread over all cores whatever their size.
         """
-        spread = points.repartition(points.sparkSession.sparkContext.defaultParallelism, "lat", "lng")
-        vector = [part.alias(axis) for axis, part in zip(AXES, unit_vector("lat", "lng"), strict=True)]
-        cells = F.explode(F.lit(self.top_cells).cast("array<bigint>"))
-        return spread.select("lat", "lng", *vector).withColumn("cell", cells)
-
-
-def _address(vector: list[Column]) -> Column:
-    """The finest cell of a unit vector, with the steps along the three axes packed into one number."""
-    steps = 1 << BITS_PER_AXIS
-    along = [F.least(F.floor((part + 1) / 2 * steps), F.lit(steps - 1)) for part in vector]
-    return reduce(add, [F.shiftleft(step, BITS_PER_AXIS * index) for index, step in enumerate(along)])
+        spread = points.selectExpr("hash(lat, lng) AS point", "lat", "lng")
+        spread = spread.repartition(points.sparkSession.sparkContext.defaultParallelism, "point")
+        cells = F.explode(constant_array(self.top_cells, "bigint"))
+        return spread.withColumns(unit_vector("lat", "lng")).withColumn("cell", cells)
 
 
-def _cell(level: int) -> Column:
+def _cell(level: int) -> str:
     """The cell of an `address` on a level: the address without its finer bits."""
-    kept = (1 << BITS_PER_AXIS) - (1 << (BITS_PER_AXIS - BITS_PER_LEVEL * level))
-    return F.col("address").bitwiseAND(sum(kept << (BITS_PER_AXIS * index) for index in range(len(AXES))))
+    kept = STEPS - (STEPS >> (BITS_PER_LEVEL * level))
+    return f"address & {sum(kept << (BITS_PER_AXIS * index) for index in range(len(AXES)))}"
 
 
-def _shape(placed: DataFrame, cell_sites: int) -> tuple[int, list[int]]:
+def _shape(placed: DataFrame) -> tuple[int, list[int]]:
     """Find how many levels the densest area needs, and the occupied cells of the first level."""
-    cells = F.posexplode(F.array(*[_cell(level) for level in range(1, LEVELS + 1)])).alias("above", "cell")
-    occupancy = placed.select(cells).groupBy("above", "cell").count()
-    crowded_levels, top_cells = occupancy.agg(
-        F.max(F.when(F.col("count") > cell_sites, F.col("above") + 1)),
-        F.collect_list(F.when(F.col("above") == 0, F.col("cell"))),
+    cells = ", ".join(_cell(level) for level in range(1, LEVELS + 1))
+    occupancy = placed.selectExpr(f"posexplode(array({cells})) AS (above, cell)").groupBy("above", "cell").count()
+    crowded_levels, top_cells = occupancy.selectExpr(
+        f"max(above + 1) FILTER (WHERE count > {CELL_SITES})", "collect_list(cell) FILTER (WHERE above = 0)"
     ).first()
     return min((crowded_levels or 0) + 1, LEVELS), sorted(top_cells)
 
 
 def _cells(placed: DataFrame, level: int) -> DataFrame:
     """The cells of a level, each as the `child` of the `cell` through which it is reached."""
-    vector = dict(zip(AXES, unit_vector("site_lat", "site_lng"), strict=True))
-    cells = placed.groupBy(_cell(max(level - 1, 1)).alias("cell"), _cell(level).alias("child")).agg(
-        F.sum("weight").alias("weight"),
-        *[F.min(part).alias(f"min_{axis}") for axis, part in vector.items()],
-        *[F.max(part).alias(f"max_{axis}") for axis, part in vector.items()],
-    )
+    box = [F.expr(f"{end}(site_{axis}) AS {end}_{axis}") for end in ("min", "max") for axis in AXES]
+    linked = placed.selectExpr("*", f"{_cell(max(level - 1, 1))} AS cell", f"{_cell(level)} AS child")
+    cells = linked.groupBy("cell", "child").agg(F.sum("weight").alias("weight"), *box)
     return cells if fits_broadcast(cells) else materialize(cells, "grid-cells")
 
 
 def _open(frontier: DataFrame, contents: DataFrame) -> DataFrame:
     """Pair each point with what its remaining cells hold."""
-    if not fits_broadcast(contents):
-        frontier = materialize(frontier, "grid-frontier")
-    return join_lookup(frontier, contents, ["cell"], spread_by=F.struct("lat", "lng"), how="inner")
-
-
-def _box_distance(farthest: bool) -> Column:
-    """The straight-line distance from a point to the nearest or farthest spot of a cell's box."""
-    squares = []
-    for axis in AXES:
-        above_min, below_max = F.col(axis) - F.col(f"min_{axis}"), F.col(f"max_{axis}") - F.col(axis)
-        gap = F.greatest(above_min, below_max) if farthest else F.least(above_min, below_max, F.lit(0.0))
-        squares.append(gap * gap)
-    return F.sqrt(reduce(add, squares))
+    if fits_broadcast(contents):
+        return frontier.join(F.broadcast(contents), "cell")
+    return join_lookup(materialize(frontier, "grid-frontier"), contents, ["cell"], spread_by="point", how="inner")
 
 
 def _site_km() -> Column:

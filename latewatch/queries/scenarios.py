@@ -19,7 +19,7 @@ from latewatch.queries.inputs import fresh_run, read_features
 from latewatch.session import concurrently
 from latewatch.sources.catalog import Sources, read_table
 from latewatch.sources.schemas import SCENARIO_REQUESTS
-from latewatch.streaming.feeds import replay
+from latewatch.streaming.feeds import await_all, replay
 from latewatch.streaming.scoring import ScoringStream
 
 
@@ -99,8 +99,7 @@ def score_scenario_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: _logistic_scorer(spark, data_dir), lambda: replay(_requests(spark, data_dir))
     )
     stream = ScoringStream(spark, scorer, fresh_run(spark).folder)
-    for query in stream.start(feed):
-        query.awaitTermination()
+    await_all(stream.start(feed))
     return stream.scores().drop("threshold")
 
 
