@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The control characters that no field may hold. Java matches a list of them far faster than ranges.
+_CONTROLS = "".join(rf"\x{code:02X}" for code in (*range(0x20), 0x7F) if chr(code) not in "\t\r\n")
+
 # RFC 4180, with tabs and non-ASCII text allowed. Possessive repeats keep long lines off the stack.
-_CONTROLS = r"\x00-\x08\x0B\x0C\x0E-\x1F\x7F"
 _FIELD = rf'"(?:[^"{_CONTROLS}]++|"")*+"|[^",\r\n{_CONTROLS}]*+'
 _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
@@ -21,7 +23,8 @@ _SPELLINGS = {
 def split_record(line: str) -> Column:
     """The fields of a line, still quoted; null unless it is one non-empty, well-formed record."""
     text = F.col(line)
-    fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"), 1)
+    minding_quotes = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"), 1)
+    fields = F.when(text.contains('"'), minding_quotes).otherwise(F.split(text, ","))
     return F.when((text != "") & text.rlike(_RECORD), fields)
 
 

@@ -100,9 +100,10 @@ def sellers_within_reach(
     """Count the sellers within each radius of every located customer."""
     counts = geocoder.seller_grid(sellers).count_within(geocoder.customer_points(customers), radii_km)
     counts = materialize(counts.withColumnsRenamed(CUSTOMER_POINT), "sellers-in-reach")
-    located = geocoder.locate(customers, "customer", "customer_id")
-    counted = join_lookup(located, counts, list(CUSTOMER_POINT.values()), spread_by="customer_id", how="inner")
-    within = [F.col("within")[index].alias(f"within_{km}_km") for index, km in enumerate(radii_km)]
+    point = list(CUSTOMER_POINT.values())
+    located = geocoder.locate(customers, "customer", "customer_id").dropna(subset=point)
+    counted = join_lookup(located, counts, point, spread_by="customer_id")
+    within = [F.expr(f"coalesce(within[{index}], 0) AS within_{km}_km") for index, km in enumerate(radii_km)]
     return counted.select("customer_id", *within)
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latewatch.session import fits_broadcast
+
 # Keys with more than this share of the rows are salted. Milder skew is left to adaptive execution.
 HOT_KEY_SHARE = 0.005
 
@@ -14,17 +16,6 @@ HOT_KEY_SHARE = 0.005
 STREAM_SALTS = 8
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate: file sizes for a scan, and far too much for a join."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`, so Spark will broadcast them."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return not rows.isStreaming and estimated_bytes(rows) <= limit
-
-
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "left"
 ) -> DataFrame:

@@ -1,8 +1,8 @@
 """Exact medians of groups of any size.
 
-Spark's `median` gathers all distinct values of a group in one task. Here a crowded group is first
-narrowed down by histograms to a short range that holds its middle. Moving every other value to the
-nearer end of that range leaves the median as it is, and leaves few distinct values to sort.
+Spark's `median` gathers all distinct values of a group in one task. Here a histogram first finds the
+bin that holds a group's middle. The rows of that bin, plus one weighted row for all below it and one
+for all above, have the same median as the group. That is repeated until few rows are left.
 """
 
 from __future__ import annotations
@@ -12,7 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from latewatch.operators.joins import estimated_bytes, join_lookup
+from latewatch.operators.joins import join_lookup
+from latewatch.session import estimated_bytes
 from latewatch.sources.scratch import materialize
 
 # A group with more rows than this is never gathered in one task.
@@ -21,7 +22,11 @@ GROUP_LIMIT = 250_000
 # A table of this size is too small to hold more distinct values than a task can count.
 SMALL_TABLE_BYTES = 4 << 20
 
-HISTOGRAM_BINS = 4096
+# The first histogram needs no knowledge of the data: its bins are 0.2% wide at every magnitude.
+RELATIVE_BIN = "if(_value = 0, 0, bigint(signum(_value) * floor(512 * (ln(abs(_value)) + 750))))"
+
+# Later ones cut a range into equal bins. Both ends get their own, so that every pass makes progress.
+EQUAL_BIN = "if(_value = _low, -1, floor(4096 * ((_value - _low) / (_high - _low))) + int(_value = _high))"
 
 
 def exact_medians(
@@ -37,25 +42,23 @@ def exact_medians(
     `weight` times. Without keys there is always exactly one row. For weighted rows, `drawn_from` may
     name a table from which all measured values were looked up, whose size then bounds their variety.
 
-    A large input is read several times, so it should be cheap to compute.
+    A large input is read three times, so it should be cheap to compute.
     """
     numbers = {name: value.cast("double") for name, value in measures.items()}
     few_values = weight and estimated_bytes(rows if drawn_from is None else drawn_from) <= SMALL_TABLE_BYTES
-    if few_values or rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {GROUP_LIMIT}").isEmpty():
-        return rows.groupBy(*keys).agg(*[_in_memory(value, weight).alias(name) for name, value in numbers.items()])
-
-    group = [*keys, "_measure"]
-    values = rows.select(
-        *keys,
-        (F.col(weight) if weight else F.lit(1)).alias("_weight"),
-        F.posexplode(F.array(*numbers.values())).alias("_measure", "_value"),
-    )
-    counted = F.sum(F.when(F.col("_value").isNotNull(), F.col("_weight")).otherwise(0))
-    # Another histogram costs less than sorting many values, so ranges are narrowed well below the limit.
-    squeezed = _squeeze_crowded_groups(values, group, sort_limit=GROUP_LIMIT // 10)
-    tallies = squeezed.groupBy(*group, "_value").agg(counted.alias("_weight"))
-    medians = [F.avg(F.expr(f"if(_measure = {index}, _value, null)")).alias(name) for index, name in enumerate(numbers)]
-    return _middle_tallies(tallies, group, "_value").groupBy(*keys).agg(*medians)
+    if not few_values and _has_large_group(rows, keys):
+        values = rows.select(
+            *keys,
+            (F.col(weight) if weight else F.lit(1)).cast("long").alias("_weight"),
+            F.posexplode(F.array(*numbers.values())).alias("_measure", "_value"),
+        )
+        rows, weight = _shrink(values, [*keys, "_measure"]), "_weight"
+        numbers = {name: F.expr(f"if(_measure = {index}, _value, null)") for index, name in enumerate(numbers)}
+    return rows.groupBy(*keys).agg(*[_in_memory(value, weight).alias(name) for name, value in numbers.items()])
+
+
+def _has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    return not rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {GROUP_LIMIT}").isEmpty()
 
 
 def _in_memory(value: Column, weight: str | None) -> Column:
@@ -66,62 +69,46 @@ def _in_memory(value: Column, weight: str | None) -> Column:
     return F.get(in_order, F.shiftright(count - 1, 1)) / 2 + F.get(in_order, F.shiftright(count, 1)) / 2
 
 
-def _middle_tallies(tallies: DataFrame, group: list[str], order: str) -> DataFrame:
-    """Keep the one or two tallies of each group that touch the halfway point of its weight."""
-    in_order = Window.partitionBy(*group).orderBy(order)
-    through = F.sum("_weight").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum("_weight").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    placed = tallies.withColumn("_past_half", 2 * through - total)
-    return placed.where(F.col("_past_half").between(0, 2 * F.col("_weight")))
-
-
-def _squeeze_crowded_groups(values: DataFrame, group: list[str], sort_limit: int) -> DataFrame:
-    """Clamp each crowded group to a range around its median that holds at most `sort_limit` rows."""
-    crowded = (F.col("_inside") > sort_limit) & (F.col("_low") < F.col("_high"))
-    extents = values.groupBy(*group).agg(
-        F.min("_value").alias("_low"), F.max("_value").alias("_high"), F.count("_value").alias("_inside")
-    )
-    ranges = materialize(extents.where(crowded), "median-ranges")
-    while not ranges.where(crowded).isEmpty():
-        narrowed = _narrow(_clamp(values, ranges.where(crowded), group, "inner"), group)
-        ranges = materialize(narrowed.unionByName(ranges.where(~crowded)), "median-ranges")
-    return _clamp(values, ranges, group, "left")
-
-
-def _clamp(values: DataFrame, ranges: DataFrame, group: list[str], how: str) -> DataFrame:
-    ranged = join_lookup(values, ranges.drop("_inside"), group, spread_by="_value", how=how)
-    clamped = F.when(F.col("_value").isNotNull(), F.greatest("_low", F.least("_high", "_value")))
-    return ranged.withColumn("_value", clamped)
+def _shrink(values: DataFrame, group: list[str]) -> DataFrame:
+    """Replace the values of each group by few weighted ones with the same median."""
+    bin_number = RELATIVE_BIN
+    while True:
+        middles = materialize(_middle_bins(values, group, bin_number), "median-bins")
+        open_ranges = middles.where("_rows > 0").select(*group, "_low", "_high")
+        ranged = join_lookup(values.drop("_low", "_high"), open_ranges, group, spread_by="_value", how="inner")
+        stand_ins = middles.selectExpr(*group, "_low", "_high", "stack(2, _below, _low, _above, _high) (_weight, _value)")
+        values = ranged.where("_value BETWEEN _low AND _high").unionByName(stand_ins.where("_weight > 0"))
+        # Another histogram costs less than sorting many values, so this goes well below the limit.
+        if middles.where(f"_rows > {GROUP_LIMIT // 5}").isEmpty():
+            return values
+        values, bin_number = materialize(values, "median-candidates"), EQUAL_BIN
 
 
-def _narrow(clamped: DataFrame, group: list[str]) -> DataFrame:
-    """Shrink each range to the histogram bin that holds the middle.
+def _middle_bins(values: DataFrame, group: list[str], bin_number: str) -> DataFrame:
+    """Find the range from `_low` to `_high` around each middle, its `_rows`, and the weight outside it.
 
-    If the two middle values lie in different bins, they are the top of one and the bottom of the
-    other, and nothing lies between them.
+    A group is settled, with no rows left to look at, if its middle bin holds a single value, or if
+    the halfway point falls between two bins. The two ends are then the middle values themselves.
     """
-    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    # Halving first keeps the differences of very large values finite.
-    fraction = F.try_divide(value / 2 - low / 2, high / 2 - low / 2)
-    bin_number = F.when(value == low, -1).when(value == high, HISTOGRAM_BINS + 1)
-    bin_number = bin_number.otherwise(F.floor(F.coalesce(fraction, F.lit(0)) * HISTOGRAM_BINS))
-    bins = (
-        clamped.where(value.isNotNull())
-        .groupBy(*group, bin_number.alias("_bin"))
-        .agg(
-            F.sum("_weight").alias("_weight"),
-            F.count("*").alias("_rows"),
-            F.min(value).alias("_bottom"),
-            F.max(value).alias("_top"),
-        )
+    bins = values.groupBy(*group, F.expr(bin_number).alias("_bin")).agg(
+        F.expr("sum(if(_value IS NULL, 0, _weight)) AS _weight"),
+        F.expr("count(*) AS _rows"),
+        F.expr("min(_value) AS _bottom"),
+        F.expr("max(_value) AS _top"),
     )
-    ends = F.min("_top"), F.max("_bottom")
+    in_order = Window.partitionBy(*group).orderBy("_bin")
+    through = F.sum("_weight").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum("_weight").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    placed = bins.withColumns({"_below": through - F.col("_weight"), "_above": total - through})
+    settled = "count(*) > 1 OR min(_bottom) <=> max(_top)"
     return (
-        _middle_tallies(bins, group, "_bin")
+        placed.where("abs(_below - _above) <= _weight")
         .groupBy(*group)
         .agg(
-            F.least(*ends).alias("_low"),
-            F.greatest(*ends).alias("_high"),
-            F.when(F.count("*") == 1, F.sum("_rows")).otherwise(0).alias("_inside"),
+            F.expr("least(min(_top), max(_bottom)) AS _low"),
+            F.expr("greatest(min(_top), max(_bottom)) AS _high"),
+            F.expr(f"if({settled}, 0, min(_rows)) AS _rows"),
+            F.expr(f"if({settled}, 1, min(_below)) AS _below"),
+            F.expr(f"if({settled}, 1, min(_above)) AS _above"),
         )
     )

@@ -10,15 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewatch.functions.geo import chord_to_km, great_circle_km, km_to_chord, unit_vector
 from latewatch.functions.numbers import constant_array
-from latewatch.operators.joins import fits_broadcast, join_lookup
-from latewatch.session import concurrently
+from latewatch.operators.joins import join_lookup
+from latewatch.session import concurrently, fits_broadcast
 from latewatch.sources.scratch import materialize
 
 AXES = "xyz"
@@ -116,26 +116,30 @@ class SiteGrid:
         return candidates.groupBy(*POINT).agg(best.alias("best")).select("lat", "lng", "best.*")
 
     def count_within(self, points: DataFrame, radii_km: Sequence[float]) -> DataFrame:
-        """Give each point the array `within`: the weight of the sites within each radius.
+        """Give points the array `within`: the weight of the sites within each radius.
 
-        A cell wholly inside a circle counts as one lump; only cells on its rim are opened.
+        A cell wholly inside a circle counts as one lump, and is carried along with a null `cell`. Only
+        cells on the rim are opened. A point with no site in any circle has no row.
         """
-        inside, touched = f"most < reach - {MARGIN}", f"least <= reach + {MARGIN}"
-        found = [points.selectExpr("lat", "lng", "double(null) AS radius", "0L AS weight")]
-
         frontier = self._enter(points).withColumn("radius", F.explode(F.lit(sorted(set(map(float, radii_km))))))
-        frontier = frontier.withColumn("reach", km_to_chord(F.col("radius")))
+        frontier = frontier.withColumns({"reach": km_to_chord(F.col("radius")), "lump": F.lit(None).cast("long")})
+        inside = f"most < reach - {MARGIN}"
         for cells in self.levels:
-            opened = _open(frontier, cells).selectExpr("*", *_BOX_DISTANCES)
-            found.append(opened.where(inside).select(found[0].columns))
-            frontier = opened.where(f"{touched} AND NOT {inside}")
-            frontier = frontier.selectExpr(*POINT, *AXES, "radius", "reach", "child AS cell")
-        near = _open(frontier, self.sites).where(f"{_SITE_DISTANCE} <= reach + {MARGIN}")
-        within = F.expr(f"{_SITE_DISTANCE} < reach - {MARGIN}") | (_site_km() <= F.col("radius"))
-        found.append(near.where(within).select(found[0].columns))
-
-        totals = [F.sum(F.when(F.col("radius") == km, F.col("weight")).otherwise(0)) for km in radii_km]
-        return reduce(DataFrame.unionByName, found).groupBy("lat", "lng").agg(F.array(*totals).alias("within"))
+            opened = _open(frontier, cells, "left").selectExpr("*", *_BOX_DISTANCES)
+            frontier = opened.where(f"cell IS NULL OR least <= reach + {MARGIN}").selectExpr(
+                *POINT,
+                *AXES,
+                "radius",
+                "reach",
+                f"if({inside}, weight, lump) AS lump",
+                f"if({inside}, null, child) AS cell",
+            )
+        opened = _open(frontier, self.sites, "left").withColumn("excess", F.expr(f"{_SITE_DISTANCE} - reach"))
+        # Only on the very rim does the slower distance along the surface have to decide.
+        within = F.when(F.abs("excess") > MARGIN, F.col("excess") < 0).otherwise(_site_km() <= F.col("radius"))
+        totals = [F.expr(f"sum(if(radius = {float(km)}D, coalesce(lump, weight), 0))") for km in radii_km]
+        counted = opened.where(F.col("cell").isNull() | within).groupBy(*POINT).agg(F.array(*totals).alias("within"))
+        return counted.drop("point")
 
     def _enter(self, points: DataFrame) -> DataFrame:
         """Start each point at the occupied cells of the first level, of which there are at most 512.
@@ -172,11 +176,11 @@ def _cells(placed: DataFrame, level: int) -> DataFrame:
     return cells if fits_broadcast(cells) else materialize(cells, "grid-cells")
 
 
-def _open(frontier: DataFrame, contents: DataFrame) -> DataFrame:
+def _open(frontier: DataFrame, contents: DataFrame, how: str = "inner") -> DataFrame:
     """Pair each point with what its remaining cells hold."""
     if fits_broadcast(contents):
-        return frontier.join(F.broadcast(contents), "cell")
-    return join_lookup(materialize(frontier, "grid-frontier"), contents, ["cell"], spread_by="point", how="inner")
+        return frontier.join(F.broadcast(contents), "cell", how)
+    return join_lookup(materialize(frontier, "grid-frontier"), contents, ["cell"], spread_by="point", how=how)
 
 
 def _site_km() -> Column:

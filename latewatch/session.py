@@ -1,4 +1,4 @@
-"""Creating a session, and sharing it between independent pieces of work."""
+"""Creating a session, sharing it between independent pieces of work, and asking it about sizes."""
 
 from __future__ import annotations
 
@@ -13,13 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # A job generates a few hundred classes, and a stream needs the same ones again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session. Whatever is not given here is left to the cluster's configuration."""
-    builder = SparkSession.builder.appName("latewatch").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("latewatch")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map=SESSION_DEFAULTS | dict(settings or {})).getOrCreate()
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -36,3 +44,14 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate: file sizes for a scan, and far too much for a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`, so Spark will broadcast them."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return not rows.isStreaming and estimated_bytes(rows) <= limit

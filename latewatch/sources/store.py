@@ -19,11 +19,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from latewatch.session import small_table
+from latewatch.session import estimated_bytes, small_table
 from latewatch.sources import files
 
 COMMIT_FILE = "_commit.json"
 
+# Sets of changes are merged when there are this many, and into the full copy from this share of its size.
+MAX_CHANGE_SETS = 16
+FULL_COPY_SHARE = 0.25
+
 # CSV that keeps quotes, line breaks, outer white space and microseconds.
 CSV_OPTIONS = {
     "header": "true",
@@ -41,6 +45,7 @@ CSV_OPTIONS = {
 class Version:
     """A committed folder, and what its writer noted about it."""
 
+    name: str
     path: str
     notes: dict[str, Any]
 
@@ -52,37 +57,43 @@ class Output:
         self.spark = spark
         self.folder = folder
 
-    def _numbers(self) -> list[int]:
-        names = files.list_names(self.spark, self.folder)
-        return sorted(int(name[1:]) for name in names if re.fullmatch(r"v[0-9]{6,}", name))
-
-    def _path(self, number: int) -> str:
-        return f"{self.folder}/v{number:06d}"
-
-    def history(self) -> Iterator[Version]:
-        """Yield the committed versions, newest first."""
-        for path in map(self._path, reversed(self._numbers())):
-            if files.exists(self.spark, f"{path}/{COMMIT_FILE}"):
-                yield Version(path, files.read_json(self.spark, f"{path}/{COMMIT_FILE}"))
-
     def exists(self) -> bool:
         """Tell whether any version was written to its end."""
-        return next(self.history(), None) is not None
+        return self._latest_name() is not None
 
     def latest(self) -> Version:
         """Return the version that readers should use."""
-        version = next(self.history(), None)
-        if version is None:
+        name = self._latest_name()
+        if name is None:
             raise FileNotFoundError(f"nothing complete is stored in {self.folder}")
-        return version
+        return self._version(name)
+
+    def in_use(self) -> list[Version]:
+        """The latest version and those it builds on, newest first. All others may be cleared away."""
+        latest = self.latest()
+        return [latest, *map(self._version, latest.notes.get("builds_on", []))]
 
     @contextmanager
     def new_version(self, **notes: Any) -> Iterator[str]:
         """Yield a fresh folder, and commit it if the block ends without an error."""
-        path = self._path(max(self._numbers(), default=0) + 1)
+        path = f"{self.folder}/v{max(self._names_by_number(), default=0) + 1:06d}"
         yield path
         files.write_json(self.spark, f"{path}/{COMMIT_FILE}", notes)
 
+    def _names_by_number(self) -> dict[int, str]:
+        names = files.list_names(self.spark, self.folder)
+        return {int(name[1:]): name for name in names if re.fullmatch(r"v[0-9]{6,}", name)}
+
+    def _latest_name(self) -> str | None:
+        for _, name in sorted(self._names_by_number().items(), reverse=True):
+            if files.exists(self.spark, f"{self.folder}/{name}/{COMMIT_FILE}"):
+                return name
+        return None
+
+    def _version(self, name: str) -> Version:
+        path = f"{self.folder}/{name}"
+        return Version(name, path, files.read_json(self.spark, f"{path}/{COMMIT_FILE}"))
+
 
 class StoredDocument(Output):
     """An output that is one JSON file."""
@@ -102,17 +113,14 @@ class StoredDocument(Output):
 
 
 class StoredTable(Output):
-    """An output that is a table: a full copy, followed by the rows upserted since.
+    """An output that is a table: a full copy, and the sets of changes upserted since.
 
     With a `schema`, a table that was never written reads as empty instead of failing.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str | None = None, upserts_per_copy: int = 24
-    ):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str | None = None):
         super().__init__(spark, folder)
         self.schema = schema
-        self.upserts_per_copy = upserts_per_copy
 
     def write(self, rows: DataFrame, file_format: str = "parquet", **notes: Any) -> None:
         """Replace the table."""
@@ -121,53 +129,48 @@ class StoredTable(Output):
             rows.write.save(path, format=file_format, **options)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None, **notes: Any) -> None:
-        """Insert or replace `rows` and take out the `removed` keys, all in one step.
+        """Insert or replace `rows` and take out the `removed` keys, all in one step. No key may occur twice.
 
-        No key may occur twice. Only the changes are written, until enough sets of them have piled
-        up to be folded into a new full copy.
+        Only the changes are written. When many sets of them have piled up they are merged into one,
+        and into a new full copy once they have grown to a good part of it.
         """
-        parts = self._parts()
-        if not parts:
+        if not self.exists():
             self.write(rows, **notes)
             return
         changes = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
             marks = removed.select(*keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        self.write(changes, upsert_keys=list(keys), **notes)
-        if len(parts) >= self.upserts_per_copy:
+        *earlier, full_copy = in_use = self.in_use()
+        self.write(changes, keys=list(keys), builds_on=[version.name for version in in_use], **notes)
+        if len(earlier) + 1 < MAX_CHANGE_SETS:
+            return
+        merged = _newest(self._stack(self.in_use()[:-1]), keys)
+        if estimated_bytes(merged) < FULL_COPY_SHARE * estimated_bytes(self._scan(full_copy)):
+            self.write(merged, keys=list(keys), builds_on=[full_copy.name], **notes)
+        else:
             self.write(self.read(), **notes)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """Return the current rows, or just those whose key columns match a row of `only`."""
-        parts = self._parts()
-        if not parts and self.schema is not None:
+        if self.schema is not None and not self.exists():
             return small_table(self.spark, [], self.schema)
-        *upserts, full_copy = parts or [self.latest()]
 
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if only is None else rows.join(only, only.columns, "left_semi").select(rows.columns)
 
+        *change_sets, full_copy = self.in_use()
         stored = wanted(self._scan(full_copy))
-        if not upserts:
+        if not change_sets:
             return stored
-        keys = upserts[0].notes["upsert_keys"]
-        aged = [self._scan(version).withColumn("_age", F.lit(age)) for age, version in enumerate(upserts)]
-        changes = wanted(reduce(DataFrame.unionByName, aged))
-        newest = F.row_number().over(Window.partitionBy(*keys).orderBy("_age")) == 1
-        current = changes.withColumn("_newest", newest).where(F.col("_newest") & ~F.col("_removed"))
+        keys, changes = change_sets[0].notes["keys"], wanted(self._stack(change_sets))
         touched = changes.select(*[F.col(key).alias(f"_{key}") for key in keys])
         untouched = stored.join(touched, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], "left_anti")
-        return untouched.unionByName(current.select(stored.columns))
+        return untouched.unionByName(_newest(changes, keys).where("NOT _removed").select(stored.columns))
 
-    def _parts(self) -> list[Version]:
-        """The versions that make up the table, from the newest back to the last full copy."""
-        parts = []
-        for version in self.history():
-            parts.append(version)
-            if "upsert_keys" not in version.notes:
-                break
-        return parts
+    def _stack(self, change_sets: Sequence[Version]) -> DataFrame:
+        aged = [self._scan(version).withColumn("_age", F.lit(age)) for age, version in enumerate(change_sets)]
+        return reduce(DataFrame.unionByName, aged)
 
     def _scan(self, version: Version) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(version.notes["schema"]))
@@ -175,3 +178,9 @@ class StoredTable(Output):
             # With a null marker that no text equals, a bare empty field is null and "" is empty text.
             reader = reader.options(**CSV_OPTIONS, nullValue=uuid.uuid4().hex)
         return reader.load(version.path, format=version.notes["format"])
+
+
+def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The last change of each key. A key has at most one row in each set of changes."""
+    ranked = changes.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_age")))
+    return ranked.where("_rank = 1").drop("_rank", "_age")
