@@ -141,6 +141,7 @@ def _feed(options: Options) -> Feed:
 def build_parser() -> argparse.ArgumentParser:
     """Describe all commands and their options."""
     parser = argparse.ArgumentParser(prog="latewatch", description="Late-delivery analytics on Spark.")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     tables, model, stream = (argparse.ArgumentParser(add_help=False) for _ in range(3))
@@ -186,4 +187,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("latewatch").setLevel(logging.INFO)
-    options.command(build_session(), options)
+    options.command(build_session(settings=dict(pair.split("=", 1) for pair in options.conf)), options)

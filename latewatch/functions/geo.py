@@ -45,7 +45,7 @@ def unit_vector(lat: str, lng: str) -> dict[str, Column]:
 
 def distance_band(km: str = "distance_km") -> Column:
     """The band of a distance; null for a missing or negative one."""
-    bands = " ".join(f"WHEN {km} <= double('{upper_edge}') THEN '{name}'" for name, upper_edge in DISTANCE_BANDS.items())
+    bands = " ".join(f"WHEN {km} <= double('{edge}') THEN '{name}'" for name, edge in DISTANCE_BANDS.items())
     return F.expr(f"CASE WHEN {km} < 0 THEN null {bands} END")
 
 

@@ -97,6 +97,9 @@ class NumericInput:
     mean: float = 0.0
     scale: float = 1.0
 
+    def encoded(self) -> Column:
+        return (F.coalesce(finite(self.name), F.lit(self.fill)) - self.mean) / self.scale
+
 
 @dataclass(frozen=True)
 class CategoricalInput:
@@ -173,9 +176,7 @@ class Encoder:
 
     def numbers(self) -> dict[str, Column]:
         """The numeric inputs, filled in and scaled."""
-        return {
-            item.name: (F.coalesce(finite(item.name), F.lit(item.fill)) - item.mean) / item.scale for item in self.numeric
-        }
+        return {item.name: item.encoded() for item in self.numeric}
 
     def codes(self) -> list[Column]:
         """The columns that `with_codes` adds."""

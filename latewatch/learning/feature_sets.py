@@ -12,7 +12,15 @@ from latewatch.operators.orders import LABEL
 CATEGORICAL = ("day_of_week", "month", "customer_state", "proxy_seller_state", "distance_band", "route_pair")
 
 # The inputs that describe the order itself, and those that describe its route.
-ORDER_INPUTS = ("promised_lead_days", "purchase_hour", "is_holiday", "is_weekend", "day_of_week", "month", "customer_state")
+ORDER_INPUTS = (
+    "promised_lead_days",
+    "purchase_hour",
+    "is_holiday",
+    "is_weekend",
+    "day_of_week",
+    "month",
+    "customer_state",
+)
 ROUTE_INPUTS = (
     "distance_km",
     "proxy_seller_state",

@@ -84,6 +84,11 @@ def tree_sum(bins: Bins, binned: np.ndarray, trees: Iterable[Tree], start: np.nd
     return total
 
 
+def apply_trees(block: Block, bins: Bins, trees: Iterable[Tree]) -> Block:
+    """The block with more trees taken into its log-odds."""
+    return block._replace(log_odds=tree_sum(bins, block.binned, trees, block.log_odds))
+
+
 def loss_derivatives(block: Block, late_weight: float) -> np.ndarray:
     """The gradient and the curvature of each row's weighted logistic loss."""
     probability = 1 / (1 + np.exp(-block.log_odds))

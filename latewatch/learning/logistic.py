@@ -68,7 +68,7 @@ def _examples(train: TrainingSet) -> DataFrame:
     indicators = [f"{code}_indicators" for code in codes]
     rows = encoder.with_codes(train.spread_out()).select(
         F.col(LABEL).cast("double").alias("label"),
-        F.lit(train.balanced_weights)[F.col(LABEL)].alias("weight"),
+        F.lit(train.class_sizes.balanced_weights)[F.col(LABEL)].alias("weight"),
         F.lit(1.0).alias("constant"),
         *[value.alias(name) for name, value in numbers.items()],
         *[_nominal(item.code_column, len(item.categories) + 1) for item in encoder.categorical],

@@ -65,7 +65,8 @@ class FeatureBuilder:
         calendar = sources.holidays
         if calendar is None:
             calendar = materialize(default_calendar(sources.orders), "holidays")
-        return cls(sources.customers, SellerProxy.build(sources.customers, sources.sellers, sources.geolocation), calendar)
+        proxy = SellerProxy.build(sources.customers, sources.sellers, sources.geolocation)
+        return cls(sources.customers, proxy, calendar)
 
     def locate(self, orders: DataFrame) -> DataFrame:
         """Add each order's customer, position and nearest seller, null where they are unknown."""

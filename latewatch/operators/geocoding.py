@@ -52,12 +52,17 @@ class Geocoder:
         point = [F.coalesce(finite(f"zip_{axis}"), f"state_{axis}").alias(f"{role}_{axis}") for axis in ("lat", "lng")]
         return matched.select(*rows.columns, *point)
 
-    def customer_points(self, customers: DataFrame) -> DataFrame:
-        """The distinct positions at which customers live."""
-        located = self.locate(customers, "customer", "customer_id")
-        return located.select(F.col("customer_lat").alias("lat"), F.col("customer_lng").alias("lng")).dropna().distinct()
+    def positions(self, customers: DataFrame, sellers: DataFrame) -> tuple[DataFrame, SiteGrid]:
+        """The distinct positions of customers, and a grid over those of sellers."""
+        located = self.locate(customers, "customer", "customer_id").select(*CUSTOMER_POINT.values())
+        points, grid = concurrently(
+            customers.sparkSession,
+            lambda: materialize(located.toDF(*CUSTOMER_POINT).dropna().distinct(), "customer-points"),
+            lambda: self._seller_grid(sellers),
+        )
+        return points, grid
 
-    def seller_grid(self, sellers: DataFrame) -> SiteGrid:
+    def _seller_grid(self, sellers: DataFrame) -> SiteGrid:
         """The positions that have sellers, each with their number and the one with the smallest id."""
         located = self.locate(sellers, "seller", "seller_id").dropna(subset=["seller_lat", "seller_lng"])
         sites = located.groupBy(F.col("seller_lat").alias("lat"), F.col("seller_lng").alias("lng")).agg(
@@ -79,7 +84,8 @@ class SellerProxy:
     ) -> SellerProxy:
         """Geocode both sides and search from each distinct customer position."""
         geocoder = Geocoder.build(geolocation)
-        nearest = geocoder.seller_grid(sellers).nearest(geocoder.customer_points(customers), tolerance)
+        points, grid = geocoder.positions(customers, sellers)
+        nearest = grid.nearest(points, tolerance)
         matches = nearest.withColumnsRenamed(CUSTOMER_POINT).select(
             *CUSTOMER_POINT.values(),
             "distance_km",
@@ -98,8 +104,8 @@ def sellers_within_reach(
     customers: DataFrame, sellers: DataFrame, geocoder: Geocoder, radii_km: Sequence[int] = (50, 150)
 ) -> DataFrame:
     """Count the sellers within each radius of every located customer."""
-    counts = geocoder.seller_grid(sellers).count_within(geocoder.customer_points(customers), radii_km)
-    counts = materialize(counts.withColumnsRenamed(CUSTOMER_POINT), "sellers-in-reach")
+    points, grid = geocoder.positions(customers, sellers)
+    counts = materialize(grid.count_within(points, radii_km).withColumnsRenamed(CUSTOMER_POINT), "sellers-in-reach")
     point = list(CUSTOMER_POINT.values())
     located = geocoder.locate(customers, "customer", "customer_id").dropna(subset=point)
     counted = join_lookup(located, counts, point, spread_by="customer_id")

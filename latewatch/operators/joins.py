@@ -12,6 +12,9 @@ from latewatch.session import fits_broadcast
 # Keys with more than this share of the rows are salted. Milder skew is left to adaptive execution.
 HOT_KEY_SHARE = 0.005
 
+# Salts land on tasks by hash, so a hot key needs a few per task to load them evenly.
+SALTS_PER_TASK = 4
+
 # A stream can't be searched for hot keys ahead of time, so each of its keys is split this many ways.
 STREAM_SALTS = 8
 
@@ -44,4 +47,5 @@ def _salts_per_key(rows: DataFrame, keys: list[str]) -> Column:
         return F.lit(STREAM_SALTS)
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     hot = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    return F.when(key_hash.isin(hot), rows.sparkSession.sparkContext.defaultParallelism).otherwise(1)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.when(key_hash.isin(hot), SALTS_PER_TASK * tasks).otherwise(1)

@@ -76,8 +76,8 @@ def _shrink(values: DataFrame, group: list[str]) -> DataFrame:
         middles = materialize(_middle_bins(values, group, bin_number), "median-bins")
         open_ranges = middles.where("_rows > 0").select(*group, "_low", "_high")
         ranged = join_lookup(values.drop("_low", "_high"), open_ranges, group, spread_by="_value", how="inner")
-        stand_ins = middles.selectExpr(*group, "_low", "_high", "stack(2, _below, _low, _above, _high) (_weight, _value)")
-        values = ranged.where("_value BETWEEN _low AND _high").unionByName(stand_ins.where("_weight > 0"))
+        ends = middles.selectExpr(*open_ranges.columns, "stack(2, _below, _low, _above, _high) AS (_weight, _value)")
+        values = ranged.where("_value BETWEEN _low AND _high").unionByName(ends.where("_weight > 0"))
         # Another histogram costs less than sorting many values, so this goes well below the limit.
         if middles.where(f"_rows > {GROUP_LIMIT // 5}").isEmpty():
             return values

@@ -111,7 +111,8 @@ def delay_histogram(view: DataFrame, bins: int = 50) -> DataFrame:
     Orders are binned in whole microseconds, so one exactly on an edge is never misplaced.
     """
     spark = view.sparkSession
-    transits = view.select((seconds_between(PURCHASED, DELIVERED) * MICROS_PER_SECOND).cast("long").alias("micros"))
+    micros = (seconds_between(PURCHASED, DELIVERED) * MICROS_PER_SECOND).cast("long")
+    transits = materialize(view.groupBy(micros.alias("micros")).agg(order_count()), "transit-times")
     least, greatest = transits.agg(F.min("micros"), F.max("micros")).first()
     if least is None:
         return small_table(spark, [], "bin int, lo double, hi double, orders bigint")
@@ -124,7 +125,7 @@ def delay_histogram(view: DataFrame, bins: int = 50) -> DataFrame:
 
     offset = (F.col("micros") - least).cast("long" if span * bins < 2**63 else "decimal(20,0)")
     number = F.least(F.call_function("div", offset * bins, F.lit(span)) + 1, F.lit(bins))
-    counts = transits.groupBy(number.alias("id")).agg(order_count())
+    counts = transits.groupBy(number.alias("id")).agg(F.sum("orders").alias("orders"))
     every_bin = spark.range(1, bins + 1, numPartitions=1).join(counts, "id", "left").fillna({"orders": 0})
     return every_bin.select(
         F.col("id").cast("int").alias("bin"), edge(F.col("id") - 1).alias("lo"), edge(F.col("id")).alias("hi"), "orders"
@@ -147,7 +148,9 @@ def risk_cube(features: DataFrame) -> DataFrame:
         choices = [(F.col(name), F.lit(ALL).alias(name)) for name in dimensions]
         return rows.select(F.inline(F.array(*[F.struct(*cell) for cell in product(*choices)])), *carried)
 
-    finest = facts.groupBy(*dimensions).agg(order_count(), F.sum(LABEL).alias("late"), F.sum("delay_days").alias("days"))
+    finest = facts.groupBy(*dimensions).agg(
+        order_count(), F.sum(LABEL).alias("late"), F.sum("delay_days").alias("days")
+    )
     totals = (
         in_every_subtotal(finest, "orders", "late", "days")
         .groupBy(*dimensions)

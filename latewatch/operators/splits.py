@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.functions.numbers import shuffle_key
+from latewatch.functions.numbers import constant_array, shuffle_key
 from latewatch.operators.orders import LABEL
 from latewatch.operators.ranking import number_rows
 from latewatch.sources.schemas import PURCHASED
@@ -34,41 +35,54 @@ def chronological_split(orders: DataFrame, train_share: float = 0.8) -> DataFram
     return numbered.withColumn("split", F.when(early, TRAIN).otherwise(TEST)).drop("group_size")
 
 
-def holdout_quota(on_time: int, late: int, share: float) -> tuple[int, int]:
-    """How many on-time and late orders to hold out: the share rounded up, mixed like the pool."""
-    size = math.ceil((on_time + late) * _exact(share))
-    late_quota = math.floor(Fraction(size * late, max(on_time + late, 1)) + Fraction(1, 2))
-    return size - late_quota, late_quota
+class ClassSizes(NamedTuple):
+    """The numbers of on-time and late orders, indexed by their label."""
+
+    on_time: int
+    late: int
+
+    @classmethod
+    def count(cls, orders: DataFrame) -> ClassSizes:
+        """Count both classes in one pass."""
+        return cls(*orders.agg(F.count_if(F.col(LABEL) == 0), F.count_if(F.col(LABEL) == 1)).first())
+
+    def hold_out(self, share: float) -> tuple[ClassSizes, ClassSizes]:
+        """What stays and what is held out: the share rounded up, and mixed like the whole."""
+        size = math.ceil(sum(self) * _exact(share))
+        late = math.floor(Fraction(size * self.late, max(sum(self), 1)) + Fraction(1, 2))
+        return ClassSizes(self.on_time - (size - late), self.late - late), ClassSizes(size - late, late)
+
+    @property
+    def balanced_weights(self) -> list[float | None]:
+        """The weight per order that gives each class half of the total; None for an empty class."""
+        return [sum(self) / (2 * size) if size else None for size in self]
+
+    @property
+    def boosting_weights(self) -> list[float]:
+        """1 for an on-time order, and for a late one the number of on-time orders that it offsets."""
+        return [1.0, self.on_time / max(self.late, 1)]
+
+
+def split_sizes(orders: DataFrame, test_share: float = 0.2, validation_share: float = 0.2) -> dict[str, ClassSizes]:
+    """How many orders of each class each split gets: test is drawn from all, then validation from the rest."""
+    rest, test = ClassSizes.count(orders).hold_out(test_share)
+    train, validation = rest.hold_out(validation_share)
+    return {TRAIN: train, VALIDATION: validation, TEST: test}
 
 
 def stratified_split(
     orders: DataFrame, test_share: float = 0.2, validation_share: float = 0.2, seed: int = 42
 ) -> DataFrame:
-    """Add a random `split`: test is drawn from all orders, then validation from the rest.
+    """Add a random `split` with exactly the sizes of `split_sizes`.
 
     Each class is ordered by a seeded hash of the order id, so partitioning has no say in the draw.
     """
     shuffled = number_rows(orders, [shuffle_key("order_id", seed), "order_id"], by=[LABEL])
-    on_time, late = shuffled.agg(F.count_if(F.col(LABEL) == 0), F.count_if(F.col(LABEL) == 1)).first()
-    test = holdout_quota(on_time, late, test_share)
-    validation = holdout_quota(on_time - test[0], late - test[1], validation_share)
-
-    test_quota, validation_quota = (F.lit(list(quota))[F.col(LABEL)].cast("long") for quota in (test, validation))
+    sizes = split_sizes(shuffled, test_share, validation_share)
+    test_quota, validation_quota = (constant_array(sizes[name], "bigint")[F.col(LABEL)] for name in (TEST, VALIDATION))
     split = (
         F.when(F.col("position") <= test_quota, TEST)
         .when(F.col("position") <= test_quota + validation_quota, VALIDATION)
         .otherwise(TRAIN)
     )
     return shuffled.withColumn("split", split).drop("position", "group_size")
-
-
-def class_weights(train: DataFrame) -> DataFrame:
-    """Return a row for each class with its size and the two weightings that offset its rarity."""
-    sizes = train.agg(F.count_if(F.col(LABEL) == 0).alias("on_time"), F.count_if(F.col(LABEL) == 1).alias("late"))
-    late_weight = F.col("on_time") / F.greatest("late", F.lit(1))
-    return sizes.select("*", F.posexplode(F.array("on_time", "late")).alias(LABEL, "orders")).select(
-        LABEL,
-        "orders",
-        F.try_divide(F.col("on_time") + F.col("late"), 2 * F.col("orders")).alias("balanced_weight"),
-        F.when(F.col(LABEL) == 1, late_weight).otherwise(1.0).alias("boosting_weight"),
-    )

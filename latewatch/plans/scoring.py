@@ -13,14 +13,15 @@ from latewatch.learning.lead_time import safe_lead_times
 from latewatch.operators.features import FeatureBuilder, feature_table
 from latewatch.operators.scenarios import Gazetteer, OrderHistory, complete_features, scenario_features, validate
 from latewatch.plans.run_folder import RunFolder
-from latewatch.plans.support import load_gazetteer
+from latewatch.plans.support import load_gazetteer, load_order_history
 from latewatch.session import concurrently
 from latewatch.sources.catalog import Sources, read_table
 from latewatch.sources.schemas import GEOLOCATION
 from latewatch.sources.store import StoredTable
 
-SCENARIO_SCORE_COLUMNS = ("scenario_id", "submitted_at", "distance_km", "threshold", "probability", "label", "confidence")
-ORDER_SCORE_COLUMNS = ("order_id", "promised_lead_days", "distance_km", "proxy_seller_state", "probability", "label")
+# The columns of the two tables of scores.
+SCENARIO_SCORES = ("scenario_id", "submitted_at", "distance_km", "threshold", "probability", "label", "confidence")
+ORDER_SCORES = ("order_id", "promised_lead_days", "distance_km", "proxy_seller_state", "probability", "label")
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class ScenarioScorer:
         gazetteer, history = concurrently(
             spark,
             lambda: load_gazetteer(run, lambda: read_table(spark, input_folder, GEOLOCATION)),
-            lambda: OrderHistory.build(features),
+            lambda: load_order_history(run, features),
         )
         return cls(bundle, gazetteer, history, features)
 
@@ -56,7 +57,7 @@ class ScenarioScorer:
         threshold = self.bundle.decision_threshold
         scored = self.bundle.model.score(self.model_inputs(requests))
         decided = scored.withColumns({"threshold": F.lit(float(threshold)), **decision_columns(threshold)})
-        return decided.select(*SCENARIO_SCORE_COLUMNS)
+        return decided.select(*SCENARIO_SCORES)
 
     def safe_lead_times(self, requests: DataFrame) -> DataFrame:
         """Find for each valid request the shortest promise that the model calls on time."""
@@ -88,5 +89,5 @@ def score_open_orders(orders: DataFrame, builder: FeatureBuilder, bundle_folder:
     bundle = ModelBundle.load(spark, bundle_folder)
     decided = bundle.model.score(builder.open_orders(orders)).withColumns(decision_columns(bundle.decision_threshold))
     scores = StoredTable(spark, f"{output_folder}/open_order_scores")
-    scores.write(decided.select(*ORDER_SCORE_COLUMNS))
+    scores.write(decided.select(*ORDER_SCORES))
     return scores.read()

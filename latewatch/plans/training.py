@@ -21,7 +21,7 @@ from latewatch.operators.splits import TEST, TRAIN, VALIDATION, chronological_sp
 from latewatch.plans.feature_store import store_feature_table
 from latewatch.plans.reporting import write_reports
 from latewatch.plans.run_folder import RunFolder
-from latewatch.plans.support import store_support_tables
+from latewatch.plans.support import store_order_history, store_support_tables
 from latewatch.session import concurrently
 from latewatch.sources.catalog import Sources
 from latewatch.sources.schemas import DELIVERED, ESTIMATED, PURCHASED
@@ -64,6 +64,7 @@ def run_training(
         lambda: compare_models(features, boosting),
         lambda: write_reports(features, f"{output_folder}/reports", SAMPLE_SIZE),
         lambda: store_support_tables(sources, run, states),
+        lambda: store_order_history(run),
     )
     winner_cells = confusion_matrix(comparison.leaderboard.where(F.col("rank") == 1))
     concurrently(

@@ -14,6 +14,7 @@ from latewatch.operators.orders import LABEL
 from latewatch.operators.splits import TRAIN, only
 from latewatch.plans import feature_store
 from latewatch.queries.inputs import fresh_run, read_features, read_outcomes
+from latewatch.session import small_table
 from latewatch.sources.catalog import Sources, read_table, read_tables
 from latewatch.sources.schemas import APPROVED, HOLIDAYS, ORDER_UPDATES, ORDERS, PURCHASED
 
@@ -79,7 +80,9 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the weights that offset the rarity of late orders among the stratified training rows."""
-    return splits.class_weights(only(stratified_split(spark, data_dir), TRAIN))
+    sizes = splits.split_sizes(read_outcomes(spark, data_dir))[TRAIN]
+    classes = zip((0, 1), sizes, sizes.balanced_weights, sizes.boosting_weights, strict=True)
+    return small_table(spark, classes, f"{LABEL} int, orders bigint, balanced_weight double, boosting_weight double")
 
 
 def _inputs_by_time(spark: SparkSession, data_dir: str) -> DataFrame:

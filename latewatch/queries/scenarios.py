@@ -13,7 +13,7 @@ from latewatch.operators.scenarios import DEFAULTS, Gazetteer, OrderHistory, val
 from latewatch.plans import scoring
 from latewatch.plans.feature_store import store_feature_table
 from latewatch.plans.scoring import ScenarioScorer
-from latewatch.plans.support import store_gazetteer
+from latewatch.plans.support import store_gazetteer, store_order_history
 from latewatch.plans.training import train_on_earliest
 from latewatch.queries.inputs import fresh_run, read_features
 from latewatch.session import concurrently
@@ -50,7 +50,11 @@ def _logistic_scorer(spark: SparkSession, data_dir: str) -> ScenarioScorer:
         lambda: store_feature_table(builder.feature_table(sources.orders), run),
         lambda: store_gazetteer(sources.geolocation, run, builder.proxy.geocoder.states),
     )
-    train_on_earliest(features, fit_logistic, run.model_bundle.folder)
+    concurrently(
+        spark,
+        lambda: train_on_earliest(features, fit_logistic, run.model_bundle.folder),
+        lambda: store_order_history(run),
+    )
     return ScenarioScorer.load(run, data_dir)
 
 

@@ -15,15 +15,21 @@ from pyspark.sql.types import StructType
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The ids of all scored requests outgrow the heap, so state is kept on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A job generates a few hundred classes, and a stream needs the same ones again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Noting the Python line of every column expression triples the time to build a plan.
+    # Noting the Python line of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session. Whatever is not given here is left to the cluster's configuration."""
+    """Return a session with the defaults above and `settings` on top; all else is left to the cluster."""
     builder = SparkSession.builder.appName("latewatch")
     if master:
         builder = builder.master(master)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.functions.csv_fields import parse_value, split_record, unquote
+from latewatch.functions.numbers import constant_array
 from latewatch.functions.text import non_empty
 from latewatch.operators.joins import join_lookup
 from latewatch.operators.ranking import number_slices
@@ -45,8 +46,8 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _declared_columns() -> Column:
-    pairs = [part for name, table in DATASETS.items() for part in (F.lit(name), F.lit(table.columns))]
-    return F.create_map(*pairs)[F.col("dataset")]
+    declared = F.array(*[constant_array(table.columns, "string") for table in DATASETS.values()])
+    return F.map_from_arrays(F.lit(list(DATASETS)), declared)[F.col("dataset")]
 
 
 def _header_names(line: str) -> Column:
@@ -58,7 +59,7 @@ def check_headers(lines: DataFrame) -> DataFrame:
     is_header = F.col("line_no") == 1
     known = lines.where(F.col("dataset").isin(*DATASETS))
     sizes = known.groupBy(*FILE).agg(F.count_if(~is_header).alias("data_lines"))
-    headed = sizes.join(known.where(is_header), list(FILE), "left")
+    headed = sizes.join(lines.where(is_header).select("file_name", "line_text"), "file_name", "left")
     names, declared = F.col("names"), F.col("declared")
     return headed.withColumns({"names": _header_names("line_text"), "declared": _declared_columns()}).select(
         *FILE,
@@ -70,8 +71,8 @@ def check_headers(lines: DataFrame) -> DataFrame:
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
-    """Find the field count and the place of each declared column, for the files that have them all."""
-    headers = lines.where((F.col("line_no") == 1) & F.col("dataset").isin(*DATASETS))
+    """Find the field count and the place of each declared column, for each file and dataset it can serve."""
+    headers = lines.where(F.col("line_no") == 1).withColumn("dataset", F.explode(F.lit(list(DATASETS))))
     layouts = headers.withColumn("names", _header_names("line_text")).select(
         *FILE,
         F.size("names").alias("width"),

@@ -25,7 +25,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    # The listing crosses from the JVM as one text, since a call per entry is slow for large folders.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = "," + spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return sorted(listing.split(f",{system.makeQualified(location).toString()}/")[1:])
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -62,12 +63,12 @@ def batch_writer(
 def replay(rows: DataFrame, arrival: str | None = None, batches: int = 3) -> Feed:
     """Lay out a whole table as a feed, to backfill or rehearse a stream.
 
-    The batches are equal spans of days of the `arrival` timestamp, or equal shares if there is none.
+    The batches are equal spans of days of the `arrival` timestamp, or runs of rows as stored.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "feed")
     if arrival is None:
-        rows.repartition(batches * max(rows.rdd.getNumPartitions(), 1)).write.parquet(folder)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
     else:
         day = F.unix_date(F.col(arrival).cast("date"))
         first, last = rows.agg(F.min(day), F.max(day) + 1).first()

@@ -29,6 +29,7 @@ class OrderMerge:
 
     def start(self, orders: DataFrame, feed: Feed) -> StreamingQuery:
         """Follow the feed, beginning from `orders` unless an earlier start already did."""
+        # A table that `load_exports` left in this folder has no versions yet.
         if not self.result.exists() or VERSION[0] not in self.result.read().columns:
             self.result.write(as_original(orders))
         writer = batch_writer(feed.read(self.spark, ORDER_UPDATES), self.apply, newest_versions)

@@ -27,7 +27,7 @@ ARROW_TYPES = {
 
 NOON = datetime(2024, 1, 6, 12)
 STATES = ["AA", "AA", "BB", "CC", "aa", "", "ZZ", "UNK", None]
-CITIES = ["Porto Azul", "\tporto azul\xa0", "PORTO AZUL", "São  Tal", "São Tal", 'a, "b"\r\nc', " ", "", None]
+CITIES = ["Porto Azul", "\tporto azul\xa0", "PORTO AZUL", "São  Tal", "Sa\u0303o Tal", 'a, "b"\r\nc', " ", "", None]
 ZIPS = [1, 2, 3, 4, 5, 6, 7, 9000, 10000, 77, None]
 
 
@@ -50,7 +50,7 @@ def order(order_id, customer_id="c1", status="delivered", bought=NOON, transit=3
     def after(days):
         return None if days is None else (bought or NOON) + timedelta(days=days)
 
-    return order_id, customer_id, status, bought, after(0.1), after(transit and transit / 2), after(transit), after(lead)
+    return order_id, customer_id, status, bought, *map(after, (0.1, transit and transit / 2, transit, lead))
 
 
 def update(update_id: int, day: int, changed: tuple, late_days: int = 0) -> tuple:
@@ -80,7 +80,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
         (None, None, None, "Vazia", "EE"),
         (None, None, None, None, None),
     ]
-    customers = [(f"c{n}", pick(["u1", "u2", f"u{n}", None]), pick(ZIPS), pick(CITIES), pick(STATES)) for n in range(60)]
+    customers = [
+        (f"c{n}", pick(["u1", "u2", f"u{n}", None]), pick(ZIPS), pick(CITIES), pick(STATES)) for n in range(60)
+    ]
     sellers = [(f"s{n}", pick([1, 1, 5, 7, 10000, 77, None]), pick(CITIES), pick(STATES)) for n in range(14)]
 
     # Among these are a holiday, a time that daylight saving skips, and one with microseconds.
@@ -138,9 +140,12 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "",
         None,
     ]
-    importances = [{"feature": pick(["a", "B", "é", None]), "importance": pick([0.0, 0.5, math.nan, None])} for _ in range(60)]
+    importances = [
+        {"feature": pick(["a", "B", "é", None]), "importance": pick([0.0, 0.5, math.nan, None])} for _ in range(60)
+    ]
+    winners, thresholds = ["M | F", "M | F", "m | f", None], [None, None, math.nan, 0.2]
     runs = [
-        (n, NOON, pick(["M | F", "M | F", "m | f", None]), pick([None, None, math.nan, 0.2]), text, pick([importances, [], None]))
+        (n, NOON, pick(winners), pick(thresholds), text, pick([importances, [], None]))
         for n, text in enumerate(leaderboards * 4)
     ]
     return {

@@ -14,7 +14,7 @@ from tests.helpers import assert_matches_sql, by_sql, connect
 
 @pytest.fixture
 def latewatch(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
     return lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 

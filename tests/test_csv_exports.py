@@ -53,12 +53,12 @@ def value_by_hand(text, kind):
 def read_by_hand(data_dir):
     """Yield each data line with its outcome and, if it loads, its values."""
     lines = connect(data_dir).sql("FROM export_lines").fetchall()
-    headers = {(name, dataset): split_by_hand(text) or [] for name, number, dataset, text in lines if number == 1}
+    headers = {name: split_by_hand(text) or [] for name, number, _, text in lines if number == 1}
     for line in lines:
         name, number, dataset, text = line
         if number == 1 or dataset not in DATASETS:
             continue
-        types, header, fields = DATASETS[dataset].types, headers.get((name, dataset), []), split_by_hand(text)
+        types, header, fields = DATASETS[dataset].types, headers.get(name, []), split_by_hand(text)
         if not text:
             yield line, "blank", None
         elif not set(types) <= set(header):
@@ -86,8 +86,9 @@ ODD_HEADERS = {
 def damaged_dir(tmp_path_factory):
     """Exports that are made up, and damaged on purpose, for these tests."""
     dice = random.Random(5)
+    good_texts = ["x", " a\tb ", '"a,""b"""', '""', '"a\nb"', "é\u2028", "y" * 20_000]
     spellings = {
-        "string": ["x", " a\tb ", '"a,""b"""', '""', '"a\nb"', "é ", "y" * 20_000, 'a"b', '"a"b', "a\nb", "\x01", '"'],
+        "string": [*good_texts, 'a"b', '"a"b', "a\nb", "\x01", '"'],
         "bigint": ["01042", '"7"', "9" * 18, "9" * 19, "-1", "1a", " 1", '"1\n"', "١"],
         "double": ["-23.5", "999", "1.", ".5", "+1", "1e3", "NaN", '"1,5"', "1,5"],
         "timestamp_ntz": [
@@ -112,6 +113,7 @@ def damaged_dir(tmp_path_factory):
     for name, header in ODD_HEADERS.items():
         lines += [(name, 1, "sellers", header), (name, 2, "sellers", "AA,,s,1,c,BB,,"), (name, 3, "sellers", "")]
     lines.append(("only_header.csv", 1, "sellers", SELLER_HEADER))
+    lines += [("mislabelled.csv", 1, "payments", SELLER_HEADER), ("mislabelled.csv", 2, "sellers", "s,1,c,AA")]
     return marketplace.write_tables(tmp_path_factory.mktemp("damaged"), {"export_lines": lines})
 
 
@@ -138,10 +140,11 @@ def test_rejected_lines_are_quarantined(spark, damaged_dir):
 
 def test_header_drift_is_described(spark, damaged_dir):
     declared = DATASETS["sellers"].columns
-    found = ingest.export_header_check(spark, damaged_dir).where("dataset NOT IN ('orders', 'customers', 'geolocation')")
+    found = ingest.export_header_check(spark, damaged_dir).where("dataset IN ('sellers', 'payments')")
     expected = [
         ("sellers.csv", [], [], False, 498),
         ("only_header.csv", [], [], True, 0),
+        ("mislabelled.csv", [], [], True, 1),
         ("twice.csv", [], ["", "x", "x"], False, 2),
         ("short.csv", ["seller_zip_code_prefix", "seller_city"], [" seller_city"], False, 2),
         ("headless.csv", declared, [], False, 1),
@@ -163,10 +166,11 @@ def test_a_folder_of_files_is_numbered_across_splits(spark, tmp_path):
     folder = tmp_path / "all orders+more"
     (folder / "2024").mkdir(parents=True)
     long_file = [SELLER_HEADER, *[f"s{number},1,é,AA" if number % 9 else "" for number in range(900)]]
-    (folder / "2024" / "new sellers+.csv").write_text("﻿" + "\r\n".join(long_file), encoding="utf-8", newline="")
+    (folder / "2024" / "new sellers+.csv").write_text("\ufeff" + "\r\n".join(long_file), encoding="utf-8", newline="")
     (folder / "customers.csv.gz").write_bytes(gzip.compress(b"a\nb\n"))
     (folder / "notes.txt").write_text("not an export")
     with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
         lines = read_csv_folder(spark, str(folder))
     expected = [("2024/new sellers+.csv", number, "sellers", text) for number, text in enumerate(long_file, 1)]
-    assert_same_rows(lines, [*expected, ("customers.csv.gz", 1, "customers", "a"), ("customers.csv.gz", 2, "customers", "b")])
+    expected += [("customers.csv.gz", 1, "customers", "a"), ("customers.csv.gz", 2, "customers", "b")]
+    assert_same_rows(lines, expected)

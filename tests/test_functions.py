@@ -25,8 +25,9 @@ def test_bands_include_their_upper_edge(apply):
 
 def test_great_circle_distances(apply):
     pairs = [(0, 0, 0, 1), (0, 179.5, 0, -179.5), (60, 0, 60, 1), (0, 0, 0, 180), (12.5, 7, -12.5, -173)]
+    pairs += [(5, 6, 5, 6), (0, 0, None, 0)]
     distance = geo.great_circle_km("a", "b", "c", "d")
-    *found, same, unknown = apply(distance, "a double, b double, c double, d double", *pairs, (5, 6, 5, 6), (0, 0, None, 0))
+    *found, same, unknown = apply(distance, "a double, b double, c double, d double", *pairs)
     assert found == pytest.approx([111.195080, 111.195080, 55.597011, 20015.114442, 20015.114442], rel=1e-7)
     assert (same, unknown) == (0, None)
 
@@ -37,8 +38,8 @@ def test_zip_text_keeps_all_ascii_digits(apply):
 
 
 def test_cities_lose_case_and_padding_but_nothing_else(apply):
-    typed = ["\tSão  Tal\xa0", "　ÁGUA ", "São", " ", None]
-    assert apply(text.normalize_city("t"), "t string", *typed) == ["são  tal", "água", "são", "", None]
+    typed = ["\tSão  Tal\xa0", "\u3000ÁGUA\u2009", "Sa\u0303o", " ", None]
+    assert apply(text.normalize_city("t"), "t string", *typed) == ["são  tal", "água", "sa\u0303o", "", None]
 
 
 def test_display_numbers_take_halves_to_even(apply):

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,8 +27,7 @@ def test_salting_changes_no_row(skewed, lookup, without_broadcasts, how):
 def test_a_hot_key_is_spread_over_tasks(spark, skewed, lookup, without_broadcasts):
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
         placed = rows_of(join_lookup(skewed, lookup, ["key"], "id").select("key", F.spark_partition_id()))
-    tasks = {task for key, task in placed if key == 7}
-    assert len(tasks) >= min(spark.sparkContext.defaultParallelism, 8) // 2
+    assert max(Counter(task for _, task in placed).values()) < len(placed) / 4
 
 
 def test_a_small_lookup_spares_the_rows_a_shuffle(skewed, lookup):

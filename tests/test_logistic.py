@@ -53,8 +53,9 @@ def test_a_reloaded_model_scores_the_held_out_orders(spark, awkward_dir):
 def test_open_orders_get_the_features_of_delivered_ones(spark, awkward_dir):
     orders = connect(awkward_dir).sql("FROM shop_orders").df().merge(by_sql("purchase_calendar", awkward_dir))
     orders = orders.merge(by_sql("geocode_customers", awkward_dir)).merge(by_sql("nearest_seller", awkward_dir))
-    orders["promised_lead_days"] = (orders.order_estimated_delivery_date - orders.order_purchase_timestamp) / pd.Timedelta("1D")
-    orders = orders[orders.order_status.isin(OPEN_STATUSES) & (orders.promised_lead_days >= 0) & orders.customer_state.notna()]
+    lead = (orders.order_estimated_delivery_date - orders.order_purchase_timestamp) / pd.Timedelta("1D")
+    orders = orders.assign(promised_lead_days=lead)
+    orders = orders[orders.order_status.isin(OPEN_STATUSES) & (lead >= 0) & orders.customer_state.notna()]
     typical_km = by_sql("base_table", awkward_dir).dropna(subset="proxy_seller_id").distance_km.median()
     orders = orders.fillna({"distance_km": typical_km, "proxy_seller_state": "UNK"}).set_index("order_id")
     bands = by_sql("distance_bands", awkward_dir)

@@ -36,7 +36,8 @@ def group_limit(request, monkeypatch):
 
 
 def test_medians_of_awkward_groups(spark):
-    rows = small_table(spark, [(name, value) for name, values in GROUPS.items() for value in values], "g string, x double")
+    pairs = [(name, value) for name, values in GROUPS.items() for value in values]
+    rows = small_table(spark, pairs, "g string, x double")
     found = medians.exact_medians(rows, ["g"], {"up": F.col("x"), "down": -F.col("x")}).collect()
     assert {row.g: row.up for row in found} == {name: true_median(values) for name, values in GROUPS.items()}
     assert all(row.down == (row.up and -row.up) for row in found)

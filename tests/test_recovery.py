@@ -79,7 +79,8 @@ def test_the_overdue_list_survives_stops(spark, sources, overlapping_feed, awkwa
 def test_a_monitor_survives_stops_between_and_after_its_writes(sources, overlapping_feed, awkward_dir, tmp_path):
     monitor = daily_monitor(sources.customers, str(tmp_path))
     run_with_stops(lambda: monitor.start(overlapping_feed), 3, 1)
-    assert_matches_sql(monitor.result.read().drop("late_seconds", "avg_late_days"), "daily_late_rate_stream", awkward_dir)
+    rates = monitor.result.read().drop("late_seconds", "avg_late_days")
+    assert_matches_sql(rates, "daily_late_rate_stream", awkward_dir)
 
 
 def test_a_cancellation_takes_back_a_delivery_even_if_it_comes_first(spark, tmp_path):
@@ -118,7 +119,7 @@ SHOP = {
     "shop_customers": [("near", "u", 1, "a", "AA"), ("far", "u", 2, "b", "BB"), ("lost", "u", None, None, "ZZ")],
     "shop_orders": [order("a", "near"), order("b", "near"), order("c", "far"), order("d", "lost"), order("e", "near")],
 }
-CHANGED = [order("a", "near", status="canceled"), order("b", "far", transit=None), order("f", "far"), order("g", "lost")]
+CHANGED = [order("a", "near", "canceled"), order("b", "far", transit=None), order("f", "far"), order("g", "lost")]
 
 
 def test_a_stopped_refresh_ends_like_a_rebuild(spark, tmp_path):

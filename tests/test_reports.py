@@ -30,7 +30,8 @@ def test_the_report_covers_only_its_view(spark, sample_dir):
     expected = {("kpis", "all", metric): value for metric, value in (headline | {"orders": len(view)}).items()}
     expected |= {("weekday", day, "delayed_rate"): None for day in ("Saturday", "Sunday")}
     for report, column in (("weekday", "day_of_week"), ("month", "month")):
-        expected |= {(report, item, "delayed_rate"): 100 * rows.is_delayed.mean() for item, rows in view.groupby(column)}
+        rates = 100 * view.groupby(column).is_delayed.mean()
+        expected |= {(report, item, "delayed_rate"): rate for item, rate in rates.items()}
     counts, edges = np.histogram(days, 50)
     for metric, values in (("lo", edges[:-1]), ("hi", edges[1:]), ("orders", counts)):
         expected |= {("histogram", str(number), metric): value for number, value in enumerate(values, 1)}

@@ -6,13 +6,14 @@ from tests.marketplace import NOON
 
 
 def runs_with(spark, *texts):
-    return small_table(spark, [(number, NOON, None, None, text, None) for number, text in enumerate(texts)], SAVED_RUNS.ddl)
+    rows = [(number, NOON, None, None, text, None) for number, text in enumerate(texts)]
+    return small_table(spark, rows, SAVED_RUNS.ddl)
 
 
 def test_only_a_whole_array_of_objects_is_read(spark):
     # Made-up leaderboards, each broken in its own way.
-    broken = ["[{}] x", "[{}]]", "[{}],[{}]", '[{}],"seal":"x"}', "{}", "[{},null]", "[{},3]", "[[{}]]", "[{},]", "null"]
-    runs = runs_with(spark, *broken, "[{'recall':1}]", '[{"recall":NaN}]', "", None, " [ {} ,\n{} ] ", "[]")
+    broken = ["[{}] x", "[{}]]", "[{}],[{}]", '[{}],"seal":"x"}', "{}", "[{},null]", "[{},3]", "[[{}]]", "[{},]"]
+    runs = runs_with(spark, *broken, "null", "[{'recall':1}]", '[{"recall":NaN}]', "", None, " [ {} ,\n{} ] ", "[]")
     assert_same_rows(saved_runs.saved_results(runs).select("run_id", "position"), [(14, 1), (14, 2)])
     assert sorted(row.run_id for row in saved_runs.unreadable_runs(runs).collect()) == list(range(14))
 

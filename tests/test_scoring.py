@@ -1,4 +1,5 @@
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -34,8 +35,8 @@ def inputs(awkward_dir):
 def tree_scorer(spark, awkward_dir, tmp_path_factory):
     """A scorer loaded from a run that holds nothing but a bundle of boosted trees."""
     run = RunFolder(spark, str(tmp_path_factory.mktemp("run")))
-    settings = BoostingSettings(trees=16)
-    train_on_earliest(read_features(spark, awkward_dir), lambda rows: fit_boosted_trees(rows, settings), run.model_bundle.folder)
+    fit = partial(fit_boosted_trees, settings=BoostingSettings(trees=16))
+    train_on_earliest(read_features(spark, awkward_dir), fit, run.model_bundle.folder)
     return ScenarioScorer.load(run, awkward_dir)
 
 
@@ -57,7 +58,8 @@ def test_the_sweep_finds_the_first_safe_lead_time(spark, awkward_dir, exact, inp
     safe_days = np.where(any_safe, leads[first], np.nan)
     np.testing.assert_array_equal(found.safe_lead_days, safe_days)
     np.testing.assert_array_equal(found.extra_days, safe_days - inputs.promised_lead_days)
-    np.testing.assert_allclose(found.probability, np.where(any_safe, chances[range(len(first)), first], np.nan), atol=1e-5)
+    safe_chances = np.where(any_safe, chances[range(len(first)), first], np.nan)
+    np.testing.assert_allclose(found.probability, safe_chances, atol=1e-5)
 
 
 def test_a_request_without_a_safe_lead_time_keeps_its_row(spark, awkward_dir, tree_scorer, inputs):
@@ -90,4 +92,4 @@ def test_a_restarted_stream_agrees_with_the_batch_job(spark, awkward_dir, tree_s
     assert_same_rows(stream.scores(), rows_of(scores))
     assert_same_rows(stream.rejected(), rows_of(rejected))
     problems = by_sql("validate_scenarios", awkward_dir).dropna(subset="problem")
-    assert_same_rows(rejected.select("scenario_id", "problem"), [*zip(problems.scenario_id, problems.problem, strict=True)])
+    assert dict(indexed(rejected, "scenario_id").problem) == dict(problems.set_index("scenario_id").problem)

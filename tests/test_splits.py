@@ -62,5 +62,6 @@ def test_the_stratified_query_covers_the_usable_orders(spark, awkward_dir):
     assert sorted(rows_of(found)) == sorted(zip(expected.order_id, expected.is_delayed, strict=True))
 
 
-def test_an_empty_class_still_has_its_row(spark):
-    assert rows_of(splits.class_weights(labelled(spark, 6, 0))) == [(0, 6, 0.5, 1.0), (1, 0, None, 6.0)]
+def test_the_weights_of_an_empty_class():
+    sizes = splits.ClassSizes(on_time=6, late=0)
+    assert (sizes.balanced_weights, sizes.boosting_weights) == ([0.5, None], [1.0, 6.0])

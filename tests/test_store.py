@@ -43,8 +43,8 @@ def test_a_half_written_version_never_counts(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 1)])
 
 
-@pytest.mark.parametrize(("full_copy_share", "versions_in_use"), [(1000, 2), (0, 2)], ids=["merged", "copied"])
-def test_upserts_behave_like_a_dictionary(spark, tmp_path, monkeypatch, full_copy_share, versions_in_use):
+@pytest.mark.parametrize("full_copy_share", [1000, 0], ids=["merged", "copied"])
+def test_upserts_behave_like_a_dictionary(spark, tmp_path, monkeypatch, full_copy_share):
     monkeypatch.setattr(store, "MAX_CHANGE_SETS", 3)
     monkeypatch.setattr(store, "FULL_COPY_SHARE", full_copy_share)
     table, expected, dice = StoredTable(spark, str(tmp_path)), {}, random.Random(3)
@@ -53,14 +53,15 @@ def test_upserts_behave_like_a_dictionary(spark, tmp_path, monkeypatch, full_cop
         table.upsert(pairs(spark, *[(key, step) for key in changed]), ["key"], removed=pairs(spark, (gone, 0)))
         expected = {key: value for key, value in expected.items() if key != gone} | dict.fromkeys(changed, step)
         assert_same_rows(table.read(), list(expected.items()))
-    assert len(table.in_use()) == versions_in_use
+    assert len(table.in_use()) == 2
     assert (table.in_use()[-1].name == "v000001") == bool(full_copy_share)
     chosen = pairs(spark, ("a", 0), ("b", 0), ("c", 0)).select("key")
     assert_same_rows(table.read(only=chosen), [(key, expected[key]) for key in "abc" if key in expected])
 
 
 def test_csv_loses_nothing(spark, tmp_path):
-    texts = [None, "", " ", '""', '"', "a,b", "a\nb", "a\r\nb", "\r", "end\r", " pad\t", "\\", 'x\\"', "#c", "\0", "é", "null"]
+    texts = [None, "", " ", '""', '"', "a,b", "a\nb", "a\r\nb", "\r", "end\r"]
+    texts += [" pad\t", "\\", 'x\\"', "#c", "\0", "é", "null"]
     moments = [datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1500, 1, 1), None]
     rows = [(text, number, moments[number % 3], number / 7e9, text) for number, text in enumerate(texts)]
     table = StoredTable(spark, str(tmp_path))
@@ -69,8 +70,9 @@ def test_csv_loses_nothing(spark, tmp_path):
     assert_same_rows(table.read().select("id", "last"), [(row[1], row[4]) for row in rows])
 
 
-def test_documents_are_replaced_whole(spark, tmp_path):
-    document = StoredDocument(spark, str(tmp_path), "facts.json")
+@pytest.mark.parametrize("spelling", ["{}", "{}/", "file://{}//a,b é/", "{}/x/../y"])
+def test_documents_are_replaced_whole(spark, tmp_path, spelling):
+    document = StoredDocument(spark, spelling.format(tmp_path), "facts.json")
     document.write({"a": 1})
     document.write(["é", 0.1])
     assert document.read() == ["é", 0.1]
@@ -80,7 +82,7 @@ def test_missing_columns_are_named(spark, tmp_path):
     marketplace.write_tables(tmp_path, {})
     narrow = Table("shop_sellers", {"seller_id": "string", "seller_city": "string"})
     marketplace.write_file(tmp_path / "shop_sellers.parquet", narrow, [])
-    with pytest.raises(MissingColumnsError, match="shop_sellers lacks the columns: seller_zip_code_prefix, seller_state"):
+    with pytest.raises(MissingColumnsError, match="shop_sellers lacks .*: seller_zip_code_prefix, seller_state"):
         Sources.read(spark, str(tmp_path))
 
 
