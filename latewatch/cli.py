@@ -16,6 +16,7 @@ from latewatch.operators.geocoding import SellerProxy
 from latewatch.operators.reports import ViewFilter
 from latewatch.plans import feature_store, ingest, reporting, scoring, support, training
 from latewatch.plans.run_folder import RunFolder
+from latewatch.queries.registry import named_queries
 from latewatch.session import build_session
 from latewatch.sources.catalog import Sources, has_table, read_table, read_tables
 from latewatch.sources.csv_exports import read_csv_folder
@@ -78,6 +79,22 @@ def train(spark: SparkSession, options: Options) -> None:
     print(json.dumps(run.read_metadata(), indent=2))
 
 
+def overview(spark: SparkSession, options: Options) -> None:
+    """Print a run's metadata, leaderboard, leading features, cleaning audit and choices of location."""
+    run, sources = RunFolder(spark, options.run), Sources.read(spark, options.input)
+    print(json.dumps(run.read_metadata(), indent=2))
+    run.leaderboard.read().drop("feature_columns").orderBy("rank").show(truncate=False)
+    run.importance.read().orderBy("rank").show(15, truncate=False)
+    support.load_cleaning_funnel(run, sources).orderBy("step", "metric").show(truncate=False)
+    support.load_location_options(run, sources).orderBy("kind", "state", "city").show(truncate=60)
+
+
+def query(spark: SparkSession, options: Options) -> None:
+    """Store the result of a named query."""
+    result = named_queries()[options.name](spark, options.input)
+    RunFolder(spark, options.output).table(options.name).write(result)
+
+
 def report(spark: SparkSession, options: Options) -> None:
     """Write the operations report; the input is a folder with a stored feature table."""
     view = ViewFilter(options.months, options.weekdays, options.min_km, options.max_km)
@@ -155,7 +172,8 @@ def build_parser() -> argparse.ArgumentParser:
     def add(command: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = command.__name__.replace("_", "-")
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=list(shared))
-        subparser.add_argument("output", help="folder to write")
+        if command is not overview:
+            subparser.add_argument("output", help="folder to write")
         subparser.set_defaults(command=command)
         return subparser
 
@@ -167,6 +185,9 @@ def build_parser() -> argparse.ArgumentParser:
     trainer.add_argument("--retrain", action="store_true", help="train even if the output is complete")
     trainer.add_argument("--trees", type=int, default=BoostingSettings.trees)
 
+    add(overview, tables).add_argument("run", help="output folder of `train`")
+    add(query, tables).add_argument("--name", required=True, choices=named_queries(), metavar="QUERY")
+
     reporter = add(report, tables)
     reporter.add_argument("--months", nargs="*", choices=MONTHS, default=ViewFilter.months)
     reporter.add_argument("--weekdays", nargs="*", choices=WEEKDAYS, default=ViewFilter.weekdays)

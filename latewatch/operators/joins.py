@@ -31,7 +31,7 @@ def join_lookup(
     keys = list(keys)
     if fits_broadcast(lookup):
         joined = rows.join(lookup, keys, how)
-    elif fits_broadcast(rows):
+    elif fits_broadcast(rows.select(*keys)):
         joined = rows.join(lookup.join(rows.select(*keys), keys, "left_semi"), keys, how)
     else:
         salts = _salts_per_key(rows, keys)

@@ -10,16 +10,27 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.functions.dates import MONTHS, SECONDS_PER_DAY, WEEKDAYS, month_name, seconds_between, weekday_name
+from latewatch.functions.dates import (
+    MONTHS,
+    SECONDS_PER_DAY,
+    WEEKDAYS,
+    days_between,
+    month_name,
+    seconds_between,
+    weekday_name,
+)
 from latewatch.functions.decisions import delay_label
 from latewatch.functions.geo import UNKNOWN_BAND
 from latewatch.functions.numbers import fixed_point, percentage, shuffle_key
 from latewatch.operators.medians import exact_medians
 from latewatch.operators.orders import LABEL
 from latewatch.session import small_table
-from latewatch.sources.schemas import DELIVERED, PURCHASED
+from latewatch.sources.schemas import APPROVED, DELIVERED, HANDED_OVER, PURCHASED
 from latewatch.sources.scratch import materialize
 
+# The stages of a delivery, each with the timestamps at which it begins and ends.
+STAGES = {"approval": (PURCHASED, APPROVED), "handling": (APPROVED, HANDED_OVER), "carriage": (HANDED_OVER, DELIVERED)}
+
 ALL = "ALL"
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
@@ -132,6 +143,23 @@ def delay_histogram(view: DataFrame, bins: int = 50) -> DataFrame:
     )
 
 
+def delay_by_stage(view: DataFrame) -> DataFrame:
+    """Compare, per customer state, how long late and on-time orders spend in each stage of delivery.
+
+    An order counts for a stage if both of its timestamps are known and in order.
+    """
+    stages = [F.struct(F.lit(name).alias("stage"), days_between(*ends).alias("days")) for name, ends in STAGES.items()]
+    spans = view.select("customer_state", LABEL, F.inline(F.array(*stages))).where(F.col("days") >= 0)
+    on_time, late = (F.avg(F.when(F.col(LABEL) == label, F.col("days"))) for label in (0, 1))
+    return spans.groupBy("customer_state", "stage").agg(
+        order_count(),
+        F.sum(LABEL).alias("late_orders"),
+        on_time.alias("on_time_days"),
+        late.alias("late_days"),
+        (late - on_time).alias("days_lost"),
+    )
+
+
 def distance_delay_sample(view: DataFrame, size: int = 5000, seed: int = 42) -> DataFrame:
     """Draw exactly `size` orders, or all if there are fewer: those with the smallest seeded hashes."""
     points = view.select("order_id", "distance_km", "delay_days", LABEL, delay_label(F.col(LABEL)).alias("label"))

@@ -1,13 +1,14 @@
 """Nearest-site and within-radius joins on the globe, made of equi-joins on nested grid cells.
 
 Sites are placed on the unit sphere and grouped into cubic cells, each level cutting the cells of the
-one above into 8 x 8 x 8. A cell knows the box around its sites. A search walks down the levels and
-drops every cell whose box rules it out, so a point meets only the few sites that could matter,
-whether it lies in a crowded city or a thousand kilometres from the nearest site.
+one above into 8 x 8 x 8. A cell knows the box around its sites, and one of them as an example. A
+search walks down the levels and drops every cell whose box rules it out, so a point meets only the
+few sites that could matter, whether it lies in a crowded city or a thousand kilometres from any.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -52,10 +53,8 @@ def _straight_line(gap: str) -> str:
 
 # How far a point is from a site, and at least and at most from anything in a cell's box.
 _SITE_DISTANCE = _straight_line("({axis} - site_{axis})")
-_BOX_DISTANCES = (
-    _straight_line("least({axis} - min_{axis}, max_{axis} - {axis}, 0)") + " AS least",
-    _straight_line("greatest({axis} - min_{axis}, max_{axis} - {axis})") + " AS most",
-)
+_LEAST_DISTANCE = _straight_line("least({axis} - min_{axis}, max_{axis} - {axis}, 0)")
+_MOST_DISTANCE = _straight_line("greatest({axis} - min_{axis}, max_{axis} - {axis})")
 
 
 @dataclass(frozen=True)
@@ -100,17 +99,22 @@ class SiteGrid:
         Ties go to the site whose columns sort first. There are no rows if there are no sites.
         """
         same_point = Window.partitionBy(*POINT)
-        # Some site is known to lie within the `bound`, so only a cell that could beat it matters.
+        # The nearest of the cells' example sites sets a `bound`. Other cells matter only if they could beat it.
         to_beat = F.col("bound")
         if tolerance != EXACT:
             to_beat = km_to_chord((chord_to_km(to_beat) - tolerance.extra_km) / tolerance.factor)
-        promising = (F.col("least") <= to_beat + MARGIN) | F.expr("most <= bound")
+        promising = (F.col("least") <= to_beat + MARGIN) | F.expr("example = bound")
 
-        frontier = self._enter(points)
+        frontier = self._enter(points).withColumn("bound", F.lit(math.inf))
         for cells in self.levels:
-            opened = _open(frontier, cells).selectExpr(*POINT, *AXES, "child AS cell", *_BOX_DISTANCES)
-            frontier = opened.withColumn("bound", F.min("most").over(same_point)).where(promising)
-            frontier = frontier.drop("least", "most")
+            frontier = (
+                _open(frontier, cells)
+                .withColumns({"least": F.expr(_LEAST_DISTANCE), "example": F.expr(_SITE_DISTANCE)})
+                .where(f"least <= bound + {MARGIN}")
+                .selectExpr(*POINT, *AXES, "child AS cell", "least", "example")
+                .withColumn("bound", F.min("example").over(same_point))
+                .where(promising)
+            )
         candidates = _open(frontier, self.sites).where(f"{_SITE_DISTANCE} <= bound + {MARGIN}")
         best = F.min(F.struct(_site_km().alias("distance_km"), "site"))
         return candidates.groupBy(*POINT).agg(best.alias("best")).select("lat", "lng", "best.*")
@@ -123,10 +127,10 @@ class SiteGrid:
         """
         frontier = self._enter(points).withColumn("radius", F.explode(F.lit(sorted(set(map(float, radii_km))))))
         frontier = frontier.withColumns({"reach": km_to_chord(F.col("radius")), "lump": F.lit(None).cast("long")})
-        inside = f"most < reach - {MARGIN}"
+        inside, touched = f"{_MOST_DISTANCE} < reach - {MARGIN}", f"{_LEAST_DISTANCE} <= reach + {MARGIN}"
         for cells in self.levels:
-            opened = _open(frontier, cells, "left").selectExpr("*", *_BOX_DISTANCES)
-            frontier = opened.where(f"cell IS NULL OR least <= reach + {MARGIN}").selectExpr(
+            opened = _open(frontier, cells, "left").where(f"cell IS NULL OR {touched}")
+            frontier = opened.selectExpr(
                 *POINT,
                 *AXES,
                 "radius",
@@ -171,8 +175,10 @@ def _shape(placed: DataFrame) -> tuple[int, list[int]]:
 def _cells(placed: DataFrame, level: int) -> DataFrame:
     """The cells of a level, each as the `child` of the `cell` through which it is reached."""
     box = [F.expr(f"{end}(site_{axis}) AS {end}_{axis}") for end in ("min", "max") for axis in AXES]
+    # One fixed order picks the examples, so a cell's example is also that of one of its children.
+    example = [F.expr(f"min_by(site_{axis}, xxhash64(site_lat, site_lng)) AS site_{axis}") for axis in AXES]
     linked = placed.selectExpr("*", f"{_cell(max(level - 1, 1))} AS cell", f"{_cell(level)} AS child")
-    cells = linked.groupBy("cell", "child").agg(F.sum("weight").alias("weight"), *box)
+    cells = linked.groupBy("cell", "child").agg(F.sum("weight").alias("weight"), *box, *example)
     return cells if fits_broadcast(cells) else materialize(cells, "grid-cells")
 
 

@@ -72,6 +72,16 @@ def risk_ranking_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.ranking_gains(in_split(_scores(spark, data_dir), TEST))
 
 
+def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the experiments whatever their thresholds, by the area under the ROC curve of their test scores."""
+    return evaluation.ranking_quality(in_split(_scores(spark, data_dir), TEST))
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what share of orders is really late at each level of test score, which class weights inflate."""
+    return evaluation.calibration(in_split(_scores(spark, data_dir), TEST))
+
+
 def unreadable_saved_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the earlier runs whose leaderboard is missing or damaged."""
     return saved_runs.unreadable_runs(read_table(spark, data_dir, SAVED_RUNS))

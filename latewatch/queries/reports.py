@@ -56,6 +56,11 @@ def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.delay_histogram(read_outcomes(spark, data_dir))
 
 
+def delay_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether each state's late orders lose their time in approval, handling or carriage."""
+    return reports.delay_by_stage(read_outcomes(spark, data_dir))
+
+
 def distance_delay_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable sample of 5,000 orders for plotting distance against transit time."""
     return reports.distance_delay_sample(read_features(spark, data_dir))

@@ -36,6 +36,12 @@ def test_from_four_csv_files_to_scores(spark, latewatch, tiny_dir, tmp_path, cap
     latewatch("train", tables, run, "--trees", 8)
     assert json.loads(capsys.readouterr().out)["rows_modeled"] == stored(run / "feature_table").count()
 
+    latewatch("overview", tables, run)
+    assert "Gradient Boosted Trees" in capsys.readouterr().out
+
+    latewatch("query", tables, out, "--name", "top_lanes")
+    assert_matches_sql(stored(out / "top_lanes"), "top_lanes", tiny_dir)
+
     latewatch("report", run, out, "--months", "Feb", "Nov", "--max-km", 900)
     assert {row.month for row in stored(out / "month").collect()} == {"Feb", "Nov"}
 
