@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latewatch.learning.logistic import LogisticModel
 from latewatch.learning.model import DelayModel, probability_of
 
 LEAD = "promised_lead_days"
@@ -13,16 +14,15 @@ LEAD = "promised_lead_days"
 def safe_lead_times(
     scenarios: DataFrame, model: DelayModel, threshold: float, step_days: float = 0.5, max_days: float = 120
 ) -> DataFrame:
-    """Try every lead time on each scenario and keep the shortest that scores below the threshold.
+    """Find for each scenario the shortest lead time, in steps from 0, that scores below the threshold.
 
-    Categories are encoded once per scenario, and its candidates are made, scored and reduced again
-    within one task, so only one row per scenario is shuffled.
+    A scenario's candidates are made, scored and reduced again within one task, so none is shuffled.
     """
     spread = scenarios.repartition(scenarios.sparkSession.sparkContext.defaultParallelism, "scenario_id")
-    steps = F.explode(F.sequence(F.lit(0), F.lit(int(max_days / step_days))))
     candidates = (
         model.encoder.with_codes(spread)
-        .withColumns({"requested": F.col(LEAD), "step": steps})
+        .withColumns({"requested": F.col(LEAD), LEAD: F.lit(0.0)})
+        .withColumn("step", F.explode(_steps_to_try(model, threshold, step_days, int(max_days / step_days))))
         .withColumn(LEAD, F.col("step") * float(step_days))
         .select("scenario_id", "requested", LEAD, probability_of(model.log_odds()).alias("probability"))
     )
@@ -33,3 +33,17 @@ def safe_lead_times(
         (F.min(safe) - F.max("requested")).alias("extra_days"),
         F.min_by("probability", safe).alias("probability"),
     )
+
+
+def _steps_to_try(model: DelayModel, threshold: float, step_days: float, last_step: int) -> Column:
+    """The steps among which the first safe one must be, for a scenario whose lead time is set to 0.
+
+    Trees may rise and fall, so they need every step. A logistic model's log-odds follow a straight
+    line, so its answer is the very first step or lies where that line crosses the threshold.
+    """
+    if not isinstance(model, LogisticModel):
+        return F.sequence(F.lit(0), F.lit(last_step))
+    log_odds_allowed = F.ln(F.try_divide(F.lit(threshold), F.lit(1 - threshold)))
+    crossing = F.try_divide(log_odds_allowed - model.log_odds(), F.lit(model.slope(LEAD) * step_days))
+    around = [F.floor(F.least(F.greatest(crossing + offset, F.lit(0)), F.lit(last_step))) for offset in range(3)]
+    return F.array(F.lit(0), *around)

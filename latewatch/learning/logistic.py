@@ -41,6 +41,10 @@ class LogisticModel(DelayModel):
             terms.append(F.coalesce(F.get(effects, code), F.lit(0.0)))
         return sum(terms, F.lit(self.intercept))
 
+    def slope(self, name: str) -> float:
+        """The change in log-odds per unit of a numeric input; 0 for one that the model doesn't use."""
+        return next((self.coefficients[name] / item.scale for item in self.encoder.numeric if item.name == name), 0.0)
+
 
 def fit_logistic(train: TrainingSet, max_iterations: int = 2000) -> LogisticModel:
     """Minimise the class-weighted sum of logistic losses plus half the squared coefficients.

@@ -42,10 +42,12 @@ def exact_medians(
     `weight` times. Without keys there is always exactly one row. For weighted rows, `drawn_from` may
     name a table from which all measured values were looked up, whose size then bounds their variety.
 
-    A large input is read three times, so it should be cheap to compute.
+    Without `drawn_from`, a large input is read three times, so it should be cheap to compute.
     """
     numbers = {name: value.cast("double") for name, value in measures.items()}
     few_values = weight and estimated_bytes(rows if drawn_from is None else drawn_from) <= SMALL_TABLE_BYTES
+    if drawn_from is not None and not few_values:
+        rows = materialize(rows, "median-input")
     if not few_values and _has_large_group(rows, keys):
         values = rows.select(
             *keys,

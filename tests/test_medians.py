@@ -47,7 +47,8 @@ def test_a_weight_counts_like_that_many_rows(spark):
     weighted = [(name, value, DICE.choice([1, 2, 40])) for name, values in GROUPS.items() for value in values]
     rows = small_table(spark, weighted, "g string, x double, n bigint")
     expected = {name: true_median([x for g, x, n in weighted if g == name for _ in range(n)]) for name in GROUPS}
-    assert dict(medians.exact_medians(rows, ["g"], {"median": F.col("x")}, weight="n").collect()) == expected
+    for origin in (None, rows.select("x")):
+        assert dict(medians.exact_medians(rows, ["g"], {"median": F.col("x")}, "n", origin).collect()) == expected
 
 
 @pytest.mark.parametrize("values", [[], GROUPS["tight with outliers"]], ids=["no rows", "many rows"])

@@ -6,11 +6,16 @@ import pytest
 
 from latewatch.learning.boosting import BoostingSettings, fit_boosted_trees
 from latewatch.learning.bundle import ModelBundle
+from latewatch.learning.encoding import Encoder, NumericInput
+from latewatch.learning.feature_sets import FeatureSet
+from latewatch.learning.lead_time import safe_lead_times
+from latewatch.learning.logistic import LogisticModel
 from latewatch.plans.run_folder import RunFolder
 from latewatch.plans.scoring import ScenarioScorer, score_scenarios
 from latewatch.plans.training import train_on_earliest
 from latewatch.queries import scenarios
 from latewatch.queries.inputs import read_features
+from latewatch.session import small_table
 from latewatch.sources.catalog import read_table
 from latewatch.sources.schemas import SCENARIO_REQUESTS
 from latewatch.sources.store import StoredTable
@@ -62,6 +67,18 @@ def test_the_sweep_finds_the_first_safe_lead_time(spark, awkward_dir, exact, inp
     np.testing.assert_allclose(found.probability, safe_chances, atol=1e-5)
 
 
+@pytest.mark.parametrize(("slope", "threshold"), [(-0.25, 0.5), (-0.01, 0.3), (0.25, 0.5), (0.0, 0.5), (-0.25, 0.0)])
+def test_the_logistic_shortcut_equals_trying_every_step(spark, slope, threshold):
+    names = ("promised_lead_days", "distance_km")
+    encoder = Encoder([NumericInput(name, fill=0.0) for name in names], [])
+    model = LogisticModel(FeatureSet("Two", names), encoder, 0.0, dict(zip(names, (slope, 1.0), strict=True)))
+    starts, leads = [-3.0, 0.0, 0.125, 0.2, 5.0, 29.9, 30.0, 1e300], np.arange(241) / 2
+    rows = [(str(start), 1.0, start) for start in starts]
+    requests = small_table(spark, rows, "scenario_id string, promised_lead_days double, distance_km double")
+    expected = [(str(at), next(iter(leads[1 / (1 + np.exp(-at - slope * leads)) < threshold]), None)) for at in starts]
+    assert_same_rows(safe_lead_times(requests, model, threshold).select("scenario_id", "safe_lead_days"), expected)
+
+
 def test_a_request_without_a_safe_lead_time_keeps_its_row(spark, awkward_dir, tree_scorer, inputs):
     strict = replace(tree_scorer, bundle=ModelBundle(tree_scorer.bundle.model, threshold=0.0))
     found = strict.safe_lead_times(read_table(spark, awkward_dir, SCENARIO_REQUESTS))
