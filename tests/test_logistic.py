@@ -1,5 +1,6 @@
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from latewatch.learning import logistic
 from latewatch.learning.backtest import quarterly_backtest
@@ -33,6 +34,15 @@ def test_the_fallback_solver_finds_the_same_optimum(awkward_features, monkeypatc
     assert by_lbfgs.intercept == pytest.approx(by_newton.intercept, abs=1e-3)
 
 
+@pytest.mark.parametrize("late_when", ["order_id < '008'", "promised_lead_days < 12"], ids=["very rare", "separable"])
+def test_newtons_method_settles_on_extreme_labels(spark, sample_dir, monkeypatch, late_when):
+    monkeypatch.setattr(logistic, "_lbfgs", lambda *_: pytest.fail("Newton's method did not settle"))
+    orders = features.feature_table(spark, sample_dir).withColumn("is_delayed", F.expr(f"int({late_when})"))
+    model = logistic.fit_logistic(TrainingSet.prepare(orders))
+    exact = ExactLogistic(orders.toPandas()).coefficients
+    assert model.coefficients | {"(intercept)": model.intercept} == pytest.approx(dict(exact), abs=1e-3)
+
+
 def test_one_class_is_an_error(awkward_features):
     with pytest.raises(ValueError, match="both late and on-time"):
         logistic.fit_logistic(TrainingSet.prepare(awkward_features.where("is_delayed = 0")))
