@@ -89,9 +89,9 @@ class SiteGrid:
             *[f"{name} AS site_{name}" for name in ("lat", "lng", *AXES)],
         )
         placed = materialize(placed, "grid-sites")
-        depth, top_cells = _shape(placed)
-        levels = concurrently(sites.sparkSession, *[partial(_cells, placed, level) for level in range(1, depth + 1)])
-        return cls(placed.selectExpr("*", f"{_cell(depth)} AS cell"), levels, top_cells)
+        visited, top_cells = _shape(placed)
+        levels = concurrently(sites.sparkSession, *[partial(_cells, placed, level) for level in visited])
+        return cls(placed.selectExpr("*", f"{_cell(visited[-1])} AS cell"), levels, top_cells)
 
     def nearest(self, points: DataFrame, tolerance: Tolerance = EXACT) -> DataFrame:
         """Give each point its nearest `site`, as a struct, and the `distance_km` to it.
@@ -162,14 +162,21 @@ def _cell(level: int) -> str:
     return f"address & {sum(kept << (BITS_PER_AXIS * index) for index in range(len(AXES)))}"
 
 
-def _shape(placed: DataFrame) -> tuple[int, list[int]]:
-    """Find how many levels the densest area needs, and the occupied cells of the first level."""
-    cells = ", ".join(_cell(level) for level in range(1, LEVELS + 1))
-    occupancy = placed.selectExpr(f"posexplode(array({cells})) AS (above, cell)").groupBy("above", "cell").count()
-    crowded_levels, top_cells = occupancy.selectExpr(
-        f"max(above + 1) FILTER (WHERE count > {CELL_SITES})", "collect_list(cell) FILTER (WHERE above = 0)"
+def _shape(placed: DataFrame) -> tuple[range, list[int]]:
+    """Find the levels worth visiting, down to the one the densest area needs, and the first level's cells.
+
+    Ruling out cells on the first level doesn't pay if the second has only a few in all.
+    """
+    cells = ", ".join(f"{level}, {_cell(level)}" for level in range(1, LEVELS + 1))
+    occupancy = placed.selectExpr(f"stack({LEVELS}, {cells}) AS (level, cell)").groupBy("level", "cell").count()
+    last_crowded, second_level_cells, top_cells = occupancy.selectExpr(
+        f"max(level) FILTER (WHERE count > {CELL_SITES})",
+        "count_if(level = 2)",
+        "collect_list(cell) FILTER (WHERE level = 1)",
     ).first()
-    return min((crowded_levels or 0) + 1, LEVELS), sorted(top_cells)
+    last = min((last_crowded or 0) + 1, LEVELS)
+    first = min(2, last) if second_level_cells <= CELL_SITES else 1
+    return range(first, last + 1), sorted(top_cells)
 
 
 def _cells(placed: DataFrame, level: int) -> DataFrame:

@@ -37,7 +37,9 @@ WITH cells (table_name, column_name, is_missing, is_invalid) AS (
            unnest([false, abs(geolocation_lat) > 90, abs(geolocation_lng) > 180, false, false])
     FROM geolocation
 )
-SELECT table_name, column_name, count(*) AS row_count, count(*) FILTER (is_missing) AS missing,
+SELECT table_name, column_name, count(is_missing) AS row_count, count(*) FILTER (is_missing) AS missing,
        count(*) FILTER (is_invalid AND NOT is_missing) AS invalid
-FROM cells
+FROM information_schema.columns
+LEFT JOIN cells USING (table_name, column_name)
+WHERE table_name IN ('shop_orders', 'shop_customers', 'shop_sellers', 'geolocation')
 GROUP BY ALL
