@@ -26,7 +26,8 @@ def join_lookup(
 
     If either side is small, the other is never shuffled. Otherwise the rows of each hot key are
     spread over many tasks by `spread_by`, a value that varies within a key, and only the lookup
-    rows of those keys are copied. The salt is a hash, so a retried task sends rows where it did.
+    rows of those keys are copied. Finding them costs one pass over the key columns. The salt is a
+    hash, so a retried task sends its rows where it did before.
     """
     keys = list(keys)
     if fits_broadcast(lookup):

@@ -15,9 +15,14 @@ from tests.helpers import setting
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    # A zone with daylight saving, so that anything that depends on the zone shows.
-    session = build_session("local[*]", settings | {"spark.sql.session.timeZone": "America/New_York"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+        # A zone with daylight saving, so that anything that depends on the zone shows.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
