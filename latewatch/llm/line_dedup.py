@@ -27,6 +27,7 @@ from latewatch.sources.store import StoredDocument
 WHITE_SPACE = " \t\n\x0b\f\r"
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+KEY_BYTES = 16
 ENTRIES = "key binary, documents long, owner long"
 TRUST_SORTED_BUCKETS = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 
@@ -76,8 +77,7 @@ class LineIndex:
             level.append(carried)
             if len(level) < self.runs_per_level:
                 break
-            merged = _merged([self._scan(name) for name in level])
-            carried = self._write_run(merged.repartition(self.state["buckets"], "key"))
+            carried = self._write_run(self._merged([self._scan(name) for name in level]))
             level.clear()
         else:
             levels.append([carried])
@@ -87,12 +87,22 @@ class LineIndex:
 
     def repeated(self) -> DataFrame:
         """The `key` and `owner` of each line that enough documents hold."""
-        merged = _merged(self._runs() or [small_table(self.spark, [], ENTRIES)])
+        merged = self._merged(self._runs() or [small_table(self.spark, [], ENTRIES)])
         return merged.where(F.col("documents") >= self.state["min_documents"]).select("key", "owner")
 
     def _runs(self) -> list[DataFrame]:
         return [self._scan(name) for level in reversed(self.state["levels"]) for name in level]
 
+    def _merged(self, runs: list[DataFrame]) -> DataFrame:
+        """One entry per key. A key has at most one in each run, so none is hot.
+
+        Spark 4.1 takes a union of bucketed scans to be bucketed too, but then only appends their partitions,
+        which would leave equal keys apart. Computing the key anew hides the bucketing from it.
+        """
+        stacked = reduce(DataFrame.union, runs).withColumn("key", F.substring("key", 1, KEY_BYTES))
+        by_key = stacked.repartition(self.state["buckets"], "key").groupBy("key")
+        return by_key.agg(F.sum("documents").alias("documents"), F.max("owner").alias("owner"))
+
     def _write_run(self, entries: DataFrame) -> str:
         name = f"run_{uuid.uuid4().hex}"
         writer = entries.write.bucketBy(self.state["buckets"], "key").sortBy("key")
@@ -113,11 +123,6 @@ class LineIndex:
             self.spark.sql(f"DROP TABLE {table}")
 
 
-def _merged(runs: list[DataFrame]) -> DataFrame:
-    by_key = reduce(DataFrame.union, runs).groupBy("key")
-    return by_key.agg(F.sum("documents").alias("documents"), F.max("owner").alias("owner"))
-
-
 def strip_repeated_lines(docs: DataFrame, lines: DataFrame, index: LineIndex, counts: bool = False) -> DataFrame:
     """Take the repeated lines out of `text`, except in their owners; `lines` are the documents' `line_hashes`.
 
