@@ -1,46 +1,19 @@
-"""What the corpus jobs need from the cluster: their code on the executors and stored intermediate tables."""
+"""Stored intermediate tables, and joins to them, as the corpus jobs use them."""
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
-from importlib.resources import files as package_files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewatch.sources import files
-from latewatch.sources.scratch import materialize, scratch_folder
+from latewatch.sources.scratch import materialize
 
 BROADCAST_ROWS = 500_000
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-@cache
-def ship_library(spark: SparkSession) -> None:
-    """Make latewatch importable in the session's Python workers, whether or not it is installed there."""
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        pending = [("latewatch", package_files("latewatch"))]
-        while pending:
-            name, entry = pending.pop()
-            if entry.is_dir():
-                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
-            elif name.endswith(".py"):
-                archive.writestr(name, entry.read_bytes())
-    path = f"{scratch_folder(spark, 'library')}.zip"
-    system, location = files.resolve(spark, path)
-    stream = system.create(location, False)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    spark.sparkContext.addPyFile(path)
-
-
 @contextmanager
 def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
     """Turn a session setting on for the jobs run inside the block."""

@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from latewatch.llm.arrays import bounds_of, find, gram_hashes, ranges, tally
 from latewatch.llm.cluster import as_lookup, store, without_ids
-from latewatch.llm.components import LINKS, components
 from latewatch.llm.hash_shuffle import CELLS, HashShuffle, shard_bits
 from latewatch.llm.texts import BLOCK_BYTES, Words, blocks, texts_of
 from latewatch.llm.weighted_sampling import WeightedSampler
+from latewatch.operators.components import LINKS, components
 
 SKETCHES = "doc_id long, text_hash long, size int, mass double, digest binary, bands array<long>, frequencies binary"
 SLICE_BYTES = 2 << 20

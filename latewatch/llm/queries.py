@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ from latewatch.sources.scratch import scratch_folder
 GOOD_GRADE = 1
 
 
+def plain_sql(name: str) -> str:
+    """What a query computes, stated a second time as DuckDB SQL for the tests to compare with."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One of the corpus tables in a folder."""
     return spark.read.parquet(f"{folder}/{table}.parquet")

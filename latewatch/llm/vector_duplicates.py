@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 
 from latewatch.llm import shared_files
 from latewatch.llm.arrays import bounds_of, ranges
-from latewatch.llm.cluster import as_lookup, ship_library, store
-from latewatch.llm.components import components, contract
+from latewatch.llm.cluster import as_lookup, store
 from latewatch.llm.cover_tree import CoverTree, close_nodes
+from latewatch.operators.components import components, contract
 from latewatch.session import small_table
 from latewatch.sources.scratch import scratch_folder
+from latewatch.sources.shipping import ship_library
 
 CELL_SIZE = 2048
 CELLS_PER_TASK = 4
