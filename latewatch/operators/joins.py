@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latewatch.functions.numbers import constant_array
 from latewatch.session import fits_broadcast
+from latewatch.sources.scratch import cheap_to_reread
 
 # Keys with more than this share of the rows are salted. Milder skew is left to adaptive execution.
 HOT_KEY_SHARE = 0.005
 
-# Salts land on tasks by hash, so a hot key needs a few per task to load them evenly.
-SALTS_PER_TASK = 4
-
-# A stream can't be searched for hot keys ahead of time, so each of its keys is split this many ways.
-STREAM_SALTS = 8
+# Salts land on tasks by hash, so a task's fair share of rows is made up of a few to load them evenly.
+SALTS_PER_TASK = 8
 
 
 def join_lookup(
@@ -26,27 +26,34 @@ def join_lookup(
 
     If either side is small, the other is never shuffled. Otherwise the rows of each hot key are
     spread over many tasks by `spread_by`, a value that varies within a key, and only the lookup
-    rows of those keys are copied. Finding them costs one pass over the key columns. The salt is a
-    hash, so a retried task sends its rows where it did before.
+    rows of those keys are copied. Finding them takes two passes over the key columns, so rows that
+    are more than a scan are stored first. The salt is a hash, so a retried task sends its rows where
+    it did before.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         joined = rows.join(lookup, keys, how)
-    elif fits_broadcast(rows.select(*keys)):
+    elif fits_broadcast((rows := cheap_to_reread(rows, "rows-to-join")).select(*keys)):
         joined = rows.join(lookup.join(rows.select(*keys), keys, "left_semi"), keys, how)
     else:
-        salts = _salts_per_key(rows, keys)
+        key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+        hot = hot_key_salts(rows, key_hash)
+        by_hash = F.map_from_arrays(constant_array(hot, "bigint"), constant_array(hot.values(), "int"))
+        salts = F.when(key_hash.isin(list(hot)), by_hash[key_hash]).otherwise(1)
         spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
         copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        joined = spread.join(copied, [*keys, "_salt"], how)
+        joined = spread.join(copied, [*keys, "_salt"], how) if hot else rows.join(lookup, keys, how)
     return joined.select(*rows.columns, *[column for column in lookup.columns if column not in keys])
 
 
-def _salts_per_key(rows: DataFrame, keys: list[str]) -> Column:
-    """How many ways to split a row's key. The sketch returns at most 1 / HOT_KEY_SHARE hashes."""
-    if rows.isStreaming:
-        return F.lit(STREAM_SALTS)
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    hot = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.when(key_hash.isin(hot), SALTS_PER_TASK * tasks).otherwise(1)
+def hot_key_salts(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """How many ways to split each hot key, in proportion to its rows.
+
+    A sketch names at most 1 / HOT_KEY_SHARE suspects, most of them wrongly, so they are then counted.
+    """
+    hashes = rows.select(key_hash.alias("key"))
+    suspects = hashes.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    counts = dict(hashes.groupBy(F.when(F.col("key").isin(suspects), F.col("key"))).count().collect())
+    total, tasks = sum(counts.values()), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = {key: counts[key] / total for key in suspects if counts[key] > HOT_KEY_SHARE * total}
+    return {key: math.ceil(SALTS_PER_TASK * tasks * share) for key, share in shares.items()}

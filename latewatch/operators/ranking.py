@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewatch.operators.joins import join_lookup
+from latewatch.session import fits_broadcast
 from latewatch.sources.scratch import materialize
 
 
@@ -15,8 +16,13 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str
     """Add each row's `position` in its group, from 1, and the `group_size`.
 
     The rows are cut into sorted slices of similar size, however large a group is, and each slice is
-    numbered on its own. `order` must leave no ties within a group, and `by` must not be null.
+    numbered on its own; a table small enough to broadcast is one slice. `order` must leave no ties within
+    a group, and `by` must not be null.
     """
+    if fits_broadcast(rows):
+        group = Window.partitionBy(*by)
+        numbers = {"position": F.row_number().over(group.orderBy(*order)), "group_size": F.count("*").over(group)}
+        return materialize(rows.withColumns({name: n.cast("long") for name, n in numbers.items()}), "numbered-rows")
     sliced = (
         rows.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
@@ -44,6 +50,21 @@ def number_slices(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
     return shifted.withColumn("position", F.col("_serial") + F.col("_shift")).drop("_slice", "_serial", "_shift")
 
 
+def running_sums(rows: DataFrame, order: Sequence[str], by: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
+    """Add, under each name in `sums`, that column's sum over the group up to and including the row.
+
+    As in `number_rows`, each sorted slice is summed on its own and shifted by the slices before it.
+    """
+    sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()), "slices")
+    totals = sliced.groupBy(*by, "_slice").agg(*[F.sum(column).alias(name) for name, column in sums.items()])
+    in_order = Window.partitionBy(*by).orderBy("_slice")
+    shifts = totals.withColumns({name: F.sum(name).over(in_order) - F.col(name) for name in sums})
+    shifted = join_lookup(sliced, materialize(shifts, "slice-shifts"), [*by, "_slice"], spread_by=F.struct(*order))
+    so_far = Window.partitionBy(*by, "_slice").orderBy(*order)
+    added = {name: F.col(name) + F.sum(column).over(so_far) for name, column in sums.items()}
+    return shifted.withColumns(added).drop("_slice")
+
+
 def top_ranked(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """Keep the first `count` rows in that order, with their `rank` from 1."""
     return rows.orderBy(*order).limit(count).withColumn("rank", F.row_number().over(Window.orderBy(*order)))

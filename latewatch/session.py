@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The ids of all scored requests outgrow the heap, so state is kept on disk.
+    # The sums of every spelling of every place can outgrow the heap, so stream state is kept on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -57,7 +57,29 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of everything that the rows are computed from."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+
+
+def is_scan(rows: DataFrame) -> bool:
+    """Whether the rows are only read, filtered and projected, so that reading them again repeats no shuffle."""
+    pending = [rows._jdf.queryExecution().optimizedPlan()]
+    while pending:
+        step = pending.pop()
+        children = step.children()
+        if children.size() and step.nodeName() not in ("Project", "Filter", "Generate", "Union"):
+            return False
+        pending += [children.apply(index) for index in range(children.size())]
+    return True
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes of `spark.sql.autoBroadcastJoinThreshold`."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`, so Spark will broadcast them."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return not rows.isStreaming and estimated_bytes(rows) <= limit
+    """Whether the rows are within the broadcast limit, so Spark will broadcast them."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)

@@ -16,6 +16,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from latewatch.session import is_scan
 from latewatch.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -33,26 +34,38 @@ def checkpoint_folder(spark: SparkSession) -> str:
         if not folder:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="latewatch-")
+            folder = _make_until_exit(spark, f"file:{tempfile.mkdtemp(prefix='latewatch-')}")
+        if folder not in _own_folders:
+            own = _make_until_exit(spark, f"{folder}/latewatch-{uuid.uuid4().hex}")
+            if own.startswith("file:") and not context.master.startswith("local"):
+                require_shared(spark, own)
+            _own_folders[folder] = own
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
         return folder
 
 
-def _own_folder(spark: SparkSession) -> str:
-    with _setup:
-        shared = checkpoint_folder(spark)
-        if shared not in _own_folders:
-            system, location = files.resolve(spark, f"{shared}/latewatch-{uuid.uuid4().hex}")
-            system.mkdirs(location)
-            system.deleteOnExit(location)
-            _own_folders[shared] = location.toString()
-        return _own_folders[shared]
+def require_shared(spark: SparkSession, folder: str) -> None:
+    """Refuse a folder that each machine has on its own disk; a network mount passes.
+
+    Tasks all over the cluster write a row each, and every one of them must be found again.
+    """
+    tasks, path = 2 * spark.sparkContext.defaultParallelism, f"{folder}/probe-{uuid.uuid4().hex}"
+    spark.range(tasks, numPartitions=tasks).write.parquet(path)
+    if sum(name.endswith(".parquet") for name in files.list_names(spark, path)) != tasks:
+        raise RuntimeError(f"{folder} is local to each machine; set {CHECKPOINT_SETTING} to a shared folder")
+
+
+def _make_until_exit(spark: SparkSession, folder: str) -> str:
+    system, location = files.resolve(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return system.makeQualified(location).toString()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Return a path that nothing else uses, named after its purpose."""
-    path = f"{_own_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{_own_folders[checkpoint_folder(spark)]}/{purpose}-{uuid.uuid4().hex}"
     if (made := _to_release.get()) is not None:
         made.append(path)
     return path
@@ -66,6 +79,11 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def cheap_to_reread(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows themselves if they are just a scan, or else a written copy."""
+    return rows if is_scan(rows) else materialize(rows, purpose)
+
+
 @contextmanager
 def released_afterwards(spark: SparkSession) -> Iterator[None]:
     """Free the scratch tables made inside the block, so that a long stream doesn't pile them up."""

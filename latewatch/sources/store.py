@@ -7,6 +7,7 @@ previous one in place, and nothing is ever deleted. An output has one writer at
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -15,12 +16,13 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from latewatch.session import estimated_bytes, small_table
+from latewatch.session import estimated_bytes, scanned_bytes, small_table
 from latewatch.sources import files
+from latewatch.sources.scratch import cheap_to_reread
 
 COMMIT_FILE = "_commit.json"
 
@@ -28,6 +30,10 @@ COMMIT_FILE = "_commit.json"
 MAX_CHANGE_SETS = 16
 FULL_COPY_SHARE = 0.25
 
+# An indexed table is cut into parts of at most about this size.
+PART_BYTES = 32 << 20
+PART = "key_part"
+
 # CSV that keeps quotes, line breaks, outer white space and microseconds.
 CSV_OPTIONS = {
     "header": "true",
@@ -56,6 +62,7 @@ class Output:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._last_written = 0
 
     def exists(self) -> bool:
         """Tell whether any version was written to its end."""
@@ -68,6 +75,11 @@ class Output:
             raise FileNotFoundError(f"nothing complete is stored in {self.folder}")
         return self._version(name)
 
+    def note(self, name: str) -> Any:
+        """What the writer of the latest version noted under a name; None if there is no such note or version."""
+        latest = self._latest_name()
+        return latest and self._version(latest).notes.get(name)
+
     def in_use(self) -> list[Version]:
         """The latest version and those it builds on, newest first. All others may be cleared away."""
         latest = self.latest()
@@ -76,11 +88,18 @@ class Output:
     @contextmanager
     def new_version(self, **notes: Any) -> Iterator[str]:
         """Yield a fresh folder, and commit it if the block ends without an error."""
-        path = f"{self.folder}/v{max(self._names_by_number(), default=0) + 1:06d}"
+        number = max(self._names_by_number(), default=0) + 1
+        path = f"{self.folder}/v{number:06d}"
         yield path
         files.write_json(self.spark, f"{path}/{COMMIT_FILE}", notes)
+        self._last_written = number
 
     def _names_by_number(self) -> dict[int, str]:
+        """The folders that may hold the latest version. A writer whose own is still the last lists nothing."""
+        own, following = (f"v{self._last_written + step:06d}" for step in (0, 1))
+        committed = self._last_written and files.exists(self.spark, f"{self.folder}/{own}/{COMMIT_FILE}")
+        if committed and not files.exists(self.spark, f"{self.folder}/{following}"):
+            return {self._last_written: own}
         names = files.list_names(self.spark, self.folder)
         return {int(name[1:]): name for name in names if re.fullmatch(r"v[0-9]{6,}", name)}
 
@@ -102,9 +121,9 @@ class StoredDocument(Output):
         super().__init__(spark, folder)
         self.file_name = file_name
 
-    def write(self, document: Any) -> None:
+    def write(self, document: Any, **notes: Any) -> None:
         """Replace the document."""
-        with self.new_version() as path:
+        with self.new_version(**notes) as path:
             files.write_json(self.spark, f"{path}/{self.file_name}", document)
 
     def read(self) -> Any:
@@ -115,18 +134,36 @@ class StoredDocument(Output):
 class StoredTable(Output):
     """An output that is a table: a full copy, and the sets of changes upserted since.
 
-    With a `schema`, a table that was never written reads as empty instead of failing.
+    With a `schema`, a table that was never written reads as empty instead of failing. A table that is
+    `indexed_by` a column is cut into parts by that column's hash and sorted by it, so that looking up some
+    keys reads only their parts. One that is `partitioned_by` columns lets filters on them skip folders.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str | None = None,
+        indexed_by: str | None = None,
+        partitioned_by: Sequence[str] = (),
+    ):
         super().__init__(spark, folder)
         self.schema = schema
+        self.indexed_by = indexed_by
+        self.partitioned_by = list(partitioned_by)
 
     def write(self, rows: DataFrame, file_format: str = "parquet", **notes: Any) -> None:
         """Replace the table."""
+        layout, folders = {"format": file_format, "schema": rows.schema.jsonValue()}, self.partitioned_by
+        if self.indexed_by and scanned_bytes(rows) > PART_BYTES:
+            rows = cheap_to_reread(rows, "rows-to-index")
+            parts = 1 << math.ceil(math.log2(max(estimated_bytes(rows) / PART_BYTES, 1)))
+            layout, folders = layout | {"index": self.indexed_by, "parts": parts}, [PART, *folders]
+            rows = rows.withColumn(PART, _part_of(self.indexed_by, parts)).repartition(parts, PART)
+            rows = rows.sortWithinPartitions(*folders, self.indexed_by)
         options = CSV_OPTIONS if file_format == "csv" else {}
-        with self.new_version(format=file_format, schema=rows.schema.jsonValue(), **notes) as path:
-            rows.write.save(path, format=file_format, **options)
+        with self.new_version(**layout, **notes) as path:
+            rows.write.save(path, format=file_format, partitionBy=folders, **options)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None, **notes: Any) -> None:
         """Insert or replace `rows` and take out the `removed` keys, all in one step. No key may occur twice.
@@ -159,25 +196,45 @@ class StoredTable(Output):
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if only is None else rows.join(only, only.columns, "left_semi").select(rows.columns)
 
-        *change_sets, full_copy = self.in_use()
-        stored = wanted(self._scan(full_copy))
+        *change_sets, full_copy = in_use = self.in_use()
+        parts = None if only is None else _parts_touched(only, in_use)
+        stored = wanted(self._scan(full_copy, parts))
         if not change_sets:
             return stored
-        keys, changes = change_sets[0].notes["keys"], wanted(self._stack(change_sets))
+        keys, changes = change_sets[0].notes["keys"], wanted(self._stack(change_sets, parts))
         touched = changes.select(*[F.col(key).alias(f"_{key}") for key in keys])
         untouched = stored.join(touched, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], "left_anti")
         return untouched.unionByName(_newest(changes, keys).where("NOT _removed").select(stored.columns))
 
-    def _stack(self, change_sets: Sequence[Version]) -> DataFrame:
-        aged = [self._scan(version).withColumn("_age", F.lit(age)) for age, version in enumerate(change_sets)]
+    def _stack(self, change_sets: Sequence[Version], parts: list[int] | None = None) -> DataFrame:
+        aged = [self._scan(version, parts).withColumn("_age", F.lit(age)) for age, version in enumerate(change_sets)]
         return reduce(DataFrame.unionByName, aged)
 
-    def _scan(self, version: Version) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(version.notes["schema"]))
+    def _scan(self, version: Version, parts: list[int] | None = None) -> DataFrame:
+        schema, paths = StructType.fromJson(version.notes["schema"]), [version.path]
+        if parts is not None and "parts" in version.notes:
+            touched = {f"{PART}={part % version.notes['parts']}" for part in parts}
+            paths = [f"{version.path}/{name}" for name in files.list_names(self.spark, version.path) if name in touched]
+        if not paths:
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", version.path)
         if version.notes["format"] == "csv":
             # With a null marker that no text equals, a bare empty field is null and "" is empty text.
             reader = reader.options(**CSV_OPTIONS, nullValue=uuid.uuid4().hex)
-        return reader.load(version.path, format=version.notes["format"])
+        return reader.load(paths, format=version.notes["format"]).select(schema.names)
+
+
+def _part_of(column: str, parts: int) -> Column:
+    """Part counts are powers of two, so a key's part among many also tells its part among fewer."""
+    return F.pmod(F.xxhash64(F.col(column).cast("string")), F.lit(parts))
+
+
+def _parts_touched(keys: DataFrame, versions: Sequence[Version]) -> list[int] | None:
+    """The parts of the most finely cut version that hold these keys; None if no index helps."""
+    finest = max(versions, key=lambda version: version.notes.get("parts", 0)).notes
+    if finest.get("index") not in keys.columns:
+        return None
+    return [part for (part,) in keys.select(_part_of(finest["index"], finest["parts"])).distinct().collect()]
 
 
 def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from latewatch.operators.joins import join_lookup
+from latewatch.operators.joins import hot_key_salts, join_lookup
 from tests.helpers import assert_same_rows, plan_of, rows_of, setting
 
 
@@ -30,6 +30,12 @@ def test_a_hot_key_is_spread_over_tasks(spark, skewed, lookup, without_broadcast
     assert max(Counter(task for _, task in placed).values()) < len(placed) / 4
 
 
+def test_only_hot_keys_are_salted_each_by_its_share(spark, skewed):
+    one_hot = spark.range(50_000).selectExpr("if(id % 4 = 0, 0, id) AS key")
+    assert hot_key_salts(one_hot, F.col("key")) == {0: 16}
+    assert hot_key_salts(skewed, F.coalesce("key", F.lit(-1))) == {7: 33, -1: 7}
+
+
 def test_a_small_lookup_spares_the_rows_a_shuffle(skewed, lookup):
     assert "Exchange hashpartitioning" not in plan_of(join_lookup(skewed, lookup, ["key"], "id"))
 
