@@ -1,11 +1,13 @@
 """From orders to model-ready rows.
 
-Orders meet customers in the one large join. Positions, nearest sellers and holidays are looked up
-in tables that grow with the map and the calendar, not with the number of orders.
+Orders meet customers in the one large join, whose result is stored so that it runs only once. Positions,
+nearest sellers and holidays are looked up in tables that grow with the map and the calendar, not with the
+number of orders.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,7 @@ from latewatch.operators.joins import join_lookup
 from latewatch.operators.medians import exact_medians
 from latewatch.operators.orders import has_outcome, has_valid_promise, is_delivered, is_open, outcome_columns
 from latewatch.sources.catalog import Sources
-from latewatch.sources.schemas import CUSTOMERS, ORDERS
+from latewatch.sources.schemas import APPROVED, CUSTOMERS, HANDED_OVER, ORDERS, PURCHASED
 from latewatch.sources.scratch import materialize
 
 DISTANCE_PROXY_NOTE = "Orders name no seller, so each distance is measured to the customer's nearest seller."
@@ -50,6 +52,17 @@ FEATURE_COLUMNS = (
     "distance_band",
 )
 
+# The base columns that no feature is derived from. They are most of a row's bytes, so jobs name those they need.
+DETAILS = (
+    "customer_id",
+    APPROVED,
+    HANDED_OVER,
+    "customer_unique_id",
+    "customer_zip_code_prefix",
+    "customer_city",
+    "proxy_seller_id",
+)
+
 
 @dataclass(frozen=True)
 class FeatureBuilder:
@@ -60,11 +73,14 @@ class FeatureBuilder:
     calendar: DataFrame
 
     @classmethod
-    def build(cls, sources: Sources) -> FeatureBuilder:
-        """Prepare the lookups once, for any number of sets of orders."""
+    def build(cls, sources: Sources, updates: DataFrame | None = None) -> FeatureBuilder:
+        """Prepare the lookups once, for any of the sources' orders and of the `updates` to them."""
         calendar = sources.holidays
         if calendar is None:
-            calendar = materialize(default_calendar(sources.orders), "holidays")
+            purchases = sources.orders.select(PURCHASED)
+            if updates is not None:
+                purchases = purchases.union(updates.select(PURCHASED))
+            calendar = materialize(default_calendar(purchases), "holidays")
         proxy = SellerProxy.build(sources.customers, sources.sellers, sources.geolocation)
         return cls(sources.customers, proxy, calendar)
 
@@ -73,32 +89,42 @@ class FeatureBuilder:
         with_customers = join_lookup(orders, self.customers, ["customer_id"], spread_by="order_id")
         return self.proxy.attach(with_customers, "order_id")
 
-    def typical_distance(self, located: DataFrame) -> DataFrame:
-        """One row with the median `distance_km` over orders, which stands in for unknown distances."""
+    def typical_distance(self, located: DataFrame) -> Column:
+        """A constant with the median `distance_km` over orders, which stands in for unknown distances."""
         tallies = located.where(F.col("distance_km").isNotNull()).groupBy("distance_km").count()
-        median = {"typical_km": F.col("distance_km")}
-        return exact_medians(tallies, [], median, weight="count", drawn_from=self.proxy.matches.select("distance_km"))
+        measure, possible = {"typical_km": F.col("distance_km")}, self.proxy.matches.select("distance_km")
+        (median,) = exact_medians(tallies, [], measure, weight="count", drawn_from=possible).collect()[0]
+        return F.lit(median).cast("double")
 
-    def base_table(self, orders: DataFrame) -> DataFrame:
-        """The delivered orders with their customer's position and nearest seller."""
-        located = self.locate(orders.where(is_delivered()))
-        return fill_unknown_routes(located, self.typical_distance(located).scalar())
+    def base_table(self, orders: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
+        """The delivered orders with their customer's position and nearest seller, and the named `DETAILS`."""
+        located = self._locate_once(orders.where(is_delivered()), details)
+        return fill_unknown_routes(located, self.typical_distance(located))
 
     def describe(self, base: DataFrame) -> DataFrame:
         """Add the duration, calendar and route features to base rows whose customer has a state."""
         known = base.where(F.col("customer_state").isNotNull())
         described = with_purchase_calendar(known, self.calendar).withColumns(outcome_columns() | route_columns())
-        return described.select(*FEATURE_COLUMNS)
+        return _in_order(described, FEATURE_COLUMNS)
 
-    def feature_table(self, orders: DataFrame) -> DataFrame:
+    def feature_table(self, orders: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
         """One model-ready row for each order with a usable outcome."""
-        return self.describe(self.base_table(orders).where(has_outcome()))
+        return self.describe(self.base_table(orders, details).where(has_outcome()))
 
     def open_orders(self, orders: DataFrame) -> DataFrame:
         """The same features for orders still under way, with gaps filled from the delivered ones."""
-        typical_km = self.typical_distance(self.locate(orders.where(is_delivered()))).scalar()
-        located = self.locate(orders.where(is_open() & has_valid_promise()))
-        return self.describe(fill_unknown_routes(located, typical_km))
+        located = self._locate_once(orders.where(is_delivered() | is_open() & has_valid_promise()), details=())
+        typical_km = self.typical_distance(located.where(is_delivered()))
+        return self.describe(fill_unknown_routes(located.where(is_open()), typical_km))
+
+    def _locate_once(self, orders: DataFrame, details: Sequence[str]) -> DataFrame:
+        return materialize(self.locate(orders).drop(*set(DETAILS) - set(details)), "located-orders")
+
+
+def _in_order(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Those of the columns that the rows have."""
+    present = set(rows.columns)
+    return rows.select(*[column for column in columns if column in present])
 
 
 def fill_unknown_routes(located: DataFrame, typical_km: Column) -> DataFrame:
@@ -108,9 +134,9 @@ def fill_unknown_routes(located: DataFrame, typical_km: Column) -> DataFrame:
         "proxy_seller_state": state_or_unknown("proxy_seller_state"),
         "distance_proxy_note": F.lit(DISTANCE_PROXY_NOTE),
     }
-    return located.withColumns(filled).select(*BASE_COLUMNS)
+    return _in_order(located.withColumns(filled), BASE_COLUMNS)
 
 
-def feature_table(sources: Sources) -> DataFrame:
+def feature_table(sources: Sources, details: Sequence[str] = DETAILS) -> DataFrame:
     """The model-ready rows of all of a marketplace's orders."""
-    return FeatureBuilder.build(sources).feature_table(sources.orders)
+    return FeatureBuilder.build(sources).feature_table(sources.orders, details)

@@ -7,13 +7,13 @@ for all above, have the same median as the group. That is repeated until few row
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewatch.operators.joins import join_lookup
-from latewatch.session import estimated_bytes
+from latewatch.session import estimated_bytes, scanned_bytes
 from latewatch.sources.scratch import materialize
 
 # A group with more rows than this is never gathered in one task.
@@ -22,6 +22,9 @@ GROUP_LIMIT = 250_000
 # A table of this size is too small to hold more distinct values than a task can count.
 SMALL_TABLE_BYTES = 4 << 20
 
+# A table of this size goes straight to the histograms: counting its groups first would save nothing.
+LARGE_TABLE_BYTES = 256 << 20
+
 # The first histogram needs no knowledge of the data: its bins are 0.2% wide at every magnitude.
 RELATIVE_BIN = "if(_value = 0, 0, bigint(signum(_value) * floor(512 * (ln(abs(_value)) + 750))))"
 
@@ -42,13 +45,13 @@ def exact_medians(
     `weight` times. Without keys there is always exactly one row. For weighted rows, `drawn_from` may
     name a table from which all measured values were looked up, whose size then bounds their variety.
 
-    Without `drawn_from`, a large input is read three times, so it should be cheap to compute.
+    Without `drawn_from`, a large input is read twice or more, so it should be cheap to compute.
     """
     numbers = {name: value.cast("double") for name, value in measures.items()}
     few_values = weight and estimated_bytes(rows if drawn_from is None else drawn_from) <= SMALL_TABLE_BYTES
     if drawn_from is not None and not few_values:
         rows = materialize(rows, "median-input")
-    if not few_values and _has_large_group(rows, keys):
+    if not few_values and (scanned_bytes(rows) > LARGE_TABLE_BYTES or _has_large_group(rows, keys)):
         values = rows.select(
             *keys,
             (F.col(weight) if weight else F.lit(1)).cast("long").alias("_weight"),
@@ -59,6 +62,33 @@ def exact_medians(
     return rows.groupBy(*keys).agg(*[_in_memory(value, weight).alias(name) for name, value in numbers.items()])
 
 
+def subtotal_medians(
+    rows: DataFrame, keys: Sequence[str], measure: str, subtotals: Callable[..., DataFrame]
+) -> DataFrame:
+    """Return the `median` of a measure for every subtotal of a modest number of groups, from two scans.
+
+    `subtotals(table, *carried)` repeats each row once per subtotal that it belongs to, with that subtotal's
+    keys. Only the groups' histograms are repeated like that. Of the rows, just those in the middle bin of
+    some subtotal are fetched. Keys and measure must not be null.
+    """
+    keys, origin = list(keys), F.struct(*keys, "_bin").alias("_origin")
+    values = rows.select(*keys, F.col(measure).cast("double").alias("_value"), F.lit(1).alias("_weight"))
+    finest = materialize(_histogram(values, keys, RELATIVE_BIN), "finest-bins").select("*", origin)
+    repeated = subtotals(finest, "_origin", "_bin", "_rows", "_bottom", "_top")
+    bins = repeated.groupBy(*keys, "_bin").agg(
+        *[F.sum("_rows").alias(name) for name in ("_weight", "_rows")],
+        F.min("_bottom").alias("_bottom"),
+        F.max("_top").alias("_top"),
+    )
+    middles = materialize(_middle_bins(bins, keys), "median-bins")
+    wanted = repeated.drop("_rows").join(middles.where("_rows > 0"), keys).where("_bottom BETWEEN _low AND _high")
+    wanted = materialize(wanted.select("_origin", *keys), "wanted-bins")
+    binned = values.withColumn("_bin", F.expr(RELATIVE_BIN)).select(origin, "_weight", "_value")
+    fetched = join_lookup(binned, wanted, ["_origin"], spread_by="_value", how="inner").drop("_origin")
+    candidates = materialize(fetched.unionByName(_ends(middles, keys).drop("_low", "_high")), "median-candidates")
+    return exact_medians(candidates, keys, {"median": F.col("_value")}, weight="_weight")
+
+
 def _has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     return not rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {GROUP_LIMIT}").isEmpty()
 
@@ -75,29 +105,37 @@ def _shrink(values: DataFrame, group: list[str]) -> DataFrame:
     """Replace the values of each group by few weighted ones with the same median."""
     bin_number = RELATIVE_BIN
     while True:
-        middles = materialize(_middle_bins(values, group, bin_number), "median-bins")
+        middles = materialize(_middle_bins(_histogram(values, group, bin_number), group), "median-bins")
         open_ranges = middles.where("_rows > 0").select(*group, "_low", "_high")
         ranged = join_lookup(values.drop("_low", "_high"), open_ranges, group, spread_by="_value", how="inner")
-        ends = middles.selectExpr(*open_ranges.columns, "stack(2, _below, _low, _above, _high) AS (_weight, _value)")
-        values = ranged.where("_value BETWEEN _low AND _high").unionByName(ends.where("_weight > 0"))
+        values = ranged.where("_value BETWEEN _low AND _high").unionByName(_ends(middles, group))
         # Another histogram costs less than sorting many values, so this goes well below the limit.
         if middles.where(f"_rows > {GROUP_LIMIT // 5}").isEmpty():
             return values
         values, bin_number = materialize(values, "median-candidates"), EQUAL_BIN
 
 
-def _middle_bins(values: DataFrame, group: list[str], bin_number: str) -> DataFrame:
-    """Find the range from `_low` to `_high` around each middle, its `_rows`, and the weight outside it.
+def _ends(middles: DataFrame, group: list[str]) -> DataFrame:
+    """One weighted value for all below each middle bin, and one for all above."""
+    ends = middles.selectExpr(*group, "_low", "_high", "stack(2, _below, _low, _above, _high) AS (_weight, _value)")
+    return ends.where("_weight > 0")
 
-    A group is settled, with no rows left to look at, if its middle bin holds a single value, or if
-    the halfway point falls between two bins. The two ends are then the middle values themselves.
-    """
-    bins = values.groupBy(*group, F.expr(bin_number).alias("_bin")).agg(
+
+def _histogram(values: DataFrame, group: list[str], bin_number: str) -> DataFrame:
+    return values.groupBy(*group, F.expr(bin_number).alias("_bin")).agg(
         F.expr("sum(if(_value IS NULL, 0, _weight)) AS _weight"),
         F.expr("count(*) AS _rows"),
         F.expr("min(_value) AS _bottom"),
         F.expr("max(_value) AS _top"),
     )
+
+
+def _middle_bins(bins: DataFrame, group: list[str]) -> DataFrame:
+    """Find the range from `_low` to `_high` around each middle, its `_rows`, and the weight outside it.
+
+    A group is settled, with no rows left to look at, if its middle bin holds a single value, or if
+    the halfway point falls between two bins. The two ends are then the middle values themselves.
+    """
     in_order = Window.partitionBy(*group).orderBy("_bin")
     through = F.sum("_weight").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     total = F.sum("_weight").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

@@ -22,7 +22,7 @@ from latewatch.functions.dates import (
 from latewatch.functions.decisions import delay_label
 from latewatch.functions.geo import UNKNOWN_BAND
 from latewatch.functions.numbers import fixed_point, percentage, shuffle_key
-from latewatch.operators.medians import exact_medians
+from latewatch.operators.medians import exact_medians, subtotal_medians
 from latewatch.operators.orders import LABEL
 from latewatch.session import small_table
 from latewatch.sources.schemas import APPROVED, DELIVERED, HANDED_OVER, PURCHASED
@@ -189,8 +189,8 @@ def risk_cube(features: DataFrame) -> DataFrame:
             (F.sum("days") / F.sum("orders")).alias("avg_days"),
         )
     )
-    medians = exact_medians(in_every_subtotal(facts, "delay_days"), dimensions, {"median_days": F.col("delay_days")})
-    return totals.join(medians, dimensions)
+    medians = subtotal_medians(facts, dimensions, "delay_days", in_every_subtotal)
+    return totals.join(medians.withColumnRenamed("median", "median_days"), dimensions)
 
 
 def seller_catchment_risk(features: DataFrame, sellers: DataFrame) -> DataFrame:

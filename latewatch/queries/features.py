@@ -8,7 +8,7 @@ from latewatch.learning import encoding
 from latewatch.learning.encoding import Encoder
 from latewatch.learning.feature_sets import WITH_DISTANCE
 from latewatch.operators import splits
-from latewatch.operators.features import FeatureBuilder
+from latewatch.operators.features import DETAILS, FeatureBuilder
 from latewatch.operators.holidays import default_calendar, with_purchase_calendar
 from latewatch.operators.orders import LABEL
 from latewatch.operators.splits import TRAIN, only
@@ -45,12 +45,12 @@ def base_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the label and all features of every usable order, and return the stored rows."""
-    return feature_store.store_feature_table(read_features(spark, data_dir), fresh_run(spark))
+    return feature_store.store_feature_table(read_features(spark, data_dir, *DETAILS), fresh_run(spark))
 
 
 def feature_table_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the whole feature table as CSV, and read a column of each kind back from the files."""
-    export = feature_store.export_feature_table(read_features(spark, data_dir), fresh_run(spark).folder)
+    export = feature_store.export_feature_table(read_features(spark, data_dir, *DETAILS), fresh_run(spark).folder)
     place = ("customer_zip_code_prefix", "customer_city", "proxy_seller_state", "distance_km", "distance_band")
     return export.read().select("order_id", PURCHASED, APPROVED, *place, LABEL)
 

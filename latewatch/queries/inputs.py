@@ -17,9 +17,9 @@ def read_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_outcomes(*read_tables(spark, data_dir, ORDERS, CUSTOMERS))
 
 
-def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table as a plan, from which Spark computes only the columns that are used."""
-    return feature_table(Sources.read(spark, data_dir))
+def read_features(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
+    """The label and features of every usable order, and of the other base columns only those named."""
+    return feature_table(Sources.read(spark, data_dir), details)
 
 
 def fresh_run(spark: SparkSession) -> RunFolder:

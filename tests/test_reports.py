@@ -46,7 +46,8 @@ def test_the_report_covers_only_its_view(spark, sample_dir):
 
 def test_view_filters_reach_the_stored_files(run):
     plan = plan_of(ViewFilter(["Feb"], ["Monday"], 5, 90).apply(run.feature_table.read()).select("order_id"))
-    assert "PushedFilters: [IsNotNull(month)" in plan and "customer_city" not in plan
+    assert "PartitionFilters: [isnotnull(month" in plan and "PushedFilters: [IsNotNull(d" in plan
+    assert "customer_city" not in plan
 
 
 def test_an_empty_view_gives_no_figures(run, tmp_path):
@@ -56,7 +57,10 @@ def test_an_empty_view_gives_no_figures(run, tmp_path):
 def test_the_lane_report_is_skipped_without_its_columns(spark, run, tmp_path, caplog):
     narrow = RunFolder(spark, str(tmp_path))
     store_feature_table(run.feature_table.read().drop("distance_band"), narrow)
+    risk_report(run, ViewFilter(), str(tmp_path / "out"))
     figures = risk_report(narrow, ViewFilter(), str(tmp_path / "out"))
+    for outdated in (StoredTable(spark, str(tmp_path / "out" / name)) for name in ("lane", "lane_matrix")):
+        assert outdated.read().isEmpty() and outdated.note("skipped_for_lack_of") == ["distance_band"]
     assert {row.report for row in figures.collect()} == {"kpis", "weekday", "month", "histogram"}
     assert "skipping the lane report: the feature table lacks distance_band" in caplog.text
     assert StoredTable(spark, str(tmp_path / "out" / "sample")).read().count() == 4000
