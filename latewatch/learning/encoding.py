@@ -1,23 +1,27 @@
-"""Preprocessing: fitted on training rows only, then applied to any table or stream."""
+"""Preprocessing: fitted on training rows only, then applied to any table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewatch.functions.numbers import constant_array, finite
+from latewatch.functions.numbers import finite
 from latewatch.learning.feature_sets import FeatureSet
+from latewatch.operators.joins import join_lookup
 from latewatch.operators.medians import exact_medians
 from latewatch.operators.ranking import commonest, number_rows
-from latewatch.session import concurrently
+from latewatch.session import broadcast_limit, concurrently
 from latewatch.sources.scratch import materialize
 
-# A model has a parameter for each category and is sent to every task, so their number is checked.
-MAX_CATEGORIES = 50_000
+VOCABULARY_SCHEMA = "feature string, category string, slot int, encoded_name string, orders bigint, is_fill boolean"
+
+# What a category takes in a broadcast table, beyond its text.
+BYTES_PER_CATEGORY = 32
 
 
 def numeric_scaling(train: DataFrame, inputs: Sequence[str]) -> DataFrame:
@@ -57,34 +61,26 @@ def numeric_scaling(train: DataFrame, inputs: Sequence[str]) -> DataFrame:
     )
 
 
-def category_counts(train: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Count the rows of each category. The commonest of an input `is_fill`, and takes in its nulls."""
+def category_vocabulary(train: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Give each category its indicator's `slot` and name, in the order of inputs and then of text.
+
+    The commonest category of an input `is_fill`, and its `orders` take in the nulls.
+    """
     pairs = train.select(*inputs).unpivot([], list(inputs), "feature", "category")
     tallies = materialize(pairs.groupBy("feature", "category").count(), "category-tallies")
     fills = tallies.groupBy("feature").agg(
         commonest(F.col("category"), "count").alias("fill"),
         F.sum(F.when(F.col("category").isNull(), F.col("count")).otherwise(0)).alias("missing"),
     )
-    is_fill = F.col("category") == F.col("fill")
+    input_order, is_fill = F.array_position(F.lit(list(inputs)), F.col("feature")), F.col("category") == F.col("fill")
     # There is one fill per input.
-    return tallies.dropna().join(F.broadcast(fills), "feature").select(
-        "feature",
-        "category",
-        (F.col("count") + F.when(is_fill, F.col("missing")).otherwise(0)).alias("orders"),
-        is_fill.alias("is_fill"),
-    )
-
-
-def category_vocabulary(train: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Give each category its indicator's `slot` and name, in the order of inputs and then of text."""
-    input_order = F.array_position(F.lit(list(inputs)), F.col("feature"))
-    return number_rows(category_counts(train, inputs), [input_order, "category"]).select(
+    return number_rows(tallies.dropna(), [input_order, "category"]).join(F.broadcast(fills), "feature").select(
         "feature",
         "category",
         (F.col("position") - 1).cast("int").alias("slot"),
         F.concat_ws("_", "feature", "category").alias("encoded_name"),
-        "orders",
-        "is_fill",
+        (F.col("count") + F.when(is_fill, F.col("missing")).otherwise(0)).alias("orders"),
+        is_fill.alias("is_fill"),
     )
 
 
@@ -103,92 +99,129 @@ class NumericInput:
 
 @dataclass(frozen=True)
 class CategoricalInput:
-    """A text's known categories, commonest first: a search mostly ends early, and the first fills gaps."""
+    """The category that fills a text's gaps, and where its categories lie in the vocabulary."""
 
     name: str
-    categories: list[str]
+    fill: str
+    first_slot: int
+    size: int
+    text_bytes: int
 
     @property
     def code_column(self) -> str:
         return f"_{self.name}_code"
 
-    @property
-    def encoded_names(self) -> list[str]:
-        return [f"{self.name}_{category}" for category in self.categories]
-
 
 @dataclass(frozen=True)
 class Encoder:
-    """Fitted preprocessing. An encoded row is the numbers, followed by an indicator per category."""
+    """Fitted preprocessing. An encoded row is the numbers, followed by an indicator per category.
+
+    The `vocabulary` stays a stored table that rows are joined to, so it may be of any size.
+    """
 
     numeric: list[NumericInput]
     categorical: list[CategoricalInput]
+    vocabulary: DataFrame | None = field(default=None, compare=False)
 
     @classmethod
-    def fit(cls, train: DataFrame, feature_set: FeatureSet, max_categories: int = MAX_CATEGORIES) -> Encoder:
+    def fit(cls, train: DataFrame, feature_set: FeatureSet) -> Encoder:
         """Learn fills, scales and categories. Inputs that have no value in training are dropped."""
-        scales, counts = concurrently(
-            train.sparkSession,
-            lambda: numeric_scaling(train, feature_set.numeric).collect(),
-            lambda: category_counts(train, feature_set.categorical).limit(max_categories + 1).collect(),
-        )
-        if len(counts) > max_categories:
-            raise ValueError(f"the inputs hold more than {max_categories} categories; clean the state columns first")
-        by_name = {row.feature: NumericInput(row.feature, row.fill_value, row.mean, row.scale) for row in scales}
-        seen: dict[str, list[str]] = {}
-        for row in sorted(counts, key=lambda row: (-row.orders, row.category)):
-            seen.setdefault(row.feature, []).append(row.category)
-        categorical = [CategoricalInput(name, seen[name]) for name in feature_set.categorical if name in seen]
-        return cls([by_name[name] for name in feature_set.numeric if name in by_name], categorical)
+
+        def fit_numbers() -> list[NumericInput]:
+            if not feature_set.numeric:
+                return []
+            scales = numeric_scaling(train, feature_set.numeric).select("feature", "fill_value", "mean", "scale")
+            by_name = {row.feature: NumericInput(*row) for row in scales.collect()}
+            return [by_name[name] for name in feature_set.numeric if name in by_name]
+
+        def fit_categories() -> tuple[list[CategoricalInput], DataFrame]:
+            vocabulary = materialize(category_vocabulary(train, feature_set.categorical), "vocabulary")
+            inputs = vocabulary.groupBy("feature").agg(
+                F.max_by("category", "is_fill"), F.min("slot"), F.count("*"), F.sum(F.octet_length("category"))
+            )
+            described = [CategoricalInput(*row) for row in inputs.collect()]
+            return sorted(described, key=lambda item: item.first_slot), vocabulary
+
+        numeric, categories = concurrently(train.sparkSession, fit_numbers, fit_categories)
+        return cls(numeric, *categories)
+
+    def save(self, folder: str) -> dict[str, Any]:
+        """Write the vocabulary into a folder, and return the rest as plain data."""
+        if self.categorical:
+            self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        return {"numeric": list(map(asdict, self.numeric)), "categorical": list(map(asdict, self.categorical))}
 
     @classmethod
-    def from_dict(cls, saved: dict[str, Any]) -> Encoder:
-        """Restore an encoder from its `dataclasses.asdict` form."""
-        return cls(
-            [NumericInput(**item) for item in saved["numeric"]],
-            [CategoricalInput(**item) for item in saved["categorical"]],
-        )
+    def load(cls, spark: SparkSession, folder: str, saved: dict[str, Any]) -> Encoder:
+        """Restore an encoder from the folder and the data of `save`."""
+        categorical = [CategoricalInput(**item) for item in saved["categorical"]]
+        vocabulary = spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{folder}/vocabulary") if categorical else None
+        return cls([NumericInput(**item) for item in saved["numeric"]], categorical, vocabulary)
 
     def restricted_to(self, feature_set: FeatureSet) -> Encoder:
         """The encoder that fitting on fewer inputs would have given."""
-        return Encoder(
-            [item for item in self.numeric if item.name in feature_set.columns],
-            [item for item in self.categorical if item.name in feature_set.columns],
+        return replace(
+            self,
+            numeric=[item for item in self.numeric if item.name in feature_set.columns],
+            categorical=[item for item in self.categorical if item.name in feature_set.columns],
         )
 
     def unscaled(self) -> Encoder:
         """The encoder with scaling switched off, as tree models want it."""
         return replace(self, numeric=[NumericInput(item.name, item.fill) for item in self.numeric])
 
-    @property
     def encoded_names(self) -> list[str]:
-        """The names of the numbers, followed by those of the indicators in the order of their codes."""
-        return [item.name for item in self.numeric] + [name for item in self.categorical for name in item.encoded_names]
-
-    def with_codes(self, rows: DataFrame) -> DataFrame:
-        """Add each categorical input's code: its category's index, or one past the last if unseen."""
-        codes = {}
-        for item in self.categorical:
-            value = F.coalesce(item.name, F.lit(item.categories[0]))
-            position = F.array_position(constant_array(item.categories, "string"), value)
-            codes[item.code_column] = F.pmod(position - 1, F.lit(len(item.categories) + 1)).cast("int")
-        return rows.withColumns(codes)
+        """Fetch the name of each place in a vector, to label the parameters that a model holds for them."""
+        own = self.vocabulary.where(F.col("feature").isin([item.name for item in self.categorical]))
+        indicators = own.select("slot", "encoded_name").toArrow().sort_by("slot")["encoded_name"].to_pylist()
+        return [item.name for item in self.numeric] + indicators
 
     def numbers(self) -> dict[str, Column]:
         """The numeric inputs, filled in and scaled."""
         return {item.name: item.encoded() for item in self.numeric}
 
-    def codes(self) -> list[Column]:
-        """The columns that `with_codes` adds."""
-        return [F.col(item.code_column) for item in self.categorical]
+    def slots(self) -> dict[str, Column]:
+        """For coded rows, each categorical input's place among all indicators; null for an unseen category."""
+        slots, taken = {}, 0
+        for item in self.categorical:
+            slots[item.name] = F.nullif(item.code_column, F.lit(item.size)) + taken
+            taken += item.size
+        return slots
+
+    def with_codes(self, rows: DataFrame) -> DataFrame:
+        """Add each categorical input's code: its category's index, or one past the last if unseen."""
+        limit, spread = broadcast_limit(rows.sparkSession), F.struct(*rows.columns)
+        # The largest lookup comes first, while the rows may still be a plain scan.
+        for item in sorted(self.categorical, key=lambda item: -item.size):
+            codes = self.vocabulary.where(F.col("feature") == item.name).select(
+                F.col("category").alias("_category"), (F.col("slot") - item.first_slot).alias(item.code_column)
+            )
+            rows = rows.withColumn("_category", F.coalesce(item.name, F.lit(item.fill)))
+            if item.text_bytes + BYTES_PER_CATEGORY * item.size <= limit:
+                rows = rows.join(F.broadcast(codes), "_category", "left")
+            else:
+                rows = join_lookup(rows, codes, ["_category"], spread_by=spread)
+            rows = rows.drop("_category")
+        unseen = {item.code_column: F.coalesce(item.code_column, F.lit(item.size)) for item in self.categorical}
+        return rows.withColumns(unseen)
+
+    def with_vectors(self, coded: DataFrame, output: str, *appended: str) -> DataFrame:
+        """Add MLlib vectors to coded rows: the numbers, the indicators, and then any `appended` columns."""
+        numbers = {f"_{name}_number": value for name, value in self.numbers().items()}
+        codes = [item.code_column for item in self.categorical]
+        indicators = [f"{code}_indicators" for code in codes]
+        rows = coded.withColumns(numbers)
+        for item in self.categorical:
+            # Told how many codes there are, MLlib need not count them.
+            rows = rows.withMetadata(item.code_column, {"ml_attr": {"type": "nominal", "num_vals": item.size + 1}})
+        # The last code stands for unseen categories, so dropping it leaves every real one its indicator.
+        rows = OneHotEncoder(inputCols=codes, outputCols=indicators, dropLast=True).fit(rows).transform(rows)
+        assembler = VectorAssembler(inputCols=[*numbers, *indicators, *appended], outputCol=output)
+        return assembler.transform(rows).select(*coded.columns, output)
 
     def encode(self, rows: DataFrame, numeric_inputs: Sequence[str]) -> DataFrame:
         """Encode the numeric inputs in place, dropped ones as null, and add the indicators' `hot_slots`."""
-        slots, taken = [], 0
-        for item, code in zip(self.categorical, self.codes(), strict=True):
-            slot_of = {category: slot for slot, category in enumerate(sorted(item.categories), taken)}
-            slots.append(F.get(constant_array([slot_of[category] for category in item.categories], "int"), code))
-            taken += len(slot_of)
         dropped = {name: F.lit(None).cast("double") for name in numeric_inputs}
-        encoded = dropped | self.numbers() | {"hot_slots": F.array_compact(F.array(*slots).cast("array<int>"))}
-        return self.with_codes(rows).withColumns(encoded).select(*rows.columns, "hot_slots")
+        hot_slots = F.array_compact(F.array(*self.slots().values()).cast("array<int>"))
+        encoded = self.with_codes(rows).withColumns(dropped | self.numbers() | {"hot_slots": hot_slots})
+        return encoded.select(*rows.columns, "hot_slots")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.learning.logistic import LogisticModel
-from latewatch.learning.model import DelayModel, probability_of
+from latewatch.learning.model import DelayModel
 
 LEAD = "promised_lead_days"
 
@@ -18,13 +18,13 @@ def safe_lead_times(
 
     A scenario's candidates are made, scored and reduced again within one task, so none is shuffled.
     """
-    spread = scenarios.repartition(scenarios.sparkSession.sparkContext.defaultParallelism, "scenario_id")
     candidates = (
-        model.encoder.with_codes(spread)
+        model.encoder.with_codes(scenarios)
+        .repartition(scenarios.sparkSession.sparkContext.defaultParallelism, "scenario_id")
         .withColumns({"requested": F.col(LEAD), LEAD: F.lit(0.0)})
         .withColumn("step", F.explode(_steps_to_try(model, threshold, step_days, int(max_days / step_days))))
         .withColumn(LEAD, F.col("step") * float(step_days))
-        .select("scenario_id", "requested", LEAD, probability_of(model.log_odds()).alias("probability"))
+        .transform(model.score_coded)
     )
     safe = F.when(F.col("probability") < threshold, F.col(LEAD))
     return candidates.groupBy("scenario_id").agg(

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import Any, ClassVar
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.functions.numbers import constant_array
-from latewatch.learning.model import DelayModel
+from latewatch.learning.model import DelayModel, probability_of
 from latewatch.learning.training_set import TrainingSet
 from latewatch.operators.orders import LABEL
 
@@ -27,22 +27,40 @@ LAST_NEWTON_STEP = 0.001
 # Small enough to make the loss of a penalty row quadratic to six digits.
 PRIOR_FEATURE = 0.001
 
+# How far a fit may be from the optimum: in its objective, as a share, and in any probability.
+OBJECTIVE_TOLERANCE = 1e-4
+PROBABILITY_TOLERANCE = 0.01
+
+
+class NotConvergedError(RuntimeError):
+    """A solver stopped short of the optimum."""
+
 
 @dataclass(frozen=True)
 class LogisticModel(DelayModel):
-    """A coefficient for each encoded feature. Scoring is plain column arithmetic."""
+    """A coefficient for each encoded feature, in their order. Scoring is plain column arithmetic."""
 
     model_name: ClassVar[str] = "Logistic Regression"
 
     intercept: float
     coefficients: dict[str, float]
 
+    def terms(self) -> dict[str, Column]:
+        """What each input adds to the log-odds, for rows that have passed through `encoder.with_codes`."""
+        terms = {name: self.coefficients[name] * value for name, value in self.encoder.numbers().items()}
+        effects = constant_array(list(self.coefficients.values())[len(terms) :], "double")
+        slots = self.encoder.slots()
+        return terms | {name: F.coalesce(F.get(effects, slot), F.lit(0.0)) for name, slot in slots.items()}
+
     def log_odds(self) -> Column:
-        terms = [self.coefficients[name] * value for name, value in self.encoder.numbers().items()]
-        for item, code in zip(self.encoder.categorical, self.encoder.codes(), strict=True):
-            effects = constant_array([self.coefficients[name] for name in item.encoded_names], "double")
-            terms.append(F.coalesce(F.get(effects, code), F.lit(0.0)))
-        return sum(terms, F.lit(self.intercept))
+        """The log-odds of a late delivery, for coded rows."""
+        return sum(self.terms().values(), F.lit(self.intercept))
+
+    def score_coded(self, coded: DataFrame) -> DataFrame:
+        return coded.withColumn("probability", probability_of(self.log_odds()))
+
+    def save_parameters(self, folder: str) -> dict[str, Any]:
+        return {"intercept": self.intercept, "coefficients": self.coefficients}
 
     def slope(self, name: str) -> float:
         """The change in log-odds per unit of a numeric input; 0 for one that the model doesn't use."""
@@ -53,42 +71,62 @@ def fit_logistic(train: TrainingSet, max_iterations: int = 2000) -> LogisticMode
     """Minimise the class-weighted sum of logistic losses plus half the squared coefficients.
 
     Newton's method gets there in about seven passes, rare categories included. L-BFGS takes hundreds,
-    so it is kept for the case that Newton's has too many features or doesn't settle.
+    so it is kept for the case that Newton's has too many features or doesn't settle. Either result is
+    checked, and one that is not the optimum raises `NotConvergedError`.
     """
     if not train.has_both_classes:
         raise ValueError("logistic regression needs both late and on-time orders to train on")
-    names = train.encoder.encoded_names
-    examples = _examples(train).persist()
+    names = train.encoder.encoded_names()
+    rows = _examples(train).persist()
+    examples = rows.select("label", "weight", "features")
     try:
         solution = _newton(examples, train.size, len(names), min(max_iterations, MAX_NEWTON_STEPS))
         *coefficients, intercept = solution or _lbfgs(examples, train.size, max_iterations)
+        model = LogisticModel(train.feature_set, train.encoder, intercept, dict(zip(names, coefficients, strict=True)))
+        _check_optimum(model, rows)
     finally:
-        examples.unpersist()
-    return LogisticModel(train.feature_set, train.encoder, intercept, dict(zip(names, coefficients, strict=True)))
+        rows.unpersist()
+    return model
 
 
 def _examples(train: TrainingSet) -> DataFrame:
-    """Rows of `label`, `weight` and the encoded `features`, which end in a 1 for the intercept."""
-    encoder = train.encoder
-    numbers = encoder.numbers()
-    codes = [item.code_column for item in encoder.categorical]
-    indicators = [f"{code}_indicators" for code in codes]
-    rows = encoder.with_codes(train.spread_out()).select(
-        F.col(LABEL).cast("double").alias("label"),
-        F.lit(train.class_sizes.balanced_weights)[F.col(LABEL)].alias("weight"),
-        F.lit(1.0).alias("constant"),
-        *[value.alias(name) for name, value in numbers.items()],
-        *[_nominal(item.code_column, len(item.categories) + 1) for item in encoder.categorical],
-    )
-    # The last code stands for unseen categories, so dropping it leaves every real one its indicator.
-    indicated = OneHotEncoder(inputCols=codes, outputCols=indicators, dropLast=True).fit(rows).transform(rows)
-    assembler = VectorAssembler(inputCols=[*numbers, *indicators, "constant"], outputCol="features")
-    return assembler.transform(indicated).select("label", "weight", "features")
+    """Coded rows with `label`, `weight` and the encoded `features`, which end in a 1 for the intercept."""
+    weight = F.lit(train.class_sizes.balanced_weights)[F.col(LABEL)]
+    rows = train.coded().withColumns({"label": F.col(LABEL).cast("double"), "weight": weight, "constant": F.lit(1.0)})
+    return train.encoder.with_vectors(rows.drop("order_id", *train.feature_set.categorical), "features", "constant")
+
 
+def _check_optimum(model: LogisticModel, examples: DataFrame) -> None:
+    """Estimate from one pass how much a Newton step in each feature would still change, and bound that.
 
-def _nominal(column: str, value_count: int) -> Column:
-    """Tell MLlib how many codes a column has, so that it need not count them."""
-    return F.col(column).alias(column, metadata={"ml_attr": {"type": "nominal", "num_vals": value_count}})
+    Raising all indicators of an input against the intercept changes only the penalty, which steps in
+    single features can't see. At the optimum an input's coefficients have the mean 0, so that is added.
+    """
+    numbers, slots = model.encoder.numbers().values(), model.encoder.slots().values()
+    coefficients = np.array([*model.coefficients.values(), 0.0])
+    places = [*map(F.lit, range(len(numbers))), *(slot + len(numbers) for slot in slots), F.lit(len(coefficients) - 1)]
+    values = [*numbers, *[F.lit(1.0)] * (len(slots) + 1)]
+    entries = [F.struct(place.alias("place"), value.alias("x")) for place, value in zip(places, values, strict=True)]
+    per_row = model.score_coded(examples).select(
+        F.array(*entries).alias("entries"),
+        F.expr("weight * (probability - label) AS slope"),
+        F.expr("weight * probability * (1 - probability) AS bend"),
+        F.expr("-weight * ln(greatest(abs(1 - label - probability), 1e-300D)) AS loss"),
+    )
+    by_place = per_row.select(F.inline("entries"), "slope", "bend", "loss").where("place IS NOT NULL").groupBy("place")
+    sums = by_place.agg(F.expr("sum(slope * x)"), F.expr("sum(bend * x * x)"), F.sum("loss")).toArrow().sort_by("place")
+    slope, bend, loss = (column.to_numpy() for column in sums.columns[1:])
+
+    gradient = slope + coefficients
+    steps = np.abs(gradient) / (bend + 1)
+    sizes = np.array([1] * len(numbers) + [item.size for item in model.encoder.categorical] + [1])
+    starts = np.cumsum(sizes) - sizes
+    shifts = np.where(starts >= len(numbers), np.add.reduceat(coefficients, starts) / sizes, 0)
+    excess = (np.abs(gradient) @ steps + sizes @ shifts**2) / (2 * loss[-1] + coefficients @ coefficients)
+    # A probability moves by at most a quarter of what its log-odds do.
+    error = (np.maximum.reduceat(steps, starts).sum() + np.abs(shifts).sum()) / 4
+    if not (excess <= OBJECTIVE_TOLERANCE and error <= PROBABILITY_TOLERANCE):
+        raise NotConvergedError(f"the fit is about {excess:.2%} above its minimum, its scores up to {error:.3f} off")
 
 
 def _newton(examples: DataFrame, row_count: int, feature_count: int, max_steps: int) -> list[float] | None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ def probability_of(log_odds: Column) -> Column:
 
 @dataclass(frozen=True)
 class DelayModel(ABC):
-    """A fitted classifier with its inputs and preprocessing. All fields are plain data."""
+    """A fitted classifier with its inputs and preprocessing."""
 
     model_name: ClassVar[str]
 
@@ -33,10 +33,19 @@ class DelayModel(ABC):
         """The name of the model family and the feature set, as leaderboards show it."""
         return f"{self.model_name}{EXPERIMENT_SEPARATOR}{self.feature_set.name}"
 
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the `probability` of a late delivery to a table that has the model's inputs."""
+        return self.score_coded(self.encoder.with_codes(rows)).select(*rows.columns, "probability")
+
     @abstractmethod
-    def log_odds(self) -> Column:
-        """The log-odds of a late delivery, for rows that have passed through `encoder.with_codes`."""
+    def score_coded(self, coded: DataFrame) -> DataFrame:
+        """Add the `probability` to rows that have passed through `encoder.with_codes`."""
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add the `probability` of a late delivery to a table or stream that has the model's inputs."""
-        return self.encoder.with_codes(rows).select(*rows.columns, probability_of(self.log_odds()).alias("probability"))
+    @abstractmethod
+    def save_parameters(self, folder: str) -> dict[str, Any]:
+        """Return the model's own fields as plain data, and write into a folder those that aren't."""
+
+    @classmethod
+    def load_parameters(cls, folder: str, saved: dict[str, Any]) -> dict[str, Any]:
+        """The model's own fields, from the folder and the data of `save_parameters`."""
+        return saved

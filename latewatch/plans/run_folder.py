@@ -15,7 +15,7 @@ class RunFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.feature_table = self.table("feature_table")
+        self.feature_table = StoredTable(spark, f"{folder}/feature_table", partitioned_by=["month"])
         self.leaderboard = self.table("leaderboard")
         self.leaderboard_records = StoredDocument(spark, f"{folder}/leaderboard_json", "leaderboard.json")
         self.importance = self.table("importance")
@@ -27,15 +27,19 @@ class RunFolder:
         return StoredTable(self.spark, f"{self.folder}/{name}")
 
     def readiness(self) -> dict[str, bool]:
-        """Whether each artifact that scoring and reporting require is complete."""
+        """Whether each artifact that scoring and reporting require is complete, and of the current build."""
         required = {
             "feature_table": self.feature_table,
             "leaderboard": self.leaderboard,
             "importance": self.importance,
             "model_bundle": self.model_bundle,
         }
-        return {name: artifact.exists() for name, artifact in required.items()}
+        return {name: self._is_current(artifact) for name, artifact in required.items()}
 
     def read_metadata(self) -> dict[str, Any]:
         """The facts about the run; empty if it has none yet."""
-        return self.metadata.read() if self.metadata.exists() else {}
+        return self.metadata.read() if self._is_current(self.metadata) else {}
+
+    def _is_current(self, artifact: Output) -> bool:
+        """Every artifact notes the `build` of the feature table it was made from."""
+        return artifact.exists() and artifact.note("build") == self.feature_table.note("build")

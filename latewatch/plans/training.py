@@ -42,8 +42,9 @@ def run_training(
     """Go from the sources to features, leaderboard, winning model, reports, lookups and metadata.
 
     A complete folder is left untouched unless `retrain` is set. A stopped run is finished by starting
-    it again; the bundle is written last, so a folder that has it has everything. `on_stored` hears
-    of the feature table and of the bundle as each becomes complete.
+    it again. The bundle is written last, and counts only if it comes from the current feature table, so
+    a stopped retrain never passes for complete either. `on_stored` hears of the feature table and of the
+    bundle as each becomes complete.
     """
     run = RunFolder(spark, output_folder)
     if all(run.readiness().values()) and not retrain:
@@ -57,7 +58,7 @@ def run_training(
         store_feature_table(builder.feature_table(sources.orders), run)
         states = builder.proxy.geocoder.states
         on_stored("feature_table")
-    features = run.feature_table.read()
+    features, build = run.feature_table.read(), run.feature_table.note("build")
 
     comparison, *_ = concurrently(
         spark,
@@ -67,29 +68,31 @@ def run_training(
         lambda: store_order_history(run),
     )
     winner_cells = confusion_matrix(comparison.leaderboard.where(F.col("rank") == 1))
+    importances = importance_table(spark, comparison.explained_model).coalesce(1)
     concurrently(
         spark,
-        lambda: store_leaderboard(comparison, run),
-        lambda: run.importance.write(importance_table(spark, comparison.explained_model).coalesce(1), "csv"),
+        lambda: store_leaderboard(comparison, run, build=build),
+        lambda: run.importance.write(importances, "csv", build=build),
         lambda: run.table("reports/confusion_matrix").write(winner_cells),
-        lambda: run.metadata.write(_metadata(comparison)),
+        lambda: run.metadata.write(_metadata(comparison), build=build),
     )
     bundle = ModelBundle(
         comparison.winner,
         comparison.results[0]["decision_threshold"],
         ranked_importances(comparison.explained_model),
         comparison.results,
+        trained_on=only(comparison.split, TRAIN, VALIDATION),
     )
-    bundle.save(spark, run.model_bundle.folder)
+    bundle.save(spark, run.model_bundle.folder, build=build)
     on_stored("model_bundle")
     return run
 
 
-def store_leaderboard(comparison: Comparison, run: RunFolder) -> None:
+def store_leaderboard(comparison: Comparison, run: RunFolder, **notes: Any) -> None:
     """Write the four leaderboard rows as a JSON array, and as CSV with the feature list as text."""
-    run.leaderboard_records.write(comparison.results)
+    run.leaderboard_records.write(comparison.results, **notes)
     as_text = comparison.leaderboard.withColumn("feature_columns", F.to_json("feature_columns"))
-    run.leaderboard.write(as_text.coalesce(1), "csv")
+    run.leaderboard.write(as_text.coalesce(1), "csv", **notes)
 
 
 def _metadata(comparison: Comparison) -> dict[str, Any]:

@@ -4,8 +4,7 @@ from pyspark.sql import functions as F
 
 from latewatch.learning import logistic
 from latewatch.learning.backtest import quarterly_backtest
-from latewatch.learning.encoding import Encoder
-from latewatch.learning.feature_sets import WITH_DISTANCE, WITHOUT_DISTANCE
+from latewatch.learning.feature_sets import WITHOUT_DISTANCE
 from latewatch.learning.training_set import TrainingSet
 from latewatch.operators.orders import OPEN_STATUSES
 from latewatch.queries import features, training
@@ -48,9 +47,11 @@ def test_one_class_is_an_error(awkward_features):
         logistic.fit_logistic(TrainingSet.prepare(awkward_features.where("is_delayed = 0")))
 
 
-def test_a_runaway_vocabulary_is_refused_and_not_cut(awkward_features):
-    with pytest.raises(ValueError, match="more than 10 categories"):
-        Encoder.fit(awkward_features, WITH_DISTANCE, max_categories=10)
+@pytest.mark.parametrize(("setting", "value"), [("LAST_NEWTON_STEP", 100.0), ("MAX_NEWTON_FEATURES", 0)])
+def test_either_solver_is_caught_stopping_short(awkward_features, monkeypatch, setting, value):
+    monkeypatch.setattr(logistic, setting, value)
+    with pytest.raises(logistic.NotConvergedError):
+        logistic.fit_logistic(TrainingSet.prepare(awkward_features), max_iterations=5)
 
 
 def test_a_reloaded_model_scores_the_held_out_orders(spark, awkward_dir):
