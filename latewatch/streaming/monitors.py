@@ -1,13 +1,8 @@
-"""Running late shares over the order change feed, in which a correction takes back what came before.
-
-No update is too late to count, so there is no watermark. A ledger remembers what each order
-currently adds to the totals; a batch subtracts that for the orders it changes and adds their new share.
-"""
+"""Running late shares over the order change feed, by day and state or by lane and distance."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +16,9 @@ from latewatch.operators.orders import LABEL, order_outcomes
 from latewatch.operators.versions import VERSION, VERSION_DDL, newest_versions, superseding
 from latewatch.sources.schemas import DELIVERED, ESTIMATED, ORDER_UPDATES, Table
 from latewatch.sources.scratch import materialize
-from latewatch.sources.store import StoredTable
+from latewatch.streaming.customers import CustomerIndex
 from latewatch.streaming.feeds import Feed, batch_writer
+from latewatch.streaming.totals import RunningTotals
 
 # What is summed per group. Lateness is a decimal, so that taking an order back leaves no residue.
 SUMS = Table("sums", {"orders": "bigint", "late_orders": "bigint", "late_seconds": "decimal(28,6)"})
@@ -35,14 +31,17 @@ class DeliveryMonitor:
     """
 
     def __init__(self, customers: DataFrame, folder: str, groups: Table, with_keys: Callable[[DataFrame], DataFrame]):
-        spark = self.spark = customers.sparkSession
-        self.customers = customers
+        self.spark = customers.sparkSession
+        self.customers = CustomerIndex(customers, f"{folder}/{groups.name}_customers")
         self.keys = groups.columns
         self.with_keys = with_keys
         self.checkpoint = f"{folder}/checkpoints/{groups.name}"
-        path, shares = f"{folder}/{groups.name}", f"{groups.ddl}, {SUMS.ddl}"
-        self.ledger = StoredTable(spark, f"{path}_ledger", f"order_id string, {VERSION_DDL}, {shares}")
-        self.result = StoredTable(spark, path, f"{shares}, delayed_rate double, avg_late_days double")
+        figures = {
+            "delayed_rate": percentage(F.col("late_orders"), F.col("orders")),
+            "avg_late_days": F.col("late_seconds").cast("double") / SECONDS_PER_DAY / F.col("orders"),
+        }
+        self.totals = RunningTotals(self.spark, folder, groups, SUMS, VERSION_DDL, figures)
+        self.result = self.totals.result
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Follow the feed, resuming after the last batch that was finished."""
@@ -50,23 +49,13 @@ class DeliveryMonitor:
         return feed.start(writer, self.checkpoint)
 
     def apply(self, versions: DataFrame, batch_id: int) -> None:
-        """Apply one batch, given as the newest version of each order in it.
-
-        The totals note their batch and are written before the ledger. So a replayed batch either finds
-        both unchanged, or skips the totals and only completes the ledger.
-        """
-        before = self.ledger.read(only=versions.select("order_id"))
-        if self.ledger.exists():
-            before = materialize(before, "earlier-entries")
-        entries = materialize(superseding(self._entries(versions), before), "new-entries")
-        if not self.result.exists() or self.result.latest().notes["batch"] != batch_id:
-            taken_back = before.join(entries, "order_id", "left_semi")
-            self.result.write(self._totals(entries, taken_back), batch=batch_id)
-        self.ledger.upsert(entries, ["order_id"])
+        """Apply one batch, given as the newest version of each order in it."""
+        before = self.totals.entries_of(versions)
+        self.totals.replace(before, materialize(superseding(self._entries(versions), before), "new-entries"), batch_id)
 
     def _entries(self, versions: DataFrame) -> DataFrame:
         """What each version adds to its group; null for a version without a usable outcome."""
-        shares = self.with_keys(order_outcomes(versions, self.customers)).select(
+        shares = self.with_keys(order_outcomes(versions, self.customers.covering(versions))).select(
             "order_id",
             *self.keys,
             F.lit(1).cast("bigint").alias("orders"),
@@ -75,18 +64,6 @@ class DeliveryMonitor:
         )
         return versions.select("order_id", *VERSION).join(shares, "order_id", "left")
 
-    def _totals(self, added: DataFrame, taken_back: DataFrame) -> DataFrame:
-        negated = taken_back.withColumns({name: -F.col(name) for name in SUMS.columns})
-        parts = [rows.select(*self.keys, *SUMS.columns) for rows in (self.result.read(), added, negated)]
-        sums = [F.sum(name).cast(kind).alias(name) for name, kind in SUMS.types.items()]
-        totals = reduce(DataFrame.unionByName, parts).groupBy(*self.keys).agg(*sums).where(F.col("orders") > 0)
-        return totals.withColumns(
-            {
-                "delayed_rate": percentage(F.col("late_orders"), F.col("orders")),
-                "avg_late_days": F.col("late_seconds").cast("double") / SECONDS_PER_DAY / F.col("orders"),
-            }
-        )
-
 
 def daily_monitor(customers: DataFrame, folder: str) -> DeliveryMonitor:
     """A monitor by day of delivery and customer state."""

@@ -8,24 +8,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from latewatch.functions.dates import days_between
 from latewatch.operators.orders import is_open
-from latewatch.operators.versions import VERSION, as_original, newest_versions, superseding
+from latewatch.operators.versions import VERSION, VERSION_DDL, as_original, newest_versions, superseding
 from latewatch.sources.schemas import ESTIMATED, ORDER_UPDATES, ORDERS
+from latewatch.sources.scratch import materialize
 from latewatch.sources.store import StoredTable
 from latewatch.streaming.feeds import Feed, batch_writer
 
 
-def upsert_versions(table: StoredTable, versions: DataFrame) -> None:
-    """Store the versions that beat the stored ones. Doing so twice changes nothing."""
-    table.upsert(superseding(versions, table.read(only=versions.select("order_id"))), ["order_id"])
-
-
 class OrderMerge:
     """Keeps a stored orders table at each order's newest version."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.result = StoredTable(spark, f"{folder}/{ORDERS.name}")
+        self.result = StoredTable(spark, f"{folder}/{ORDERS.name}", indexed_by="order_id")
 
     def start(self, orders: DataFrame, feed: Feed) -> StreamingQuery:
         """Follow the feed, beginning from `orders` unless an earlier start already did."""
@@ -36,33 +32,46 @@ class OrderMerge:
         return feed.start(writer, f"{self.folder}/checkpoints/order_merge")
 
     def apply(self, versions: DataFrame, batch_id: int) -> None:
-        """Apply one batch, given as the newest version of each order in it."""
-        upsert_versions(self.result, versions)
+        """Apply one batch, given as the newest version of each order in it. Doing so twice changes nothing."""
+        self.result.upsert(superseding(versions, self.result.read(only=versions.select("order_id"))), ["order_id"])
 
 
 class OverdueWatch:
-    """Keeps the list of open orders whose promised date has passed, by the clock of the feed."""
+    """Keeps the list of open orders whose promised date has passed, by the clock of the feed.
+
+    Only open orders are kept whole. Of all others there is just the number of their newest version, which
+    a batch looks up for its own orders, so that a late update can't reopen one.
+    """
 
     WATCHED = ("order_id", "order_status", ESTIMATED)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.watched = StoredTable(spark, f"{folder}/watched_orders")
+        self.open_orders = StoredTable(spark, f"{folder}/open_orders")
+        self.versions = StoredTable(spark, f"{folder}/order_versions", f"order_id string, {VERSION_DDL}", "order_id")
         schema = f"order_id string, order_status string, {ESTIMATED} timestamp_ntz, overdue_days double"
         self.result = StoredTable(spark, f"{folder}/overdue_orders", schema)
 
     def start(self, orders: DataFrame, feed: Feed) -> StreamingQuery:
-        """Follow the feed. Of `orders` only the open ones are kept, as any update replaces the others."""
-        if not self.watched.exists():
-            self.watched.write(as_original(orders.where(is_open())).select(*self.WATCHED, *VERSION))
+        """Follow the feed, beginning from the open ones of `orders` unless an earlier start already did."""
+        if not self.open_orders.exists():
+            self.open_orders.write(orders.where(is_open()).select(*self.WATCHED))
         writer = batch_writer(feed.read(self.spark, ORDER_UPDATES), self.apply, newest_versions)
         return feed.start(writer, f"{self.folder}/checkpoints/overdue_orders")
 
     def apply(self, versions: DataFrame, batch_id: int) -> None:
-        """Apply one batch, then list anew: the clock also moves for orders that had no update."""
-        upsert_versions(self.watched, versions.select(*self.WATCHED, *VERSION))
-        watched = self.watched.read()
-        clock = watched.where(F.col("last_updated_at").isNotNull()).agg(F.max("last_updated_at")).scalar()
-        overdue = watched.where(is_open()).withColumn("clock", clock).where(F.col(ESTIMATED) < F.col("clock"))
+        """Apply one batch, then list anew: the clock also moves for orders that had no update.
+
+        The versions are stored last, so a replayed batch finds the same changes and makes them again.
+        """
+        newer = materialize(superseding(versions, self.versions.read(only=versions.select("order_id"))), "newer")
+        earlier_clock = F.lit(self.open_orders.note("clock")).cast("timestamp_ntz")
+        (clock,) = newer.agg(F.greatest(F.max("last_updated_at"), earlier_clock).cast("string")).first()
+        still_open, closed = newer.where(is_open()), newer.where(~is_open().eqNullSafe(True))
+        self.open_orders.upsert(still_open.select(*self.WATCHED), ["order_id"], removed=closed, clock=clock)
+
+        timed = self.open_orders.read().withColumn("clock", F.lit(clock).cast("timestamp_ntz"))
+        overdue = timed.where(F.col(ESTIMATED) < F.col("clock"))
         self.result.write(overdue.select(*self.WATCHED, days_between(ESTIMATED, "clock").alias("overdue_days")))
+        self.versions.upsert(newer.select("order_id", *VERSION), ["order_id"])

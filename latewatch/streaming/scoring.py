@@ -3,51 +3,49 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from latewatch.plans.scoring import ScenarioScorer, rejected_requests
 from latewatch.sources.schemas import SCENARIO_REQUESTS
-from latewatch.streaming.feeds import Feed
-
-# Copies of one request are first thinned out in this many groups, so that a flood can't swamp one task.
-COPY_GROUPS = 64
-
-
-def first_arrivals(requests: DataFrame) -> DataFrame:
-    """Keep the first row of each `scenario_id`. Copies may come at any time, so ids are never forgotten."""
-    thinned = requests.dropDuplicates(["scenario_id", "copy_group"])
-    return thinned.dropDuplicates(["scenario_id"]).drop("copy_group")
+from latewatch.sources.scratch import cheap_to_reread
+from latewatch.sources.store import StoredTable
+from latewatch.streaming.feeds import Feed, batch_writer
 
 
 class ScoringStream:
-    """Appends scores and rejected requests to two Parquet tables, whose logs make restarts exact."""
+    """Adds each batch's new requests to a table of scores, or to one of rejected requests.
+
+    Copies may come at any time. The two tables are all the memory that is needed to know them, so the
+    stream itself has no state, and a batch reads only the parts of them that its ids fall in.
+    """
 
     def __init__(self, spark: SparkSession, scorer: ScenarioScorer, folder: str):
         self.spark = spark
         self.scorer = scorer
         self.folder = folder
-
-    def start(self, feed: Feed) -> list[StreamingQuery]:
-        """Start or resume one stream for the scores and one for the quarantine."""
-        origin = F.hash("_metadata.file_name", "_metadata.row_index")
-        requests = feed.read(self.spark, SCENARIO_REQUESTS).withColumn("copy_group", F.pmod(origin, F.lit(COPY_GROUPS)))
-        outputs = {
-            "scores": self.scorer.score(first_arrivals(requests)),
-            "rejected": first_arrivals(rejected_requests(requests)),
-        }
-        return [
-            feed.start(
-                rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}"),
-                f"{self.folder}/checkpoints/{name}",
-            )
-            for name, rows in outputs.items()
-        ]
+        self._scores = StoredTable(spark, f"{folder}/scores", indexed_by="scenario_id")
+        self._rejected = StoredTable(spark, f"{folder}/rejected", indexed_by="scenario_id")
+
+    def start(self, feed: Feed) -> StreamingQuery:
+        """Follow the feed, resuming after the last batch that was finished."""
+        writer = batch_writer(feed.read(self.spark, SCENARIO_REQUESTS), self.apply, lambda batch: batch.distinct())
+        return feed.start(writer, f"{self.folder}/checkpoints/scoring")
+
+    def apply(self, requests: DataFrame, batch_id: int) -> None:
+        """Handle one batch of distinct requests. A replay completes whichever table lacks the batch."""
+        outputs = {self._scores: self.scorer.score, self._rejected: rejected_requests}
+        ids, new = requests.select("scenario_id"), requests
+        for table in filter(StoredTable.exists, outputs):
+            new = new.join(table.read(only=ids), "scenario_id", "left_anti")
+        new = cheap_to_reread(new, "new-requests")
+        for table, rows_for in outputs.items():
+            if table.note("batch") != batch_id:
+                table.upsert(rows_for(new), ["scenario_id"], batch=batch_id)
 
     def scores(self) -> DataFrame:
         """The scores of all finished batches."""
-        return self.spark.read.parquet(f"{self.folder}/scores")
+        return self._scores.read()
 
     def rejected(self) -> DataFrame:
         """The invalid requests of all finished batches, with their problems."""
-        return self.spark.read.parquet(f"{self.folder}/rejected")
+        return self._rejected.read()

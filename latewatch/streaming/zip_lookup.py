@@ -22,8 +22,8 @@ class ZipLookupStream:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.tallies = StoredTable(spark, f"{folder}/place_tallies")
-        self.result = StoredTable(spark, f"{folder}/zip_lookup")
+        self.tallies = StoredTable(spark, f"{folder}/place_tallies", indexed_by=ZIP)
+        self.result = StoredTable(spark, f"{folder}/zip_lookup", indexed_by=ZIP)
 
     def start(self, feed: Feed) -> StreamingQuery:
         """Follow the feed, resuming after the last batch that was finished."""

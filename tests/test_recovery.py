@@ -1,24 +1,28 @@
 """Incremental jobs give the right answer wherever they are stopped, and however updates are ordered."""
 
 from contextlib import contextmanager
+from dataclasses import replace
+from datetime import datetime
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from latewatch.operators.features import feature_table
+from latewatch.operators.geocoding import SellerProxy
 from latewatch.plans.feature_store import refresh_feature_table, store_feature_table
 from latewatch.plans.run_folder import RunFolder
 from latewatch.session import small_table
+from latewatch.sources import store
 from latewatch.sources.catalog import Sources
 from latewatch.sources.schemas import GEOLOCATION, ORDER_UPDATES
 from latewatch.sources.store import StoredTable
 from latewatch.streaming.feeds import Feed, replay
-from latewatch.streaming.monitors import daily_monitor
+from latewatch.streaming.monitors import daily_monitor, lane_monitor
 from latewatch.streaming.orders import OrderMerge, OverdueWatch
 from latewatch.streaming.zip_lookup import ZipLookupStream
 from tests import marketplace
-from tests.helpers import assert_matches_sql, assert_same_rows
+from tests.helpers import assert_matches_sql, assert_same_rows, rows_of
 from tests.marketplace import order, update
 
 TABLES = marketplace.awkward_tables()
@@ -72,7 +76,7 @@ def test_the_order_merge_survives_stops(spark, sources, overlapping_feed, awkwar
 
 def test_the_overdue_list_survives_stops(spark, sources, overlapping_feed, awkward_dir, tmp_path):
     watch = OverdueWatch(spark, str(tmp_path))
-    run_with_stops(lambda: watch.start(sources.orders, overlapping_feed), 6)
+    run_with_stops(lambda: watch.start(sources.orders, overlapping_feed), 5, 2)
     assert_matches_sql(watch.result.read(), "overdue_orders_stream", awkward_dir)
 
 
@@ -83,6 +87,14 @@ def test_a_monitor_survives_stops_between_and_after_its_writes(sources, overlapp
     assert_matches_sql(rates, "daily_late_rate_stream", awkward_dir)
 
 
+def test_the_indexed_lane_monitor_survives_stops(sources, overlapping_feed, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "PART_BYTES", 1500)
+    proxy = SellerProxy.build(sources.customers, sources.sellers, sources.geolocation)
+    run_with_stops(lambda: lane_monitor(sources.customers, proxy, str(tmp_path)).start(overlapping_feed), 4, 1)
+    result = lane_monitor(sources.customers, proxy, str(tmp_path)).result.read()
+    assert_matches_sql(result.drop("late_orders", "late_seconds"), "lane_risk_stream", awkward_dir)
+
+
 def test_a_cancellation_takes_back_a_delivery_even_if_it_comes_first(spark, tmp_path):
     customers = small_table(spark, [("c1", "AA"), ("c2", "BB")], "customer_id string, customer_state string")
     monitor = daily_monitor(customers, str(tmp_path))
@@ -138,3 +150,17 @@ def test_a_stopped_refresh_ends_like_a_rebuild(spark, tmp_path):
 
     store_feature_table(feature_table(sources), run)
     assert_matches_sql(refresh(updates), "feature_table", rebuilt)
+
+
+def test_a_refresh_without_a_calendar_knows_the_holidays_of_a_new_year(spark, tmp_path):
+    new_year = order("h", "far", bought=datetime(2025, 1, 1, 9))
+
+    def sources_with(name, orders):
+        folder = marketplace.write_tables(tmp_path / name, SHOP | {"shop_orders": orders})
+        return replace(Sources.read(spark, folder), holidays=None)
+
+    updates, run = small_table(spark, [update(1, 5, new_year)], ORDER_UPDATES.ddl), RunFolder(spark, f"{tmp_path}/run")
+    refreshed = refresh_feature_table(sources_with("before", SHOP["shop_orders"]), updates, run)
+    assert [row.order_id for row in refreshed.where("is_holiday = 1").collect()] == ["h"]
+    assert len(refreshed.columns) == 31
+    assert_same_rows(refreshed, rows_of(feature_table(sources_with("after", [*SHOP["shop_orders"], new_year]))))

@@ -19,11 +19,12 @@ from latewatch.session import small_table
 from latewatch.sources.catalog import read_table
 from latewatch.sources.schemas import SCENARIO_REQUESTS
 from latewatch.sources.store import StoredTable
-from latewatch.streaming.feeds import Feed, await_all
+from latewatch.streaming.feeds import Feed
 from latewatch.streaming.scoring import ScoringStream
 from tests import marketplace
 from tests.exact_logistic import ExactLogistic
 from tests.helpers import assert_same_rows, by_sql, features_by_time, indexed, rows_of, setting
+from tests.test_recovery import run_with_stops
 
 
 @pytest.fixture(scope="module")
@@ -102,7 +103,7 @@ def test_a_restarted_stream_agrees_with_the_batch_job(spark, awkward_dir, tree_s
     for number, arrivals in enumerate([requests[:120], requests[60:]]):
         marketplace.write_file(tmp_path / "feed" / f"{number}.parquet", SCENARIO_REQUESTS, arrivals)
         with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
-            await_all(stream.start(feed))
+            run_with_stops(lambda: stream.start(feed), *[1] * number)
 
     scores = score_scenarios(read_table(spark, awkward_dir, SCENARIO_REQUESTS), tree_scorer, str(tmp_path))
     rejected = StoredTable(spark, str(tmp_path / "rejected_requests")).read()
