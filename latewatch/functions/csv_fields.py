@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,14 +17,14 @@ _RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 # How a value of each type must be spelt.
 _SPELLINGS = {
     "bigint": r"\A[0-9]{1,18}\z",
-    "double": r"\A-?[0-9]++(?:\.[0-9]++)?\z",
+    "double": r"\A-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z",
     "timestamp_ntz": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z",
 }
 
 
-def split_record(line: str) -> Column:
+def split_record(line: Column | str) -> Column:
     """The fields of a line, still quoted; null unless it is one non-empty, well-formed record."""
-    text = F.col(line)
+    text = F.col(line) if isinstance(line, str) else line
     minding_quotes = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"), 1)
     fields = F.when(text.contains('"'), minding_quotes).otherwise(F.split(text, ","))
     return F.when((text != "") & text.rlike(_RECORD), fields)
@@ -38,4 +40,5 @@ def parse_value(text: Column, sql_type: str) -> Column:
     """The text as a value of the type; null if it is misspelt or impossible."""
     if sql_type == "string":
         return text
-    return F.when(text.rlike(_SPELLINGS[sql_type]), text.try_cast(sql_type))
+    value, well_spelt = text.try_cast(sql_type), text.rlike(_SPELLINGS[sql_type])
+    return F.when(well_spelt & (F.abs(value) < math.inf) if sql_type == "double" else well_spelt, value)

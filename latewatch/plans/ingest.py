@@ -5,12 +5,21 @@ from __future__ import annotations
 import logging
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.session import concurrently
-from latewatch.sources.csv_exports import DATASETS, FILE, LOADED, check_headers, file_layouts, parse_dataset
-from latewatch.sources.schemas import EXPORT_LINES
+from latewatch.sources.csv_exports import (
+    CSV_FILES,
+    DATASETS,
+    FILE,
+    LOADED,
+    check_headers,
+    file_layouts,
+    parse_dataset,
+    read_csv_folder,
+)
+from latewatch.sources.csv_records import join_records
 from latewatch.sources.scratch import materialize
 from latewatch.sources.store import StoredTable
 
@@ -18,20 +27,21 @@ log = logging.getLogger(__name__)
 
 
 def load_dataset(lines: DataFrame, layouts: DataFrame, dataset: str, output_folder: str) -> DataFrame:
-    """Store a dataset's good records and quarantine its other lines. Returns each line's outcome.
+    """Store a dataset's good records and quarantine its other lines. Returns each line's outcome and city.
 
     Both tables keep the file name and line number, so that any row can be traced to its origin.
     """
     spark, table = lines.sparkSession, DATASETS[dataset]
     parsed = materialize(parse_dataset(lines, layouts, dataset), f"parsed-{dataset}")
     records = parsed.where(F.col("outcome") == LOADED).select("file_name", "line_no", *table.columns)
-    rejected = parsed.where(F.col("outcome") != LOADED).select(*EXPORT_LINES.columns, "outcome")
+    rejected = parsed.where(F.col("outcome") != LOADED).select(*lines.columns, "outcome")
     concurrently(
         spark,
         lambda: StoredTable(spark, f"{output_folder}/{table.name}").write(records),
         lambda: StoredTable(spark, f"{output_folder}/quarantine/{dataset}").write(rejected),
     )
-    return parsed.select(*FILE, "outcome")
+    city = next((F.col(column) for column in table.columns if column.endswith("_city")), F.lit(None).cast("string"))
+    return parsed.select(*lines.columns, "outcome", F.when(F.col("outcome") == LOADED, city).alias("city"))
 
 
 def report_headers(lines: DataFrame, output_folder: str) -> None:
@@ -46,7 +56,21 @@ def report_headers(lines: DataFrame, output_folder: str) -> None:
 
 def load_exports(lines: DataFrame, output_folder: str) -> DataFrame:
     """Load all four datasets into a folder that other jobs can take as input; count lines by outcome."""
+    return _load_all(lines, output_folder).groupBy(*FILE, "outcome").agg(F.count("*").alias("line_count"))
+
+
+def load_multiline_folder(spark: SparkSession, folder: str, output_folder: str, pattern: str = CSV_FILES) -> DataFrame:
+    """Load a folder of CSV exports whose quoted fields may hold line breaks.
+
+    Returns each record's `first_line`, `line_count` and `outcome`, and the `city` of those that loaded.
+    """
+    records = materialize(join_records(read_csv_folder(spark, folder, pattern, ending="\n")), "export-records")
+    loaded = _load_all(records, output_folder)
+    return loaded.select(*FILE, F.col("line_no").alias("first_line"), "line_count", "outcome", "city")
+
+
+def _load_all(lines: DataFrame, output_folder: str) -> DataFrame:
     layouts = file_layouts(lines)
     loads = [partial(load_dataset, lines, layouts, dataset, output_folder) for dataset in DATASETS]
     _, *outcomes = concurrently(lines.sparkSession, partial(report_headers, lines, output_folder), *loads)
-    return reduce(DataFrame.unionByName, outcomes).groupBy(*FILE, "outcome").agg(F.count("*").alias("line_count"))
+    return reduce(DataFrame.unionByName, outcomes)

@@ -23,10 +23,11 @@ from latewatch.sources.scratch import materialize
 DATASETS = {"orders": ORDERS, "customers": CUSTOMERS, "sellers": SELLERS, "geolocation": GEOLOCATION}
 FILE = ("dataset", "file_name")
 LOADED = "loaded"
+CSV_FILES = "*.{csv,csv.gz,csv.bz2}"
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the CSV files under a folder as numbered lines.
+def read_csv_folder(spark: SparkSession, folder: str, pattern: str = CSV_FILES, ending: str | None = None) -> DataFrame:
+    """Read the CSV files under a folder as numbered lines, which end in any usual way unless an `ending` is given.
 
     A file belongs to the dataset named last in its path below the folder, as in `2024/orders_07.csv`.
     """
@@ -34,7 +35,7 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     prefix = system.makeQualified(location).toUri().getRawPath().rstrip("/") + "/"
     path = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
     below_folder = F.substr(path, F.lit(len(prefix) + 1))
-    lines = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz,csv.bz2}").select(
+    lines = spark.read.text(folder, lineSep=ending, recursiveFileLookup=True, pathGlobFilter=pattern).select(
         F.url_decode(F.replace(below_folder, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("value").alias("line_text"),
         F.col("_metadata.file_block_start").alias("_slice"),
@@ -101,4 +102,4 @@ def parse_dataset(lines: DataFrame, layouts: DataFrame, dataset: str) -> DataFra
         .otherwise(LOADED)
     )
     typed = split.withColumns(texts).withColumns(values)
-    return typed.select(*EXPORT_LINES.columns, outcome.alias("outcome"), *table.columns)
+    return typed.select(*lines.columns, outcome.alias("outcome"), *table.columns)

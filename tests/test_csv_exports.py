@@ -1,6 +1,7 @@
 """Loading exports, against a line-by-line reader written in plain Python."""
 
 import gzip
+import math
 import random
 import re
 from collections import Counter
@@ -43,33 +44,36 @@ def value_by_hand(text, kind):
     shape = re.sub("[0-9]", "9", text)
     if kind == "bigint" and set(shape) == {"9"} and len(shape) <= 18:
         return int(text)
-    if kind == "double" and re.sub("9+", "9", shape) in ("9", "-9", "9.9", "-9.9"):
+    if kind == "double" and re.fullmatch(r"-?9+(\.9+)?([eE][+-]?9+)?", shape) and math.isfinite(float(text)):
         return float(text)
     if kind == "timestamp_ntz" and shape == "9999-99-99 99:99:99":
         return datetime.fromisoformat(text)
     raise ValueError(text)
 
 
+def judge_by_hand(dataset, header, text):
+    """A record's outcome and, if it loads, its values."""
+    types, fields = DATASETS[dataset].types, split_by_hand(text)
+    if not text:
+        return "blank", None
+    if not set(types) <= set(header):
+        return "missing_column", None
+    if fields is None or len(fields) != len(header):
+        return "malformed", None
+    try:
+        return "loaded", [value_by_hand(fields[header.index(column)], types[column]) for column in types]
+    except ValueError:
+        return "bad_value", None
+
+
 def read_by_hand(data_dir):
     """Yield each data line with its outcome and, if it loads, its values."""
     lines = connect(data_dir).sql("FROM export_lines").fetchall()
     headers = {name: split_by_hand(text) or [] for name, number, _, text in lines if number == 1}
     for line in lines:
         name, number, dataset, text = line
-        if number == 1 or dataset not in DATASETS:
-            continue
-        types, header, fields = DATASETS[dataset].types, headers.get(name, []), split_by_hand(text)
-        if not text:
-            yield line, "blank", None
-        elif not set(types) <= set(header):
-            yield line, "missing_column", None
-        elif fields is None or len(fields) != len(header):
-            yield line, "malformed", None
-        else:
-            try:
-                yield line, "loaded", [value_by_hand(fields[header.index(column)], types[column]) for column in types]
-            except ValueError:
-                yield line, "bad_value", None
+        if number != 1 and dataset in DATASETS:
+            yield line, *judge_by_hand(dataset, headers.get(name, []), text)
 
 
 SELLER_HEADER = ",".join(DATASETS["sellers"].columns)
@@ -90,7 +94,7 @@ def damaged_dir(tmp_path_factory):
     spellings = {
         "string": [*good_texts, 'a"b', '"a"b', "a\nb", "\x01", '"'],
         "bigint": ["01042", '"7"', "9" * 18, "9" * 19, "-1", "1a", " 1", '"1\n"', "١"],
-        "double": ["-23.5", "999", "1.", ".5", "+1", "1e3", "NaN", '"1,5"', "1,5"],
+        "double": ["-23.5", "999", "1.", ".5", "+1", "1e3", "-2.5E-05", "1e999", "1e", "1d", "NaN", '"1,5"', "1,5"],
         "timestamp_ntz": [
             "2024-03-10 02:30:00",
             "2024-02-29 23:59:59",
