@@ -16,9 +16,9 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\f",
     "One",
-    "İstanbul ÉCOLE école école ΟΔΟΣ ß",
-    "no\xa0break line\x85next\x1cfile \0 ﻿",
-    "😀 日本語のテキスト 👩‍👩‍👧 it's they'll  \n\n  x ",
+    "İstanbul ÉCOLE école e\u0301cole ΟΔΟΣ ß",
+    "no\xa0break\u2028line\x85next\x1cfile \0 \ufeff",
+    "😀 日本語のテキスト 👩\u200d👩\u200d👧 it's they'll  \n\n  x ",
     "a" * 5001,
 ]
 

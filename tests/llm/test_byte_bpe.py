@@ -29,7 +29,7 @@ def tiktoken_ids(ranks, texts):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_odd_texts_encode_as_in_tiktoken_and_decode_again(spark, name):
     dice = random.Random(4)
-    noise = ["".join(dice.choices("aaab  ..=='s\n\t09é中😀\xa0\x1f　", k=dice.randrange(80))) for _ in range(400)]
+    noise = ["".join(dice.choices("aaab  ..=='s\n\t09é中😀\xa0\x1f\u3000", k=dice.randrange(80))) for _ in range(400)]
     texts = [*ODD_TEXTS, *noise, "<|endoftext|>", "ab" * 4000, " " * 999, prose(dice, 300_000)]
     rows = [*enumerate(texts), (None, "no id"), (3, texts[3])]
     vocabulary = Vocabulary.read(queries.tokenizer_file(name))

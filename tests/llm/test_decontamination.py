@@ -49,7 +49,7 @@ def test_leaks_are_found_anywhere_and_clean_texts_left_alone(spark, index_bytes)
     whole, edited = f"{QUESTIONS[0]}? {ANSWERS[0]}", QUESTIONS[2].split()
     edited[9] = "changed"
     cases = [
-        *[(f"{prose(DICE, before)} {whole} {prose(DICE, before % 3 * 70)}", [(0, 1, 1)]) for before in range(0, 200, 7)],
+        *[(f"{prose(DICE, at)} {whole} {prose(DICE, at % 3 * 70)}", [(0, 1, 1)]) for at in range(0, 200, 7)],
         (f"{prose(DICE, 100_000)}\n{whole.upper().replace(' ', ', ')}", [(0, 1, 1)]),
         (f"Q: {QUESTIONS[1]} A: unknown", [(1, 1, 0)]),
         (f"{' '.join(edited)} The answer is {ANSWERS[2]}. {whole}", [(0, 1, 1), (2, 0.95, 1)]),

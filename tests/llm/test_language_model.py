@@ -68,7 +68,7 @@ def test_the_textbook_model_is_a_distribution():
 
 
 @pytest.mark.parametrize(
-    ("texts", "order"), [(TRAINING, 1), (TRAINING, 4), (["a b a b"], 2), ([], 2)], ids=["words", "four", "tiny", "empty"]
+    ("texts", "order"), [(TRAINING, 1), (TRAINING, 4), (["a b a b"], 2), ([], 2)], ids=["one", "four", "tiny", "empty"]
 )
 def test_scores_equal_the_textbook_model(spark, tmp_path, texts, order):
     KneserNeyModel.fit(documents(spark, [(None, text) for text in texts]), str(tmp_path), order)

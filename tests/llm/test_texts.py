@@ -40,7 +40,7 @@ def test_blocks_are_bounded_but_never_cut_a_text():
 
 
 def test_broken_utf8_is_repaired(spark):
-    assert texts_of(spark.sql("SELECT 1 AS doc_id, string(x'61ff') AS text")).first().text == "a�"
+    assert texts_of(spark.sql("SELECT 1 AS doc_id, string(x'61ff') AS text")).first().text == "a\ufffd"
 
 
 def test_sums_survive_several_hops(spark):

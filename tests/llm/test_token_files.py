@@ -67,10 +67,10 @@ def test_a_plain_zstandard_reader_sees_just_the_contents():
     assert one_file()[-9:] == bytes.fromhex("04000000 80 b1ea928f")
 
 
-@pytest.mark.parametrize("damage", [lambda b: b[:-1], lambda b: b[1:], lambda b: b"", lambda b: b.replace(b"ab", b"ba")])
-def test_damage_is_noticed(damage):
-    with pytest.raises(seekable.CorruptTokenFile):
-        seekable.Reader(pa.BufferReader(damage(one_file()))).read(2)
+def test_deliberate_damage_is_noticed():
+    for damaged in (one_file()[:-1], one_file()[1:], b"", one_file().replace(b"ab", b"ba")):
+        with pytest.raises(seekable.CorruptTokenFile):
+            seekable.Reader(pa.BufferReader(damaged)).read(2)
 
 
 def test_a_full_word_memory_changes_no_id(monkeypatch):

@@ -45,7 +45,8 @@ def test_marginals_equal_those_of_listing_every_tagging(coupling):
         marginals += list(weights @ taggings / weights.sum())
         pairs, log_partition = pairs + weights @ neighbours / weights.sum(), log_partition + np.log(weights.sum())
     found = forward_backward(emissions, coupling, bounds)
-    assert [*found.marginals, found.expected_pairs, found.log_partition] == pytest.approx([*marginals, pairs, log_partition])
+    assert found.marginals == pytest.approx(marginals)
+    assert (found.expected_pairs, found.log_partition) == pytest.approx((pairs, log_partition))
 
 
 def test_a_reloaded_model_finds_held_out_spans(spark, model, tmp_path):
@@ -66,7 +67,7 @@ def test_a_reloaded_model_finds_held_out_spans(spark, model, tmp_path):
 def test_document_labels_are_traced_to_the_offending_words(spark):
     dice = random.Random(13)
     cases = [marked_text(dice, ["zorp", "blërgh", *[""] * 6][number % 8]) for number in range(400)]
-    docs = documents(spark, [(number, cases[number % 400][0]) for number in [*range(400), 400, 800, 800]] + [(-1, None)])
+    docs = documents(spark, [(n, cases[n % 400][0]) for n in [*range(400), 400, 800, 800]] + [(-1, None)])
     labels = [(number, int(bool(spans))) for number, (_, spans) in enumerate(cases)]
     labels += [(400, 0), (800, 1), (-1, 0), (5, None), (6, 7), (None, 1), (999, 1)]
     marked = mark_spans(docs, small_table(spark, labels, LABELS)).toArrow().to_pylist()
