@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -13,8 +14,9 @@ from latewatch.functions.dates import MONTHS, WEEKDAYS
 from latewatch.learning.boosting import BoostingSettings
 from latewatch.operators.features import FeatureBuilder, feature_table
 from latewatch.operators.geocoding import SellerProxy
+from latewatch.operators.promises import sla_report
 from latewatch.operators.reports import ViewFilter
-from latewatch.plans import feature_store, ingest, reporting, scoring, support, training
+from latewatch.plans import feature_store, ingest, promotion, reporting, scoring, support, training
 from latewatch.plans.run_folder import RunFolder
 from latewatch.queries.registry import named_queries
 from latewatch.session import build_session
@@ -29,7 +31,8 @@ from latewatch.sources.schemas import (
     SCENARIO_REQUESTS,
     SELLERS,
 )
-from latewatch.streaming.feeds import Feed, await_all
+from latewatch.streaming.feeds import Feed
+from latewatch.streaming.model_quality import ModelQualityMonitor
 from latewatch.streaming.monitors import daily_monitor, lane_monitor
 from latewatch.streaming.orders import OrderMerge, OverdueWatch
 from latewatch.streaming.scoring import ScoringStream
@@ -41,9 +44,12 @@ Command = Callable[[SparkSession, Options], None]
 
 def load_exports(spark: SparkSession, options: Options) -> None:
     """Load a folder of CSV files, or its table of export lines, into the four typed source tables."""
-    as_table = has_table(spark, options.input, EXPORT_LINES)
-    lines = read_table(spark, options.input, EXPORT_LINES) if as_table else read_csv_folder(spark, options.input)
-    outcomes = ingest.load_exports(lines, options.output)
+    if options.multiline:
+        outcomes = ingest.load_multiline_folder(spark, options.input, options.output)
+    elif has_table(spark, options.input, EXPORT_LINES):
+        outcomes = ingest.load_exports(read_table(spark, options.input, EXPORT_LINES), options.output)
+    else:
+        outcomes = ingest.load_exports(read_csv_folder(spark, options.input), options.output)
     outcomes.groupBy("dataset", "outcome").sum("line_count").orderBy("dataset", "outcome").show()
 
 
@@ -79,6 +85,12 @@ def train(spark: SparkSession, options: Options) -> None:
     print(json.dumps(run.read_metadata(), indent=2))
 
 
+def promote(spark: SparkSession, options: Options) -> None:
+    """Retrain on the input's order updates, and let the new model serve only if it beats the old one."""
+    updates = read_table(spark, options.input, ORDER_UPDATES)
+    promotion.retrain_and_promote(Sources.read(spark, options.input), updates, options.output).show()
+
+
 def overview(spark: SparkSession, options: Options) -> None:
     """Print a run's metadata, leaderboard, leading features, cleaning audit and choices of location."""
     run, sources = RunFolder(spark, options.run), Sources.read(spark, options.input)
@@ -101,12 +113,24 @@ def report(spark: SparkSession, options: Options) -> None:
     reporting.risk_report(RunFolder(spark, options.input), view, options.output).where("report = 'kpis'").show()
 
 
+def report_promises(spark: SparkSession, options: Options) -> None:
+    """Store the share of broken delivery promises by state and month due."""
+    promises = sla_report(*read_tables(spark, options.input, ORDERS, CUSTOMERS), options.cut_off)
+    RunFolder(spark, options.output).table("sla_report").write(promises)
+
+
 def score_scenarios(spark: SparkSession, options: Options) -> None:
     """Score the input's what-if requests with a saved model."""
     requests = read_table(spark, options.requests or options.input, SCENARIO_REQUESTS)
     scoring.score_scenarios(requests, _scorer(spark, options), options.output)
 
 
+def explain_scenarios(spark: SparkSession, options: Options) -> None:
+    """Store what each input adds to the score of each what-if request, under a saved logistic model."""
+    requests = read_table(spark, options.requests or options.input, SCENARIO_REQUESTS).distinct()
+    RunFolder(spark, options.output).table("scenario_explanations").write(_scorer(spark, options).explain(requests))
+
+
 def score_open_orders(spark: SparkSession, options: Options) -> None:
     """Score the orders that are still under way with a saved model."""
     sources = Sources.read(spark, options.input)
@@ -116,7 +140,7 @@ def score_open_orders(spark: SparkSession, options: Options) -> None:
 
 def follow_requests(spark: SparkSession, options: Options) -> None:
     """Score what-if requests as they arrive."""
-    await_all(ScoringStream(spark, _scorer(spark, options), options.output).start(_feed(options)))
+    ScoringStream(spark, _scorer(spark, options), options.output).start(_feed(options)).awaitTermination()
 
 
 def follow_orders(spark: SparkSession, options: Options) -> None:
@@ -142,6 +166,14 @@ def follow_lanes(spark: SparkSession, options: Options) -> None:
     lane_monitor(customers, proxy, options.output).start(_feed(options)).awaitTermination()
 
 
+def follow_quality(spark: SparkSession, options: Options) -> None:
+    """Score open orders from the change feed, and keep the weekly quality of those scores current."""
+    sources = Sources.read(spark, options.input)
+    bundle_folder = options.bundle or RunFolder(spark, options.run).model_bundle.folder
+    monitor = ModelQualityMonitor(FeatureBuilder.build(sources), sources.orders, bundle_folder, options.output)
+    monitor.start(_feed(options)).awaitTermination()
+
+
 def follow_fixes(spark: SparkSession, options: Options) -> None:
     """Keep the ZIP lookup current as position fixes arrive."""
     ZipLookupStream(spark, options.output).start(_feed(options)).awaitTermination()
@@ -177,8 +209,9 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    for command in (load_exports, build_base, build_support, refresh_features):
+    for command in (build_base, build_support, refresh_features, promote):
         add(command, tables)
+    add(load_exports, tables).add_argument("--multiline", action="store_true", help="quoted fields hold line breaks")
     add(build_features, tables).add_argument("--csv", action="store_true", help="also export the table as CSV")
 
     trainer = add(train, tables)
@@ -194,9 +227,14 @@ def build_parser() -> argparse.ArgumentParser:
     reporter.add_argument("--min-km", type=float, default=ViewFilter.min_km)
     reporter.add_argument("--max-km", type=float, default=ViewFilter.max_km)
 
-    add(score_scenarios, tables, model).add_argument("--requests", help="folder of the requests, if not the input")
+    cut_off = {"type": datetime.datetime.fromisoformat, "help": "promises before this local time were due"}
+    add(report_promises, tables).add_argument("--cut-off", required=True, **cut_off)
+
+    for command in (score_scenarios, explain_scenarios):
+        add(command, tables, model).add_argument("--requests", help="folder of the requests, if not the input")
     add(score_open_orders, tables, model)
-    add(follow_requests, tables, model, stream)
+    for command in (follow_requests, follow_quality):
+        add(command, tables, model, stream)
     for command in (follow_orders, follow_overdue, follow_days, follow_lanes):
         add(command, tables, stream)
     add(follow_fixes, stream)

@@ -58,11 +58,11 @@ class Geocoder:
         points, grid = concurrently(
             customers.sparkSession,
             lambda: materialize(located.toDF(*CUSTOMER_POINT).dropna().distinct(), "customer-points"),
-            lambda: self._seller_grid(sellers),
+            lambda: self.seller_grid(sellers),
         )
         return points, grid
 
-    def _seller_grid(self, sellers: DataFrame) -> SiteGrid:
+    def seller_grid(self, sellers: DataFrame) -> SiteGrid:
         """The positions that have sellers, each with their number and the one with the smallest id."""
         located = self.locate(sellers, "seller", "seller_id").dropna(subset=["seller_lat", "seller_lng"])
         sites = located.groupBy(F.col("seller_lat").alias("lat"), F.col("seller_lng").alias("lng")).agg(
@@ -100,6 +100,14 @@ class SellerProxy:
         return join_lookup(located, self.matches, list(CUSTOMER_POINT.values()), spread_by=row_id)
 
 
+def with_nearest_distance(rows: DataFrame, sellers: DataFrame, geocoder: Geocoder, row_id: str) -> DataFrame:
+    """Add `nearest_distance_km`, from any customer point to its nearest seller, to rows that are cheap to read."""
+    points = rows.select(*CUSTOMER_POINT.values()).toDF(*CUSTOMER_POINT).dropna().distinct()
+    nearest = geocoder.seller_grid(sellers).nearest(points).select(*CUSTOMER_POINT, "distance_km")
+    lookup = materialize(nearest.toDF(*CUSTOMER_POINT.values(), "nearest_distance_km"), "nearest-distances")
+    return join_lookup(rows, lookup, list(CUSTOMER_POINT.values()), spread_by=row_id)
+
+
 def sellers_within_reach(
     customers: DataFrame, sellers: DataFrame, geocoder: Geocoder, radii_km: Sequence[int] = (50, 150)
 ) -> DataFrame:

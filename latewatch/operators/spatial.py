@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,6 +56,10 @@ _SITE_DISTANCE = _straight_line("({axis} - site_{axis})")
 _LEAST_DISTANCE = _straight_line("least({axis} - min_{axis}, max_{axis} - {axis}, 0)")
 _MOST_DISTANCE = _straight_line("greatest({axis} - min_{axis}, max_{axis} - {axis})")
 
+# Whether a cell lies wholly, or at all, within a point's `reach`.
+_INSIDE = f"{_MOST_DISTANCE} < reach - {MARGIN}"
+_TOUCHED = f"{_LEAST_DISTANCE} <= reach + {MARGIN}"
+
 
 @dataclass(frozen=True)
 class Tolerance:
@@ -76,7 +80,7 @@ class SiteGrid:
     """
 
     sites: DataFrame
-    levels: list[DataFrame]
+    levels: dict[int, DataFrame]
     top_cells: list[int]
 
     @classmethod
@@ -91,7 +95,8 @@ class SiteGrid:
         placed = materialize(placed, "grid-sites")
         visited, top_cells = _shape(placed)
         levels = concurrently(sites.sparkSession, *[partial(_cells, placed, level) for level in visited])
-        return cls(placed.selectExpr("*", f"{_cell(visited[-1])} AS cell"), levels, top_cells)
+        in_cells = placed.selectExpr("*", f"{_cell(visited[-1])} AS cell")
+        return cls(in_cells, dict(zip(visited, levels, strict=True)), top_cells)
 
     def nearest(self, points: DataFrame, tolerance: Tolerance = EXACT) -> DataFrame:
         """Give each point its nearest `site`, as a struct, and the `distance_km` to it.
@@ -106,7 +111,7 @@ class SiteGrid:
         promising = (F.col("least") <= to_beat + MARGIN) | F.expr("example = bound")
 
         frontier = self._enter(points).withColumn("bound", F.lit(math.inf))
-        for cells in self.levels:
+        for cells in self.levels.values():
             frontier = (
                 _open(frontier, cells)
                 .withColumns({"least": F.expr(_LEAST_DISTANCE), "example": F.expr(_SITE_DISTANCE)})
@@ -127,23 +132,40 @@ class SiteGrid:
         """
         frontier = self._enter(points).withColumn("radius", F.explode(F.lit(sorted(set(map(float, radii_km))))))
         frontier = frontier.withColumns({"reach": km_to_chord(F.col("radius")), "lump": F.lit(None).cast("long")})
-        inside, touched = f"{_MOST_DISTANCE} < reach - {MARGIN}", f"{_LEAST_DISTANCE} <= reach + {MARGIN}"
-        for cells in self.levels:
-            opened = _open(frontier, cells, "left").where(f"cell IS NULL OR {touched}")
+        for cells in self.levels.values():
+            opened = _open(frontier, cells, "left").where(f"cell IS NULL OR {_TOUCHED}")
             frontier = opened.selectExpr(
                 *POINT,
                 *AXES,
                 "radius",
                 "reach",
-                f"if({inside}, weight, lump) AS lump",
-                f"if({inside}, null, child) AS cell",
+                f"if({_INSIDE}, weight, lump) AS lump",
+                f"if({_INSIDE}, null, child) AS cell",
             )
-        opened = _open(frontier, self.sites, "left").withColumn("excess", F.expr(f"{_SITE_DISTANCE} - reach"))
-        # Only on the very rim does the slower distance along the surface have to decide.
-        within = F.when(F.abs("excess") > MARGIN, F.col("excess") < 0).otherwise(_site_km() <= F.col("radius"))
+        reached = _open(frontier, self.sites, "left").where(F.col("cell").isNull() | _site_within())
         totals = [F.expr(f"sum(if(radius = {float(km)}D, coalesce(lump, weight), 0))") for km in radii_km]
-        counted = opened.where(F.col("cell").isNull() | within).groupBy(*POINT).agg(F.array(*totals).alias("within"))
-        return counted.drop("point")
+        return reached.groupBy(*POINT).agg(F.array(*totals).alias("within")).drop("point")
+
+    def links_within(self, radius_km: float, site_id: str) -> DataFrame:
+        """Pairs of site ids that connect the very same sites as all pairs within the radius would.
+
+        Where a whole cell lies inside a site's circle, that site and the cell's sites each get one link,
+        to the first of them. Only sites in the cells on the rim are linked one by one.
+        """
+        named = self.sites.selectExpr(f"site.{site_id} AS id", "site_lat AS lat", "site_lng AS lng", "address")
+        circle = {"radius": F.lit(float(radius_km)), "reach": km_to_chord(F.lit(float(radius_km)))}
+        frontier, links = self._enter(named).withColumns(circle), []
+        for level, cells in self.levels.items():
+            touched = _open(frontier, cells).where(_TOUCHED)
+            touched = touched.selectExpr(*POINT, *AXES, *circle, "child AS cell", f"{_INSIDE} AS inside")
+            touched = materialize(touched, "grid-frontier")
+            frontier, around = touched.where("NOT inside"), touched.where("inside").select("lat", "lng", "cell")
+            members = named.withColumn("cell", F.expr(_cell(level))).join(around.select("cell").distinct(), "cell")
+            firsts = materialize(members.groupBy("cell").agg(F.min("id").alias("other")), "cell-firsts")
+            joined = join_lookup(around.union(members.select(around.columns)), firsts, ["cell"], spread_by="lat")
+            links.append(joined.drop("cell"))
+        links.append(_open(frontier, self.sites).where(_site_within()).select("lat", "lng", f"site.{site_id}"))
+        return reduce(DataFrame.union, links).join(named, ["lat", "lng"]).select("id", "other")
 
     def _enter(self, points: DataFrame) -> DataFrame:
         """Start each point at the occupied cells of the first level, of which there are at most 512.
@@ -196,5 +218,11 @@ def _open(frontier: DataFrame, contents: DataFrame, how: str = "inner") -> DataF
     return join_lookup(materialize(frontier, "grid-frontier"), contents, ["cell"], spread_by="point", how=how)
 
 
+def _site_within() -> Column:
+    """Whether a site is within the `radius`. Only on the very rim does the slower surface distance decide."""
+    excess = F.expr(f"{_SITE_DISTANCE} - reach")
+    return F.when(F.abs(excess) > MARGIN, excess < 0).otherwise(_site_km() <= F.col("radius"))
+
+
 def _site_km() -> Column:
     return great_circle_km("lat", "lng", "site_lat", "site_lng")

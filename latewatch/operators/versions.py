@@ -6,7 +6,9 @@ row. As that doesn't depend on arrival, copies, late updates and repeated batche
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.sources.schemas import ORDERS
@@ -24,11 +26,20 @@ def as_original(rows: DataFrame) -> DataFrame:
 
 def newest_versions(updates: DataFrame) -> DataFrame:
     """Reduce updates to the newest of each order. Each task does so first, which tames a busy order."""
+    return _one_per_order(updates, F.max_by)
+
+
+def earliest_versions(updates: DataFrame) -> DataFrame:
+    """Reduce updates to the earliest of each order."""
+    return _one_per_order(updates, F.min_by)
+
+
+def _one_per_order(updates: DataFrame, pick: Callable[[Column, Column], Column]) -> DataFrame:
     version = F.struct(
         *ORDERS.columns[1:], F.col("update_id").alias("last_update_id"), F.col("updated_at").alias("last_updated_at")
     )
-    newest = F.max_by(version, F.struct("updated_at", "update_id"))
-    return updates.groupBy("order_id").agg(newest.alias("newest")).select("order_id", "newest.*")
+    chosen = pick(version, F.struct("updated_at", "update_id"))
+    return updates.groupBy("order_id").agg(chosen.alias("chosen")).select("order_id", "chosen.*")
 
 
 def superseding(versions: DataFrame, stored: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from latewatch.functions.decisions import decision_columns
 from latewatch.learning.bundle import ModelBundle
+from latewatch.learning.explanation import explain
 from latewatch.learning.lead_time import safe_lead_times
 from latewatch.operators.features import FeatureBuilder, feature_table
 from latewatch.operators.scenarios import Gazetteer, OrderHistory, complete_features, scenario_features, validate
@@ -39,7 +40,7 @@ class ScenarioScorer:
         spark = run.spark
         bundle = ModelBundle.load(spark, bundle_folder or run.model_bundle.folder)
         stored = run.feature_table
-        features = stored.read() if stored.exists() else feature_table(Sources.read(spark, input_folder))
+        features = stored.read() if stored.exists() else feature_table(Sources.read(spark, input_folder), details=())
         gazetteer, history = concurrently(
             spark,
             lambda: load_gazetteer(run, lambda: read_table(spark, input_folder, GEOLOCATION)),
@@ -53,12 +54,17 @@ class ScenarioScorer:
         return complete_features(derived, self.features, self.bundle.model.feature_set.columns)
 
     def score(self, requests: DataFrame) -> DataFrame:
-        """Give each valid request of a table or stream its probability, decision and confidence."""
+        """Give each valid request its probability, decision and confidence."""
         threshold = self.bundle.decision_threshold
         scored = self.bundle.model.score(self.model_inputs(requests))
         decided = scored.withColumns({"threshold": F.lit(float(threshold)), **decision_columns(threshold)})
         return decided.select(*SCENARIO_SCORES)
 
+    def explain(self, requests: DataFrame) -> DataFrame:
+        """Show how much each input raises or lowers the score of each valid request."""
+        inputs = self.bundle.model.feature_set.columns
+        return explain(self.model_inputs(requests).select("scenario_id", *inputs), self.bundle.model).drop(*inputs)
+
     def safe_lead_times(self, requests: DataFrame) -> DataFrame:
         """Find for each valid request the shortest promise that the model calls on time."""
         return safe_lead_times(self.model_inputs(requests), self.bundle.model, self.bundle.decision_threshold)

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.functions.decisions import decision_columns
+from latewatch.learning.calibration import calibrate, fit_calibration
 from latewatch.learning.feature_sets import WITHOUT_DISTANCE
 from latewatch.learning.logistic import LogisticModel
 from latewatch.operators import evaluation
 from latewatch.operators.evaluation import EXPERIMENT, in_split, usable_scores
-from latewatch.operators.splits import TEST
-from latewatch.queries.inputs import fresh_run, read_features, read_outcomes
+from latewatch.operators.splits import TEST, VALIDATION
+from latewatch.queries.inputs import read_features, read_outcomes
 from latewatch.sources import saved_runs
 from latewatch.sources.catalog import read_table
 from latewatch.sources.schemas import SAVED_RUNS, SCORE_LOG
@@ -82,6 +83,12 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration(in_split(_scores(spark, data_dir), TEST))
 
 
+def calibrated_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map every logged score to a real chance of delay, by a mapping fitted on validation scores only."""
+    mapping = fit_calibration(in_split(_scores(spark, data_dir), VALIDATION))
+    return calibrate(read_table(spark, data_dir, SCORE_LOG).distinct(), mapping)
+
+
 def unreadable_saved_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the earlier runs whose leaderboard is missing or damaged."""
     return saved_runs.unreadable_runs(read_table(spark, data_dir, SAVED_RUNS))
@@ -90,11 +97,9 @@ def unreadable_saved_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_saved_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the leaderboards of earlier runs into one table, and report those that can't be read."""
     runs = read_table(spark, data_dir, SAVED_RUNS)
-    unreadable = fresh_run(spark).table("unreadable_runs")
-    unreadable.write(saved_runs.unreadable_runs(runs))
-    count, example = unreadable.read().agg(F.count("*"), F.min("run_id")).first()
+    count, example = saved_runs.unreadable_runs(runs).agg(F.count("*"), F.min("run_id")).first()
     if count:
-        log.warning("%d run(s), such as %d, have no readable leaderboard; see %s", count, example, unreadable.folder)
+        log.warning("%d run(s), such as %d, have no readable leaderboard; see unreadable_saved_runs", count, example)
     return saved_runs.saved_results(runs)
 
 

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from latewatch.learning.logistic import fit_logistic
+from latewatch.operators.features import FeatureBuilder
 from latewatch.operators.geocoding import SellerProxy
+from latewatch.plans.training import train_on_earliest
 from latewatch.queries.inputs import fresh_run
 from latewatch.session import concurrently
-from latewatch.sources.catalog import read_table, read_tables
+from latewatch.sources.catalog import Sources, read_table, read_tables
 from latewatch.sources.schemas import CUSTOMERS, GEOLOCATION, ORDER_UPDATES, ORDERS, SELLERS
 from latewatch.streaming.feeds import Feed, replay
+from latewatch.streaming.model_quality import ModelQualityMonitor
 from latewatch.streaming.monitors import daily_monitor, lane_monitor
 from latewatch.streaming.orders import OrderMerge, OverdueWatch
 from latewatch.streaming.zip_lookup import ZipLookupStream
@@ -51,6 +55,16 @@ def lane_risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor.result.read().select(*monitor.keys, "orders", "delayed_rate", "avg_late_days")
 
 
+def model_quality_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the feed's orders while they are open, and track by week how the logistic model's calls hold up."""
+    sources, run = Sources.read(spark, data_dir), fresh_run(spark)
+    builder, feed = concurrently(spark, lambda: FeatureBuilder.build(sources), lambda: _order_feed(spark, data_dir))
+    train_on_earliest(builder.feature_table(sources.orders, details=()), fit_logistic, run.model_bundle.folder)
+    monitor = ModelQualityMonitor(builder, sources.orders, run.model_bundle.folder, run.folder)
+    monitor.start(feed).awaitTermination()
+    return monitor.result.read().drop("probabilities")
+
+
 def geo_by_zip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ZIP lookup current while the position fixes arrive in batches."""
     stream = ZipLookupStream(spark, fresh_run(spark).folder)

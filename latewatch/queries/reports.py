@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from latewatch.functions.dates import WEEKDAYS
-from latewatch.operators import lanes, reports
+from latewatch.operators import hotspots, lanes, promises, reports
 from latewatch.operators.features import feature_table
 from latewatch.operators.orders import LABEL
 from latewatch.operators.reports import ViewFilter
 from latewatch.plans import reporting
 from latewatch.plans.feature_store import store_feature_table
 from latewatch.queries.inputs import fresh_run, read_features, read_outcomes
-from latewatch.sources.catalog import Sources
+from latewatch.sources.catalog import Sources, read_table, read_tables
+from latewatch.sources.schemas import CUSTOMERS, GEOLOCATION, ORDERS
 
 # Working-day purchases of the busy seasons, shipped over at most 1,000 km.
 PEAK_SEASON_VIEW = ViewFilter(months=("Feb", "Mar", "Nov", "Dec"), weekdays=WEEKDAYS[:5], max_km=1000.0)
 
+# When the orders were exported; promises before this were due.
+EXPORTED_AT = datetime.datetime(2025, 1, 1)
+
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the months, weekdays, states and greatest distance by which a report can be filtered."""
@@ -79,7 +85,18 @@ def risk_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def seller_catchment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the volume, reach and late share of the area to which each seller is the nearest."""
     sources = Sources.read(spark, data_dir)
-    return reports.seller_catchment_risk(feature_table(sources), sources.sellers)
+    features = feature_table(sources, details=("proxy_seller_id", "customer_unique_id"))
+    return reports.seller_catchment_risk(features, sources.sellers)
+
+
+def sla_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the broken promises of each state and month, undelivered orders included, against the year before."""
+    return promises.sla_report(*read_tables(spark, data_dir, ORDERS, CUSTOMERS), EXPORTED_AT)
+
+
+def late_delivery_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find and rank the connected areas in which late deliveries cluster beyond chance."""
+    return hotspots.late_delivery_hotspots(read_outcomes(spark, data_dir), read_table(spark, data_dir, GEOLOCATION))
 
 
 def top_lanes(spark: SparkSession, data_dir: str) -> DataFrame:

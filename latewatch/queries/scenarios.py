@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from latewatch.learning.feature_sets import ROUTE_INPUTS, WITH_DISTANCE
 from latewatch.learning.logistic import fit_logistic
 from latewatch.operators import scenarios
+from latewatch.operators.drift import input_drift
 from latewatch.operators.features import FeatureBuilder
+from latewatch.operators.geocoding import with_nearest_distance
 from latewatch.operators.scenarios import DEFAULTS, Gazetteer, OrderHistory, validate
+from latewatch.operators.splits import TRAIN, chronological_split, only
 from latewatch.plans import scoring
 from latewatch.plans.feature_store import store_feature_table
 from latewatch.plans.scoring import ScenarioScorer
@@ -18,8 +21,9 @@ from latewatch.plans.training import train_on_earliest
 from latewatch.queries.inputs import fresh_run, read_features
 from latewatch.session import concurrently
 from latewatch.sources.catalog import Sources, read_table
-from latewatch.sources.schemas import SCENARIO_REQUESTS
-from latewatch.streaming.feeds import await_all, replay
+from latewatch.sources.schemas import PURCHASED, SCENARIO_REQUESTS
+from latewatch.sources.scratch import materialize
+from latewatch.streaming.feeds import replay
 from latewatch.streaming.scoring import ScoringStream
 
 
@@ -37,7 +41,7 @@ def _lookups(spark: SparkSession, data_dir: str) -> list[Gazetteer | OrderHistor
     return concurrently(
         spark,
         lambda: Gazetteer.build(sources.geolocation, builder.proxy.geocoder.states),
-        lambda: OrderHistory.build(builder.feature_table(sources.orders)),
+        lambda: OrderHistory.build(builder.feature_table(sources.orders, details=())),
     )
 
 
@@ -47,7 +51,7 @@ def _logistic_scorer(spark: SparkSession, data_dir: str) -> ScenarioScorer:
     builder = FeatureBuilder.build(sources)
     features, _ = concurrently(
         spark,
-        lambda: store_feature_table(builder.feature_table(sources.orders), run),
+        lambda: store_feature_table(builder.feature_table(sources.orders, details=()), run),
         lambda: store_gazetteer(sources.geolocation, run, builder.proxy.geocoder.states),
     )
     concurrently(
@@ -103,10 +107,39 @@ def score_scenario_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: _logistic_scorer(spark, data_dir), lambda: replay(_requests(spark, data_dir))
     )
     stream = ScoringStream(spark, scorer, fresh_run(spark).folder)
-    await_all(stream.start(feed))
+    stream.start(feed).awaitTermination()
     return stream.scores().drop("threshold")
 
 
 def scenario_lead_time_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each request the shortest promised lead time that the logistic model calls on time."""
     return _logistic_scorer(spark, data_dir).safe_lead_times(_requests(spark, data_dir).distinct())
+
+
+def explain_scenario_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much each input raises or lowers a request's chance of delay, and name the main reason."""
+    return _logistic_scorer(spark, data_dir).explain(_requests(spark, data_dir).distinct())
+
+
+def scenario_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the requests' inputs lie from those of the training orders.
+
+    Requests state their seller, so `nearest_distance_km` shows what their distance would be by training's rule.
+    """
+    sources = Sources.read(spark, data_dir)
+    builder = FeatureBuilder.build(sources)
+    features, geocoder = builder.feature_table(sources.orders, details=()), builder.proxy.geocoder
+    split, *lookups = concurrently(
+        spark,
+        lambda: chronological_split(WITH_DISTANCE.select(features, PURCHASED)),
+        lambda: Gazetteer.build(sources.geolocation, geocoder.states),
+        lambda: OrderHistory.build(features),
+    )
+    requests = scenarios.scenario_features(_validated(spark, data_dir), *lookups)
+    requests = materialize(requests.select("scenario_id", *WITH_DISTANCE.columns), "request-inputs")
+    return input_drift(
+        only(split, TRAIN).withColumn("nearest_distance_km", F.col("distance_km")),
+        with_nearest_distance(requests, sources.sellers, geocoder, "scenario_id"),
+        numeric=[*WITH_DISTANCE.numeric, "nearest_distance_km"],
+        texts=WITH_DISTANCE.categorical,
+    )

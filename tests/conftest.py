@@ -3,14 +3,31 @@
 from __future__ import annotations
 
 import os
+import sys
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from latewatch.learning.boosting import fit_boosted_trees
+from latewatch.learning.training_set import TrainingSet
 from latewatch.operators.geocoding import SellerProxy
 from latewatch.operators.spatial import EXACT
+from latewatch.operators.splits import TEST, TRAIN, chronological_split, only
+from latewatch.queries.inputs import read_features
+from latewatch.queries.registry import named_queries
 from latewatch.session import build_session
 from tests import marketplace
-from tests.helpers import setting
+from tests.helpers import setting, with_checked_columns
+
+
+def pytest_configure():
+    """Whichever test runs a named query also checks its column types."""
+    for name, query in named_queries().items():
+        setattr(sys.modules[query.__module__], name, with_checked_columns(query))
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda test: "full_models" in test.fixturenames)
 
 
 @pytest.fixture(scope="session")
@@ -70,3 +87,22 @@ def seller_search_once_per_folder():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(SellerProxy, "build", remembered)
         yield
+
+
+@pytest.fixture(scope="session")
+def full_models(spark):
+    """By scale, the pending fit of all 800 trees and the held-out orders."""
+    folders = {scale: os.path.join(os.environ["TEST_DATA_DIR"], scale) for scale in ("sf0.1", "sf0.01")}
+    splits = {scale: chronological_split(read_features(spark, folder)) for scale, folder in folders.items()}
+    with ThreadPoolExecutor() as pool:
+        yield {
+            scale: (pool.submit(fit_boosted_trees, TrainingSet.prepare(only(split, TRAIN))), only(split, TEST))
+            for scale, split in splits.items()
+        }
+
+
+@pytest.fixture(scope="session", autouse=True)
+def full_models_start_first(request):
+    """Those fits take minutes but few cores, so they run beside the other tests and are looked at last."""
+    if any("full_models" in test.fixturenames for test in request.session.items):
+        request.getfixturevalue("full_models")

@@ -3,16 +3,44 @@
 from __future__ import annotations
 
 import math
+import re
 from contextlib import contextmanager
+from functools import wraps
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
 
+from latewatch.learning import boosting
 from latewatch.queries import plain_sql
 
+_LISTED = re.sub(r"\n +", " ", Path(__file__).with_name("query_columns.txt").read_text())
+QUERY_COLUMNS = dict(re.findall(r"^(\w+): (.*)", _LISTED, re.MULTILINE))
+
+
+def with_checked_columns(query):
+    """The query, made to assert the names and types of its columns."""
+
+    @wraps(query)
+    def checked(spark, data_dir):
+        result = query(spark, data_dir)
+        assert ", ".join(map(" ".join, result.dtypes)) == QUERY_COLUMNS[query.__name__]
+        return result
+
+    return checked
+
+
+@contextmanager
+def few_trees(trees: int = 6):
+    """Cut boosting short, where a test is about the job around it."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(boosting, "GBTClassifier", lambda **settings: GBTClassifier(**settings | {"maxIter": trees}))
+        yield
+
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in frame.toArrow().to_pylist()]
