@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.operators.joins import join_lookup
 from latewatch.sources.scratch import materialize
 
 BROADCAST_ROWS = 500_000
@@ -32,13 +33,17 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def as_lookup(stored: DataFrame) -> DataFrame:
-    """Prepare stored rows of bounded width for a join: broadcast if they are few, else shuffled.
-
-    A shuffled join of stored tables is one whose hot partitions adaptive execution splits.
-    """
+    """Prepare stored rows of bounded width for a join on ids: broadcast if they are few, else shuffled."""
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def look_up(rows: DataFrame, stored: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join on a key that may be hot, to stored rows of bounded width: broadcast if they are few, else salted."""
+    if stored.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), key, how)
+    return join_lookup(rows, stored, [key], spread_by, how)
+
+
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `doc_id` is not among the ids."""
     listed = as_lookup(store(ids.select("doc_id"), "removed-ids"))

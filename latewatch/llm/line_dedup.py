@@ -16,7 +16,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewatch.llm.cluster import FREE_SHUFFLE_FILES, as_lookup, store, switched_on
+from latewatch.llm.cluster import FREE_SHUFFLE_FILES, look_up, store, switched_on
 from latewatch.llm.matches import let
 from latewatch.llm.shared_files import qualified
 from latewatch.llm.texts import whole_text
@@ -128,7 +128,7 @@ def strip_repeated_lines(docs: DataFrame, lines: DataFrame, index: LineIndex, co
 
     All rows and columns stay. With `counts`, `n_lines` (before) and `n_dropped` are added or replaced.
     """
-    doomed = lines.join(as_lookup(store(index.repeated(), "repeated-lines")), "key").where("doc_id != owner")
+    doomed = look_up(lines, store(index.repeated(), "repeated-lines"), "key", "doc_id").where("doc_id != owner")
     drops = store(doomed.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("numbers")), "line-drops")
     text, dropped = whole_text(docs["text"]), F.coalesce(drops["numbers"], F.array().cast("array<int>"))
 

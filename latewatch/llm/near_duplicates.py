@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -24,11 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.llm.arrays import bounds_of, find, gram_hashes, ranges, tally
-from latewatch.llm.cluster import as_lookup, store, without_ids
+from latewatch.llm.cluster import as_lookup, look_up, store, without_ids
 from latewatch.llm.hash_shuffle import CELLS, HashShuffle, shard_bits
 from latewatch.llm.texts import BLOCK_BYTES, Words, blocks, texts_of
 from latewatch.llm.weighted_sampling import WeightedSampler
 from latewatch.operators.components import LINKS, components
+from latewatch.operators.joins import join_lookup
 
 SKETCHES = "doc_id long, text_hash long, size int, mass double, digest binary, bands array<long>, frequencies binary"
 SLICE_BYTES = 2 << 20
@@ -95,7 +95,7 @@ def near_duplicate_classes(
     sketches = store(sketched, "sketches")
 
     by_digest = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("rows"))
-    marked = sketches.join(as_lookup(store(by_digest.where("rows > 1"), "copied-texts")), "digest", "left")
+    marked = look_up(sketches, store(by_digest.where("rows > 1"), "copied-texts"), "digest", "doc_id", "left")
     copies = marked.where("doc_id != original").select("doc_id", "original")
     distinct = marked.where("original IS NULL OR doc_id = original")
 
@@ -106,9 +106,9 @@ def near_duplicate_classes(
     candidates = store(candidates, "candidate-texts")
 
     groups = components(store(copies.union(_pivot_links(members, candidates, similarity)), "pivot-links"))
-    outsiders = _split_buckets(members, groups, slice_bytes)
-    if not outsiders.isEmpty():
-        groups = components(store(groups.union(_remaining_links(outsiders, candidates, similarity)), "all-links"))
+    sliced = _split_buckets(members, groups, slice_bytes)
+    if not sliced.isEmpty():
+        groups = components(store(groups.union(_remaining_links(sliced, candidates, similarity)), "all-links"))
 
     classes = as_lookup(groups.withColumnRenamed("node", "doc_id"))
     placed = texts_of(docs).join(classes, "doc_id", "left")
@@ -171,8 +171,8 @@ def _bucket_members(sketches: DataFrame) -> DataFrame:
     placed = sketches.select("doc_id", "size", "mass", F.posexplode("bands").alias("band", "bucket"))
     lightest = F.min_by("doc_id", F.struct("mass", "doc_id"))
     buckets = placed.groupBy("bucket").agg(F.count("*").alias("members"), lightest.alias("pivot"))
-    shared = as_lookup(store(buckets.where("members > 1"), "shared-buckets"))
-    return store(placed.join(shared, "bucket").where("doc_id != pivot").drop("mass"), "bucket-members")
+    shared = store(buckets.where("members > 1"), "shared-buckets")
+    return store(look_up(placed, shared, "bucket", "doc_id").where("doc_id != pivot").drop("mass"), "bucket-members")
 
 
 def _pivot_links(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -190,8 +190,8 @@ def _pivot_links(members: DataFrame, candidates: DataFrame, similarity: Similari
                 yield pairs.select(["doc_id", "pivot"]).filter(linked).rename_columns(["node", "root"])
 
     pivots = candidates.select("doc_id", "text", "frequencies").toDF("pivot", "pivot_text", "pivot_frequencies")
-    pairs = members.select("doc_id", "pivot").distinct().join(candidates.drop("bands"), "doc_id").join(pivots, "pivot")
-    return pairs.mapInArrow(verify, LINKS)
+    pairs = join_lookup(members.select("doc_id", "pivot").distinct(), pivots, ["pivot"], "doc_id", how="inner")
+    return pairs.join(candidates.drop("bands"), "doc_id").mapInArrow(verify, LINKS)
 
 
 def _split_buckets(members: DataFrame, groups: DataFrame, slice_bytes: int) -> DataFrame:
@@ -199,11 +199,9 @@ def _split_buckets(members: DataFrame, groups: DataFrame, slice_bytes: int) -> D
 
     Members outside the pivot's group fill the slices below `outer_slices`, and the others the rest.
     """
-    groups = as_lookup(groups)
     grouped = (
-        members.where("members > 2")
-        .join(groups.toDF("doc_id", "root"), "doc_id", "left")
-        .join(groups.toDF("pivot", "pivot_root"), "pivot", "left")
+        look_up(members.where("members > 2"), groups.toDF("pivot", "pivot_root"), "pivot", "doc_id", "left")
+        .join(as_lookup(groups.toDF("doc_id", "root")), "doc_id", "left")
         .withColumn("group", F.coalesce("root", "doc_id"))
         .withColumn("outside", F.col("group") != F.coalesce("pivot_root", "pivot"))
     )
@@ -214,7 +212,7 @@ def _split_buckets(members: DataFrame, groups: DataFrame, slice_bytes: int) -> D
         F.ceil(F.sum(F.when(outside, size).otherwise(0)) / slice_bytes).alias("outer_slices"),
         F.ceil(F.sum(F.when(outside, 0).otherwise(size)) / slice_bytes).alias("inner_slices"),
     )
-    mixed = grouped.join(as_lookup(store(buckets.where("mixed"), "mixed-buckets")), "bucket")
+    mixed = look_up(grouped, store(buckets.where("mixed"), "mixed-buckets"), "bucket", "doc_id")
     outer, inner = F.pmod(F.xxhash64("doc_id"), "outer_slices"), F.pmod(F.xxhash64("doc_id"), "inner_slices")
     return store(mixed.withColumn("slice", F.when(outside, outer).otherwise(inner + F.col("outer_slices"))), "slices")
 
@@ -224,8 +222,7 @@ def _remaining_links(sliced: DataFrame, candidates: DataFrame, similarity: Simil
     partners = F.col("outer_slices") + F.when(F.col("outside"), F.col("inner_slices")).otherwise(0)
     met = sliced.join(candidates, "doc_id").withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     tiles = met.withColumns({"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")})
-    link = partial(_link_tile, similarity=similarity)
-    return tiles.groupBy("bucket", "band", "low", "high").applyInArrow(lambda tile: link(tile), LINKS)
+    return tiles.groupBy("bucket", "band", "low", "high").applyInArrow(lambda tile: _link_tile(tile, similarity), LINKS)
 
 
 def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:

@@ -1,7 +1,7 @@
 """Finding personal data by bootstrapping from strict formats to the contexts they appear in.
 
 Well-formed e-mail addresses, IP addresses, card numbers and phone numbers are the seeds. The words around
-them become patterns. Spark scores the graph of patterns and instances in rounds: a pattern earns trust
+them become patterns. Spark scores the graph of patterns and instances iteratively: a pattern earns trust
 from its known instances, and passes it on to identifiers that no format recognises, which in turn vouch
 for further patterns (after Agichtein and Gravano, 2000). Everything is a native DataFrame operation.
 """
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.llm.cluster import as_lookup, store
+from latewatch.llm.cluster import look_up, store
 from latewatch.llm.matches import let, matches, running
 from latewatch.llm.texts import whole_text
 
@@ -60,13 +60,14 @@ class Bootstrap:
 
     A pattern's confidence in a kind is the summed score of its instances of that kind, divided by its number
     of instances plus `prior`; an instance that is still unknown counts as only `unknown_weight`. Patterns of
-    at least `min_confidence` give their unknown instances that confidence as a score, for up to `rounds`.
+    at least `min_confidence` give their unknown instances that confidence as a score. This is repeated
+    until nothing new is found, or `iterations` times, which keeps the meaning from drifting.
     """
 
     min_confidence: float = 0.75
     unknown_weight: float = 0.5
     prior: float = 1.0
-    rounds: int = 4
+    iterations: int = 4
 
 
 def find_personal_data(docs: DataFrame, bootstrap: Bootstrap | None = None) -> DataFrame:
@@ -84,7 +85,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap | None = None) -> D
     edges = mentions.select(F.explode("patterns").alias("pattern"), "instance", "kind").distinct()
     learnt = discover_instances(store(edges, "pattern-graph"), bootstrap or Bootstrap())
 
-    located = mentions.where("kind IS NULL").drop("kind").join(as_lookup(learnt), "instance")
+    located = look_up(mentions.where("kind IS NULL").drop("kind"), learnt, "instance", "doc_id")
     discovered = located.groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).agg(
         F.collect_set(F.struct("start", "kind", "end", "score")).alias("discovered")
     )
@@ -108,15 +109,15 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap | None = None) -> D
 def discover_instances(edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """Score a graph of distinct `pattern`, `instance` and seed `kind`; returns new instances with kind and score."""
     learnt = edges.select("instance", "kind", F.lit(1.0).alias("score")).where(F.lit(False))
-    for _ in range(bootstrap.rounds):
-        scored = edges.join(as_lookup(learnt.withColumnRenamed("kind", "learnt_kind")), "instance", "left").select(
+    for _ in range(bootstrap.iterations):
+        scored = look_up(edges, learnt.withColumnRenamed("kind", "learnt_kind"), "instance", "pattern", "left").select(
             "pattern",
             "instance",
             F.coalesce("kind", F.col("learnt_kind") - len(SEEDS)).alias("kind"),
             F.coalesce("score", F.lit(1.0)).alias("score"),
         )
-        trusted = as_lookup(store(_trusted_patterns(scored, bootstrap), "trusted-patterns"))
-        vouched_for = scored.where("kind IS NULL").join(trusted, "pattern")
+        trusted = store(_trusted_patterns(scored, bootstrap), "trusted-patterns")
+        vouched_for = look_up(scored.where("kind IS NULL"), trusted, "pattern", "instance")
         offers = vouched_for.groupBy("instance").agg(F.max("best").alias("best"))
         new = offers.select("instance", (len(SEEDS) - F.col("best.rank")).alias("kind"), "best.score")
         if (new := store(new, "learnt-instances")).isEmpty():

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from latewatch.llm.arrays import bounds_of, chain, owners, tally
 from latewatch.llm.chain_crf import fit_chain, forward_backward
-from latewatch.llm.cluster import as_lookup, store
+from latewatch.llm.cluster import as_lookup, look_up, store
 from latewatch.llm.fitting import collect_within, draw
 from latewatch.llm.texts import Words, blocks, hash_spans, per_block, record, texts_of, whole_text
 from latewatch.sources import files
@@ -113,10 +113,10 @@ def mark_spans(
     evidence = hits * (F.log(hits / F.col("n")) - math.log(toxic_share))
     evidence += F.when(misses > 0, misses * (F.log(misses / F.col("n")) - math.log1p(-toxic_share))).otherwise(0)
     suspects = counted.where((hits >= min_texts) & (hits >= max(min_precision, toxic_share) * F.col("n")))
-    suspects = as_lookup(store(suspects.select("word", evidence.alias("evidence")), "suspect-words"))
+    suspects = store(suspects.select("word", evidence.alias("evidence")), "suspect-words")
 
     toxic = labelled.where("toxic = 1")
-    held = toxic.select("doc_id", word).join(suspects, "word").groupBy("doc_id")
+    held = look_up(toxic.select("doc_id", word), suspects, "word", "doc_id").groupBy("doc_id")
     held = held.agg(F.collect_list(F.struct("word", "evidence")).alias("held"), F.max("evidence").alias("strongest"))
     blamed = F.filter("held", lambda suspect: 2 * suspect.evidence >= F.col("strongest"))["word"].alias("blamed")
     accused = toxic.join(held.select("doc_id", blamed), "doc_id")

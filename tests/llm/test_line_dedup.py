@@ -41,7 +41,7 @@ def test_repeated_lines_go_however_the_corpus_is_batched(spark, batches, min_doc
     assert_same_rows(found.select("doc_id", "text", "n_lines", "n_dropped"), expected)
 
 
-def test_an_index_survives_stops_replays_and_any_order_of_batches(spark, tmp_path, monkeypatch):
+def test_an_index_survives_stops_replays_and_any_order_of_batches(spark, tmp_path, monkeypatch, only_shuffles):
     docs, joins, write_run = documents(spark, ROWS), [], LineIndex._write_run
     lines = line_hashes(docs)
     monkeypatch.setattr(LineIndex, "_write_run", lambda *a: joins.append(plan_of(a[1])) or write_run(*a))

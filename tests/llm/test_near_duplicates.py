@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from latewatch.llm import cluster, queries
+from latewatch.llm import queries
 from latewatch.llm.arrays import mix
 from latewatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from latewatch.llm.weighted_sampling import WeightedSampler
@@ -64,8 +64,7 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, families):
     assert_same_rows(near_duplicate_classes(documents(spark, families.items())), expected)
 
 
-def test_crowded_buckets_lose_no_link_in_small_tiles(spark, families, without_broadcasts, monkeypatch):
-    monkeypatch.setattr(cluster, "BROADCAST_ROWS", -1)
+def test_crowded_buckets_lose_no_link_in_small_tiles(spark, families, only_shuffles):
     loose = WeightedSampler(bands=8, rows=1)
     found = near_duplicate_classes(documents(spark, families.items()), sampler=loose, slice_bytes=6000)
     assert_same_rows(found, classes_by_hand(families))

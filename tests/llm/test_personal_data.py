@@ -50,7 +50,7 @@ def test_seeds_are_what_the_plain_formats_match(spark):
     pieces += ["1.2.3.4", "4111 1111 1111 1111", "+1 (555) 010-2030", "000000000000", "٣"]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", "+000000000000@a.b", "1.2.3.4.5.6.7.8", "mail é a@b.cd, 9.9.9.9 " * 400]
     texts += ["".join(dice.choices(pieces, k=dice.randrange(25))) for _ in range(1500)]
-    assert spans_of(spark, texts, rounds=0) == list(map(seeds_by_hand, texts))
+    assert spans_of(spark, texts, iterations=0) == list(map(seeds_by_hand, texts))
 
 
 def test_long_runs_cost_neither_the_stack_nor_quadratic_time(spark):
@@ -60,20 +60,20 @@ def test_long_runs_cost_neither_the_stack_nor_quadratic_time(spark):
     assert list(map(len, found)) == [1, 1, 1, 2]
 
 
-@pytest.mark.parametrize("rounds", [1, 4])
-def test_contexts_of_seeds_lead_to_unseen_identifiers(spark, rounds):
+@pytest.mark.parametrize("iterations", [1, 4])
+def test_contexts_of_seeds_lead_to_unseen_identifiers(spark, iterations):
     seeds = [f"Please call me on +1 202 555 {number:04} today" for number in range(40)]
     near = [f"Please call me on (020) 7946-{number:04} today" for number in range(12)]
     vouching = [f"Switchboard: (020) 7946-{number:04}" for number in range(12)]
     far, harmless = ["Switchboard: 555 0199"], [f"Invoice {number} was paid" for number in range(770_000, 770_030)]
-    found = spans_of(spark, seeds + near + vouching + far + harmless + seeds[:1] * 50, rounds=rounds)
+    found = spans_of(spark, seeds + near + vouching + far + harmless + seeds[:1] * 50, iterations=iterations)
     assert found[0] == [("phone", 18, 33)] and found[40:52] == [[("phone_like", 18, 33)]] * 12
     assert found[52:64] == [[("phone_like", 13, 28)]] * 12
-    assert found[64] == ([("phone_like", 13, 21)] if rounds > 1 else [])
+    assert found[64] == ([("phone_like", 13, 21)] if iterations > 1 else [])
     assert not any(found[65:95])
 
 
-def test_copies_of_one_seed_prove_no_pattern(spark):
+def test_copies_of_one_seed_prove_no_pattern(spark, only_shuffles):
     rows = [(1, "write to a@b.cd now")] * 50 + [(None, "write to user77 now"), (None, None)]
     found = [(number, len(spans)) for number, spans in find_personal_data(documents(spark, rows)).collect()]
     assert sorted(found, key=repr) == [(1, 1)] * 50 + [(None, 0)] * 2

@@ -64,7 +64,7 @@ def test_a_reloaded_model_finds_held_out_spans(spark, model, tmp_path):
         assert (found[number].score >= 0.5) == bool(spans) and (found[number].score > 0) == bool((text or "").strip())
 
 
-def test_document_labels_are_traced_to_the_offending_words(spark):
+def test_document_labels_are_traced_to_the_offending_words(spark, only_shuffles):
     dice = random.Random(13)
     cases = [marked_text(dice, ["zorp", "blërgh", *[""] * 6][number % 8]) for number in range(400)]
     docs = documents(spark, [(n, cases[n % 400][0]) for n in [*range(400), 400, 800, 800]] + [(-1, None)])
