@@ -7,21 +7,27 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def draw(rows: DataFrame, count: int) -> DataFrame:
-    """At most `count` rows, chosen by a hash of `doc_id`: the same ones however the rows are partitioned."""
-    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
+    """At most `count` distinct narrow rows, chosen by their hash: the same ones however they are partitioned."""
+    return rows.distinct().orderBy(F.xxhash64(*rows.columns)).limit(count)
 
 
-def collect_within(drawn: DataFrame, max_bytes: int) -> pa.Table:
-    """Fetch drawn documents, each one whole, until their texts would exceed `max_bytes`."""
-    size = F.octet_length("text")
-    so_far = Window.orderBy(F.xxhash64("doc_id"), "text").rowsBetween(Window.unboundedPreceding, 0)
-    fitting = drawn.where(size <= max_bytes // 4).withColumn("bytes_so_far", F.sum(size).over(so_far))
-    return fitting.where(F.col("bytes_so_far") <= max_bytes).drop("bytes_so_far").toArrow()
+def bounded_sample(rows: DataFrame, max_documents: int, max_bytes: int) -> pa.Table:
+    """Fetch a repeatable sample of distinct rows, each with its whole `text`, within both bounds.
+
+    Rows are chosen by their hashes and sizes alone, so no task ever holds more text than that. A text of
+    over a quarter of `max_bytes` would crowd out the others and is never chosen. The rows are read twice.
+    """
+    keyed = rows.withColumn("row_key", F.xxhash64(*rows.columns))
+    sizes = keyed.select("row_key", F.octet_length("text").alias("size")).where(F.col("size") <= max_bytes // 4)
+    drawn = draw(sizes, max_documents).toArrow()
+    chosen = drawn.select(["row_key"]).filter(pa.array(np.cumsum(drawn["size"].to_numpy()) <= max_bytes))
+    wanted = F.broadcast(rows.sparkSession.createDataFrame(chosen, "row_key long"))
+    return keyed.join(wanted, "row_key").distinct().toArrow().sort_by("row_key").select(rows.columns)
 
 
 def minimize(

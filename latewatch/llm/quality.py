@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.llm.arrays import chain, owners, tally
-from latewatch.llm.fitting import collect_within, draw, minimize
+from latewatch.llm.fitting import bounded_sample, draw, minimize
 from latewatch.llm.texts import Words, blocks, flat_bytes, per_block, record, texts_of
 from latewatch.sources import files
 
@@ -57,8 +57,8 @@ class QualityModel:
         """
         texts = texts_of(docs)
         graded = ratings.select(F.col("doc_id").cast("long"), F.col(grade_column).cast("double").alias("grade"))
-        drawn = draw(graded.dropna().join(texts, "doc_id", "left_semi").distinct(), max_documents)
-        sample = collect_within(draw(texts.join(F.broadcast(drawn), "doc_id").distinct(), max_documents), max_bytes)
+        drawn = draw(graded.dropna().join(texts, "doc_id", "left_semi"), max_documents)
+        sample = bounded_sample(texts.join(F.broadcast(drawn), "doc_id"), max_documents, max_bytes)
         grades, levels = np.unique(sample["grade"].to_numpy(), return_inverse=True)
         if len(grades) < 2:
             return cls(grades, np.empty(0), np.zeros(1 << FEATURE_BITS))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from latewatch.llm.arrays import bounds_of, chain, owners, tally
 from latewatch.llm.chain_crf import fit_chain, forward_backward
 from latewatch.llm.cluster import as_lookup, look_up, store
-from latewatch.llm.fitting import collect_within, draw
+from latewatch.llm.fitting import bounded_sample
 from latewatch.llm.texts import Words, blocks, hash_spans, per_block, record, texts_of, whole_text
 from latewatch.sources import files
 
@@ -47,8 +47,8 @@ class ToxicityModel:
         """
         rows = marked.select("doc_id", whole_text("text").alias("text"), "spans")
         has_spans = F.coalesce(F.size("spans") > 0, F.lit(False))
-        halves = [draw(rows.where(side), max_documents // 2) for side in (has_spans, ~has_spans)]
-        sample = pa.concat_tables(collect_within(half, max_bytes // 2) for half in halves)
+        halves = rows.where(has_spans), rows.where(~has_spans)
+        sample = pa.concat_tables(bounded_sample(half, max_documents // 2, max_bytes // 2) for half in halves)
         words = Words.plain(sample["text"].combine_chunks())
         tags = _tags(words, sample["spans"].to_pylist())
         if not tags.any():
