@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from latewatch.llm.fitting import minimize
+from latewatch.llm.fitting import minimize, used_slots
 
 _MAX_LOGIT = 60
 
@@ -67,18 +67,19 @@ def fit_chain(
     features: np.ndarray, tags: np.ndarray, bounds: np.ndarray, n_features: int, penalty: float
 ) -> tuple[np.ndarray, float]:
     """The weights and coupling of greatest penalised likelihood; `features` has a column of slots per token."""
+    used, features = used_slots(features)
     tagged_pairs = np.append(False, tags[:-1] & tags[1:])
     tagged_pairs[bounds[bounds < len(tags)]] = False
-    observed = np.append(np.bincount(features[:, tags].ravel(), minlength=n_features), tagged_pairs.sum())
+    observed = np.append(np.bincount(features[:, tags].ravel(), minlength=len(used)), tagged_pairs.sum())
     # Features differ in frequency a millionfold; measuring each in its own unit lets the descent treat them alike.
     unit = 1 / np.sqrt(1 + observed)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point * unit
         posterior = forward_backward(sum(weights[slots] for slots in features), weights[-1], bounds)
-        expected = sum(np.bincount(slots, posterior.marginals, n_features) for slots in features)
+        expected = sum(np.bincount(slots, posterior.marginals, len(used)) for slots in features)
         loss = posterior.log_partition - observed @ weights + penalty * (weights @ weights) / 2
         return loss, (np.append(expected, posterior.expected_pairs) - observed + penalty * weights) * unit
 
-    weights = minimize(objective, np.zeros(n_features + 1), tolerance=1e-4) * unit
-    return weights[:-1], float(weights[-1])
+    weights = minimize(objective, np.zeros(len(used) + 1), tolerance=1e-4) * unit
+    return np.bincount(used, weights[:-1], n_features), float(weights[-1])

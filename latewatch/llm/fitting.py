@@ -30,6 +30,13 @@ def bounded_sample(rows: DataFrame, max_documents: int, max_bytes: int) -> pa.Ta
     return keyed.join(wanted, "row_key").distinct().toArrow().sort_by("row_key").select(rows.columns)
 
 
+def used_slots(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed slots that occur, and each occurrence's place among them. The weights of all others stay 0."""
+    used = np.zeros(slots.max() + 1, bool)
+    used[slots] = True
+    return np.flatnonzero(used), (np.cumsum(used, dtype=slots.dtype) - 1)[slots]
+
+
 def minimize(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
     start: np.ndarray,

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.llm.arrays import chain, owners, tally
-from latewatch.llm.fitting import bounded_sample, draw, minimize
+from latewatch.llm.fitting import bounded_sample, draw, minimize, used_slots
 from latewatch.llm.texts import Words, blocks, flat_bytes, per_block, record, texts_of
 from latewatch.sources import files
 
@@ -159,7 +159,7 @@ def _solve(texts: pa.Array, levels: np.ndarray, penalty: float) -> tuple[np.ndar
     """The thresholds and weights of greatest penalised likelihood."""
     parts = [(rows + block.start, *rest) for block in blocks(texts) for rows, *rest in [_features(texts[block])]]
     rows, slots, values = (np.concatenate(column) for column in zip(*parts, strict=True))
-    n_thresholds = levels.max()
+    n_thresholds, (used, slots) = levels.max(), used_slots(slots)
 
     def thresholds_of(point: np.ndarray) -> np.ndarray:
         """The first threshold and the logarithms of the gaps are free, which keeps the thresholds in order."""
@@ -173,5 +173,5 @@ def _solve(texts: pa.Array, levels: np.ndarray, penalty: float) -> tuple[np.ndar
         by_weight = np.bincount(slots, by_merit[rows] * values, len(weights)) + penalty * weights
         return loss + penalty * (weights @ weights) / 2, np.concatenate([by_gap, by_weight])
 
-    best = minimize(objective, np.zeros(n_thresholds + (1 << FEATURE_BITS)))
-    return thresholds_of(best), best[n_thresholds:]
+    best = minimize(objective, np.zeros(n_thresholds + len(used)))
+    return thresholds_of(best), np.bincount(used, best[n_thresholds:], 1 << FEATURE_BITS)
