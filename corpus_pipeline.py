@@ -6,6 +6,8 @@ Its result is written as Parquet before the next one starts, so a lost executor
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from latewatch.llm.line_dedup import drop_repeated_lines
 from latewatch.llm.near_duplicates import drop_near_duplicates
 from latewatch.llm.quality import QualityModel
 from latewatch.llm.queries import GOOD_GRADE, read, tokenizer_file
+from latewatch.session import build_session
+from latewatch.sources.store import StoredTable
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and store the encoded documents."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder to write")
+    options, spark = parser.parse_args(), build_session()
+    StoredTable(spark, options.output).write(run(spark, options.input))
+
+
+if __name__ == "__main__":
+    main()
