@@ -6,17 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.learning.bundle import ModelBundle
-from latewatch.learning.feature_sets import WITH_DISTANCE
 from latewatch.learning.logistic import fit_logistic
-from latewatch.learning.training_set import TrainingSet
 from latewatch.operators.evaluation import classification_metrics
 from latewatch.operators.features import feature_table
-from latewatch.operators.splits import TEST, TRAIN, chronological_split, only
 from latewatch.plans.feature_store import refresh_feature_table, store_feature_table
 from latewatch.plans.run_folder import RunFolder
+from latewatch.plans.training import fit_on_earliest
 from latewatch.session import concurrently, small_table
 from latewatch.sources.catalog import Sources
-from latewatch.sources.schemas import PURCHASED
 from latewatch.sources.scratch import materialize
 
 TRIAL_SCHEMA = (
@@ -37,13 +34,13 @@ def retrain_and_promote(sources: Sources, updates: DataFrame, serving_folder: st
     run = RunFolder(spark, serving_folder)
     serving = run.model_bundle.folder
     if not run.model_bundle.exists():
-        first, _ = _fit_on_earliest(store_feature_table(feature_table(sources), run))
+        first, _ = fit_on_earliest(store_feature_table(feature_table(sources), run), fit_logistic)
         first.save(spark, serving, build=run.feature_table.note("build"))
     incumbent = ModelBundle.load(spark, serving)
     if incumbent.trained_on is None:
         raise ValueError(f"the bundle in {serving} doesn't say which orders it learnt from, so no test can be fair")
 
-    candidate, latest = _fit_on_earliest(refresh_feature_table(sources, updates, run))
+    candidate, latest = fit_on_earliest(refresh_feature_table(sources, updates, run), fit_logistic)
     unseen = materialize(latest.join(incumbent.trained_on, "order_id", "left_anti"), "unseen-orders")
     old, new, _ = concurrently(
         spark,
@@ -61,12 +58,6 @@ def retrain_and_promote(sources: Sources, updates: DataFrame, serving_folder: st
     return trial.read()
 
 
-def _fit_on_earliest(features: DataFrame) -> tuple[ModelBundle, DataFrame]:
-    split = chronological_split(WITH_DISTANCE.select(features, PURCHASED))
-    train = only(split, TRAIN)
-    return ModelBundle(fit_logistic(TrainingSet.prepare(train)), trained_on=train), only(split, TEST)
-
-
 def _trial(bundle: ModelBundle, orders: DataFrame) -> dict[str, float]:
     measured = classification_metrics(bundle.model.score(orders), [], bundle.decision_threshold).fillna(0)
     late = F.col("true_positive") + F.col("false_negative")

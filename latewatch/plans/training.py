@@ -109,11 +109,17 @@ def _metadata(comparison: Comparison) -> dict[str, Any]:
     }
 
 
+def fit_on_earliest(features: DataFrame, fit: Callable[[TrainingSet], DelayModel]) -> tuple[ModelBundle, DataFrame]:
+    """Fit one model on the earliest 80% of orders. Returns its bundle and the held-out orders."""
+    split = chronological_split(WITH_DISTANCE.select(features, PURCHASED))
+    train = only(split, TRAIN)
+    return ModelBundle(fit(TrainingSet.prepare(train)), trained_on=train), only(split, TEST)
+
+
 def train_on_earliest(
     features: DataFrame, fit: Callable[[TrainingSet], DelayModel], bundle_folder: str
 ) -> tuple[DelayModel, DataFrame]:
     """Fit one model on the earliest 80% of orders and save it. Returns it and the held-out orders."""
-    split = chronological_split(WITH_DISTANCE.select(features, PURCHASED))
-    model = fit(TrainingSet.prepare(only(split, TRAIN)))
-    ModelBundle(model).save(features.sparkSession, bundle_folder)
-    return model, only(split, TEST)
+    bundle, held_out = fit_on_earliest(features, fit)
+    bundle.save(features.sparkSession, bundle_folder)
+    return bundle.model, held_out

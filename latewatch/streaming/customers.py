@@ -32,9 +32,10 @@ class CustomerIndex:
 
 
 def _fingerprint(rows: DataFrame) -> str | None:
-    """Names the files behind a table, their size and their age; None if it has none."""
+    """Names a table by its plan and by its files, their size and their age; None if it has none."""
     if not (paths := sorted(rows.inputFiles())):
         return None
     system, location = files.resolve(rows.sparkSession, paths[-1])
-    facts = (paths, rows.columns, scanned_bytes(rows), system.getFileStatus(location).getModificationTime())
+    plan = rows._jdf.queryExecution().analyzed().canonicalized().toString()
+    facts = (paths, plan, scanned_bytes(rows), system.getFileStatus(location).getModificationTime())
     return hashlib.sha256(repr(facts).encode()).hexdigest()

@@ -29,6 +29,10 @@ def test_from_four_csv_files_to_scores(spark, latewatch, tiny_dir, tmp_path, cap
         return StoredTable(spark, str(folder)).read()
 
     latewatch("load-exports", raw, tables)
+    latewatch("load-exports", raw, tmp_path / "joined", "--multiline")
+    latewatch("report-promises", tmp_path / "joined", out, "--cut-off", "2025-01-01")
+    assert_matches_sql(stored(out / "sla_report"), "sla_report", tiny_dir)
+
     latewatch("build-features", tables, run, "--csv")
     assert_matches_sql(stored(run / "feature_table_csv"), "feature_table", tiny_dir)
 
@@ -61,3 +65,14 @@ def test_following_a_feed(spark, latewatch, awkward_dir, tmp_path, command, tabl
     inputs, result = ([awkward_dir], "shop_orders") if table is ORDER_UPDATES else ([], "zip_lookup")
     latewatch(command, *inputs, tmp_path, "--feed", tmp_path / "feed")
     assert_matches_sql(StoredTable(spark, str(tmp_path / result)).read(), statement, awkward_dir)
+
+
+def test_a_promoted_model_is_explained_and_watched(spark, latewatch, awkward_dir, tmp_path):
+    run, out, updates = tmp_path / "run", tmp_path / "out", marketplace.awkward_tables()["order_updates"]
+    marketplace.write_file(tmp_path / "feed" / "0.parquet", ORDER_UPDATES, updates)
+    latewatch("promote", awkward_dir, run)
+    latewatch("explain-scenarios", awkward_dir, out, "--run", run, "--bundle", run / "candidate_bundle")
+    latewatch("follow-quality", awkward_dir, out, "--run", run, "--feed", tmp_path / "feed")
+    explained = StoredTable(spark, str(out / "scenario_explanations")).read()
+    assert explained.count() == len(by_sql("scenario_features", awkward_dir))
+    assert not StoredTable(spark, str(out / "model_quality")).read().isEmpty()
