@@ -17,13 +17,15 @@ FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 @contextmanager
 def switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
-    """Turn a session setting on for the jobs run inside the block."""
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+    """Turn a session setting on inside the block. It must not affect results, as threads share it."""
+    was_off = spark.conf.get(setting) == "false"
+    if was_off:
+        spark.conf.set(setting, "true")
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        if was_off:
+            spark.conf.set(setting, "false")
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
