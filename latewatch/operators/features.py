@@ -20,7 +20,7 @@ from latewatch.operators.joins import join_lookup
 from latewatch.operators.medians import exact_medians
 from latewatch.operators.orders import has_outcome, has_valid_promise, is_delivered, is_open, outcome_columns
 from latewatch.sources.catalog import Sources
-from latewatch.sources.schemas import APPROVED, CUSTOMERS, HANDED_OVER, ORDERS, PURCHASED
+from latewatch.sources.schemas import APPROVED, CUSTOMERS, HANDED_OVER, ORDERS
 from latewatch.sources.scratch import materialize
 
 DISTANCE_PROXY_NOTE = "Orders name no seller, so each distance is measured to the customer's nearest seller."
@@ -66,23 +66,20 @@ DETAILS = (
 
 @dataclass(frozen=True)
 class FeatureBuilder:
-    """Everything that describes an order but is not part of it."""
+    """Everything that describes an order but is not part of it.
+
+    Without a `calendar`, the national holidays are worked out for the years of the orders being described.
+    """
 
     customers: DataFrame
     proxy: SellerProxy
-    calendar: DataFrame
+    calendar: DataFrame | None
 
     @classmethod
-    def build(cls, sources: Sources, updates: DataFrame | None = None) -> FeatureBuilder:
-        """Prepare the lookups once, for any of the sources' orders and of the `updates` to them."""
-        calendar = sources.holidays
-        if calendar is None:
-            purchases = sources.orders.select(PURCHASED)
-            if updates is not None:
-                purchases = purchases.union(updates.select(PURCHASED))
-            calendar = materialize(default_calendar(purchases), "holidays")
+    def build(cls, sources: Sources) -> FeatureBuilder:
+        """Prepare the lookups once, for any number of sets of orders."""
         proxy = SellerProxy.build(sources.customers, sources.sellers, sources.geolocation)
-        return cls(sources.customers, proxy, calendar)
+        return cls(sources.customers, proxy, sources.holidays)
 
     def locate(self, orders: DataFrame) -> DataFrame:
         """Add each order's customer, position and nearest seller, null where they are unknown."""
@@ -104,7 +101,8 @@ class FeatureBuilder:
     def describe(self, base: DataFrame) -> DataFrame:
         """Add the duration, calendar and route features to base rows whose customer has a state."""
         known = base.where(F.col("customer_state").isNotNull())
-        described = with_purchase_calendar(known, self.calendar).withColumns(outcome_columns() | route_columns())
+        calendar = materialize(default_calendar(base), "holidays") if self.calendar is None else self.calendar
+        described = with_purchase_calendar(known, calendar).withColumns(outcome_columns() | route_columns())
         return _in_order(described, FEATURE_COLUMNS)
 
     def feature_table(self, orders: DataFrame, details: Sequence[str] = DETAILS) -> DataFrame:
