@@ -12,7 +12,6 @@ from latewatch.llm import shared_files
 from latewatch.llm.hash_shuffle import shard_slices
 
 KEYS_PER_BUCKET = 16
-MAPPED_SHARDS = 8192
 
 
 @dataclass
@@ -74,7 +73,7 @@ class HashTable:
 
     def _shard(self, shard: int) -> dict[str, np.ndarray]:
         if shard not in self._mapped:
-            if len(self._mapped) >= MAPPED_SHARDS:
+            if len(self._mapped) >= shared_files.MAPPED_FILES:
                 self._mapped.popitem()
             content = pa.ipc.open_file(shared_files.memory_map(self._path(shard))).get_batch(0)
             self._mapped[shard] = {name: content[name].values.to_numpy() for name in content.schema.names}

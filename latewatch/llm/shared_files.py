@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import mmap
 import posixpath
 import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,6 +16,9 @@ from pyspark.sql import SparkSession
 
 from latewatch.sources import files
 
+# How many files a worker keeps mapped; Linux allows a process about 65,000 mappings.
+MAPPED_FILES = 8192
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """Spell a path out with its file system, so that it means the same in every process."""
@@ -47,12 +50,26 @@ def open_file(path: str) -> pa.NativeFile:
 
 
 def memory_map(path: str) -> pa.Buffer:
-    """Map a file into memory: in place on a mounted file system, else through a nameless local copy."""
+    """Map a file into memory, holding no file descriptor: in place on a mount, else through a nameless copy.
+
+    A worker keeps that copy for its later tasks, until the file changes. It is only a cache of the shared
+    file, so nothing is lost with the worker.
+    """
     system, location = _locate(path)
     if isinstance(system, fs.LocalFileSystem):
-        with pa.memory_map(location) as mapped:
-            return mapped.read_buffer()
-    with system.open_input_file(location) as remote, tempfile.TemporaryFile() as copy:
+        return _map_local(location)
+    found = system.get_file_info(location)
+    return _map_copy(path, version=(found.size, found.mtime_ns))
+
+
+def _map_local(location: str) -> pa.Buffer:
+    with pa.memory_map(location) as mapped:
+        return mapped.read_buffer()
+
+
+@lru_cache(maxsize=MAPPED_FILES)
+def _map_copy(path: str, version: tuple[int, int]) -> pa.Buffer:
+    with open_file(path) as remote, tempfile.NamedTemporaryFile() as copy:
         shutil.copyfileobj(remote, copy)
         copy.flush()
-        return pa.py_buffer(mmap.mmap(copy.fileno(), 0, access=mmap.ACCESS_READ))
+        return _map_local(copy.name)
