@@ -1,7 +1,7 @@
 """Tagging toxic spans with a linear-chain conditional random field, and scoring documents by its marginals.
 
 The tagger learns from texts with marked spans. Where only whole documents are labelled, `mark_spans` first
-finds the words that set the toxic ones apart. Tokens are runs of letters and digits, without case.
+finds the words and stems that set the toxic ones apart. Tokens are runs of letters and digits, without case.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ from latewatch.llm.texts import Words, blocks, hash_spans, per_block, record, te
 from latewatch.sources import files
 
 FEATURE_BITS = 19
-STEM_BYTES = 5
+
+# A word's first bytes stand in for its stem, so that the rare inflections of an insult pool their evidence.
+STEM_BYTES = (4, 5, 6, 7)
 
 SPANS = "array<struct<start: long, end: long>>"
 
@@ -90,10 +92,10 @@ def mark_spans(
 ) -> DataFrame:
     """Turn labels of whole documents (1 toxic, 0 clean) into `doc_id`, `text` and toxic `spans` to learn from.
 
-    Counted over all labelled texts, a word is suspect if it is in `min_texts` toxic ones and at least
+    Counted over all labelled texts, a word or stem is suspect if it is in `min_texts` toxic ones and at least
     `min_precision` of its texts are toxic. Its evidence is how unlikely that is by chance. A toxic text is
     blamed on its suspects with at least half the evidence of its strongest, which clears rare words that
-    merely stand near an insult.
+    merely stand near an insult. A toxic text without any suspect teaches nothing and is left out.
 
     Equal texts count once, as toxic if any copy is. Null and other labels, and labels of unknown
     documents, are ignored. Without both toxic and clean texts nothing is marked.
@@ -107,26 +109,40 @@ def mark_spans(
     if toxic_share in (None, 0, 1):
         return labelled.select("doc_id", "text", F.array().cast(SPANS).alias("spans"))
 
-    word = F.explode(per_block("text", _distinct_words, "array<long>")).alias("word")
-    counted = labelled.select("toxic", word).groupBy("word").agg(F.sum("toxic").alias("hits"), F.count("*").alias("n"))
+    form = F.explode(per_block("text", _distinct_forms, "array<long>")).alias("form")
+    counted = labelled.select("toxic", form).groupBy("form").agg(F.sum("toxic").alias("hits"), F.count("*").alias("n"))
     hits, misses = F.col("hits"), F.col("n") - F.col("hits")
     evidence = hits * (F.log(hits / F.col("n")) - math.log(toxic_share))
     evidence += F.when(misses > 0, misses * (F.log(misses / F.col("n")) - math.log1p(-toxic_share))).otherwise(0)
     suspects = counted.where((hits >= min_texts) & (hits >= max(min_precision, toxic_share) * F.col("n")))
-    suspects = store(suspects.select("word", evidence.alias("evidence")), "suspect-words")
+    suspects = store(suspects.select("form", evidence.alias("evidence")), "suspect-forms")
 
     toxic = labelled.where("toxic = 1")
-    held = look_up(toxic.select("doc_id", word), suspects, "word", "doc_id").groupBy("doc_id")
-    held = held.agg(F.collect_list(F.struct("word", "evidence")).alias("held"), F.max("evidence").alias("strongest"))
-    blamed = F.filter("held", lambda suspect: 2 * suspect.evidence >= F.col("strongest"))["word"].alias("blamed")
+    held = look_up(toxic.select("doc_id", form), suspects, "form", "doc_id").groupBy("doc_id")
+    held = held.agg(F.collect_list(F.struct("form", "evidence")).alias("held"), F.max("evidence").alias("strongest"))
+    blamed = F.filter("held", lambda suspect: 2 * suspect.evidence >= F.col("strongest"))["form"].alias("blamed")
     accused = toxic.join(held.select("doc_id", blamed), "doc_id")
     found = accused.mapInArrow(_mark, f"doc_id long, text string, spans {SPANS}")
     return store(found, "marked-texts").union(labelled.where("toxic = 0").select("doc_id", "text", F.array()))
 
 
-def _distinct_words(texts: pa.Array) -> pa.ListArray:
-    words = Words.plain(texts)
-    distinct = [tally(words.in_text(text))[0] for text in range(len(texts))]
+def _forms(words: Words) -> Iterator[np.ndarray]:
+    """The hashes of the whole tokens, then of their stems by length. A token too short for a stem stays whole."""
+    yield words.hashes
+    lengths = words.ends - words.starts
+    for size in STEM_BYTES:
+        stems, longer = words.hashes.copy(), np.flatnonzero(lengths >= size)
+        stems[longer] = chain(hash_spans(words.data, words.starts[longer], np.full(len(longer), size)), size)
+        yield stems
+
+
+def _forms_by_text(words: Words) -> list[np.ndarray]:
+    """For each text, a row of forms per token."""
+    return np.split(np.column_stack(list(_forms(words))), words.bounds[1:-1])
+
+
+def _distinct_forms(texts: pa.Array) -> pa.ListArray:
+    distinct = [tally(forms.ravel())[0] for forms in _forms_by_text(Words.plain(texts))]
     return pa.ListArray.from_arrays(bounds_of(list(map(len, distinct))), np.concatenate(distinct).view(np.int64))
 
 
@@ -134,19 +150,18 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in (batch[block] for block in blocks(batch["text"])):
             words = Words.plain(rows["text"])
-            tags = [np.isin(words.in_text(i).view(np.int64), own) for i, own in enumerate(rows["blamed"].to_pylist())]
+            cases = zip(_forms_by_text(words), rows["blamed"].to_pylist(), strict=True)
+            tags = [np.isin(forms.view(np.int64), blamed).any(axis=1) for forms, blamed in cases]
             yield rows.select(["doc_id", "text"]).append_column("spans", _spans(words, np.concatenate(tags)))
 
 
 def _features(words: Words) -> np.ndarray:
-    """Hashed slots for each token: a bias, the word, its stem, and the words before and after it."""
+    """Hashed slots for each token: a bias, the word, its stems, and the words before and after it."""
     firsts, lasts = (bounds[np.diff(words.bounds) > 0] for bounds in (words.bounds[:-1], words.bounds[1:] - 1))
     before, after = np.roll(words.hashes, 1), np.roll(words.hashes, -1)
     before[firsts] = after[lasts] = 0
-    stems = hash_spans(words.data, words.starts, np.minimum(words.ends - words.starts, STEM_BYTES))
-    # The word has two slots, so that a clean word which shares one with an insult gets only part of its weight.
-    families = [np.zeros_like(stems), words.hashes, words.hashes, stems, before, after]
-    return np.array([chain(names, family) >> (64 - FEATURE_BITS) for family, names in enumerate(families)], np.int32)
+    families = enumerate([np.zeros_like(before), *_forms(words), before, after])
+    return np.array([(chain(names, family) >> (64 - FEATURE_BITS)).astype(np.int32) for family, names in families])
 
 
 def _tags(words: Words, spans_by_text: list[list[dict] | None]) -> np.ndarray:
