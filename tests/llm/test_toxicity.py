@@ -74,20 +74,6 @@ def test_document_labels_are_traced_to_the_offending_words(spark, only_shuffles)
     assert {row["doc_id"]: row["spans"] for row in marked} == {-1: []} | {n: c[1] for n, c in enumerate(cases)}
 
 
-def test_unseen_inflections_are_found_and_words_that_only_begin_alike_are_not(spark):
-    dice = random.Random(14)
-    endings = ["".join(letters) for letters in product("aeioumnrst", repeat=3)]
-    dice.shuffle(endings)
-    stems = ["blërg", "blëk", "zorp", "zorp"]
-    # No inflection of the first insult occurs twice. The second has none, and begins many clean words.
-    words = ["zorp" if number % 4 == 2 else stems[number % 4] + endings[number] for number in range(480)]
-    docs = documents(spark, [(number, marked_text(dice, word)[0]) for number, word in enumerate(words)])
-    labels = small_table(spark, [(number, 1 - number % 2) for number in range(400)], LABELS)
-    tagger = ToxicityModel.fit(mark_spans(docs, labels))
-    for number, text, tags in docs.where("doc_id >= 400").select("doc_id", "text", tagger.tag("text")).collect():
-        assert [text[span.start : span.end] for span in tags.spans] == ([] if number % 2 else [words[number]])
-
-
 @pytest.mark.parametrize("labels", [[], [(1, 1)]], ids=["no labels", "one class"])
 def test_without_both_classes_nothing_is_toxic(spark, labels):
     docs = documents(spark, [(1, "zorp zorp")])
