@@ -35,6 +35,14 @@ def test_a_worker_fetches_each_remote_shard_once_and_keeps_no_file_open(download
     assert len(os.listdir("/dev/fd")) < open_before + 32
 
 
+def test_a_mounted_file_is_mapped_in_place(tmp_path):
+    (tmp_path / "shard").write_bytes(b"before")
+    mapped = shared_files.memory_map(f"file:{tmp_path}/shard")
+    with open(tmp_path / "shard", "r+b") as file:
+        file.write(b"BE")
+    assert mapped.to_pybytes() == b"BEfore"
+
+
 def test_a_replaced_file_is_fetched_again(downloads, tmp_path):
     for content in (b"first", b"the second"):
         with shared_files.create(path := str(tmp_path / "shard")) as stream:
