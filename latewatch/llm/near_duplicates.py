@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from latewatch.llm.arrays import bounds_of, find, gram_hashes, ranges, tally
 from latewatch.llm.cluster import as_lookup, look_up, store, without_ids
 from latewatch.llm.hash_shuffle import CELLS, HashShuffle, shard_bits
-from latewatch.llm.texts import BLOCK_BYTES, Words, blocks, texts_of
+from latewatch.llm.texts import BLOCK_BYTES, Words, blocks, texts_of, whole_text
 from latewatch.llm.weighted_sampling import WeightedSampler
 from latewatch.operators.components import LINKS, components
 from latewatch.operators.joins import join_lookup
@@ -116,8 +116,23 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
-    """Keep, with all its columns, only the document with the smallest id of each class."""
-    return without_ids(docs, near_duplicate_classes(docs, threshold, shingle_words).where("NOT kept"))
+    """Keep, with all its columns, only the document with the smallest id of each class.
+
+    Of rows that repeat both a `doc_id` and its text, one stays: the first in the order of their JSON form.
+    """
+    return _once_each(without_ids(docs, near_duplicate_classes(docs, threshold, shingle_words).where("NOT kept")))
+
+
+def _once_each(docs: DataFrame) -> DataFrame:
+    """One row per `doc_id` and text. Only the texts of ids that occur more than once are shuffled."""
+    counted = docs.select("doc_id").dropna().groupBy("doc_id").count()
+    repeated = store(counted.where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    listed, row = as_lookup(repeated), F.struct("*")
+    single, several = (docs.join(listed, docs["doc_id"] == listed["doc_id"], how) for how in ("left_anti", "left_semi"))
+    by_text = several.select("doc_id", whole_text("text").alias("text"), row.alias("row")).groupBy("doc_id", "text")
+    return single.union(by_text.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*"))
 
 
 def _sketches(texts: DataFrame, bits: int, similarity: Similarity, sampler: WeightedSampler) -> DataFrame:

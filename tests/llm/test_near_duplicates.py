@@ -10,6 +10,7 @@ from latewatch.llm import queries
 from latewatch.llm.arrays import mix
 from latewatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from latewatch.llm.weighted_sampling import WeightedSampler
+from latewatch.session import small_table
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, assert_columns_untouched, documents, prose, sample_column, smallest_reachable
 
@@ -73,7 +74,15 @@ def test_crowded_buckets_lose_no_link_in_small_tiles(spark, families, only_shuff
 def test_one_document_of_each_class_stays(spark):
     rows = [(2, "same"), (2, "same"), (5, "Same"), (None, "same"), (7, "other"), (7, "same"), (8, "other"), (9, "own")]
     assert_columns_untouched(kept := drop_near_duplicates(documents(spark, rows)))
-    assert Counter(row.doc_id for row in kept.collect()) == {2: 2, None: 1, 9: 1}
+    assert Counter(row.doc_id for row in kept.collect()) == {2: 1, None: 1, 9: 1}
+
+
+def test_a_repeated_row_stays_once_whatever_its_other_columns(spark, only_shuffles):
+    rows = [(1, "same", "b"), (1, "same", "a"), (1, "other", "c"), (3, None, "d"), (3, None, "d"), (4, "own", "e")]
+    docs = small_table(spark, [*rows, (None, "same", "f"), (None, "same", "f")], "doc_id long, text string, row string")
+    kept = drop_near_duplicates(docs.selectExpr("*", "map('from', row) AS count"))
+    assert kept.columns == ["doc_id", "text", "row", "count"]
+    assert sorted(found["row"] + found["count"]["from"] for found in kept.collect()) == "aa cc dd ee ff ff".split()
 
 
 def test_no_rows_give_no_rows(spark):
