@@ -40,7 +40,10 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest `doc_id` of each group of exact and near copies. Null and empty texts are one group."""
+    """Keep the smallest `doc_id` of each group of exact and near copies.
+
+    Null and empty texts are one group, a repeated row stays once, and rows without a `doc_id` all stay.
+    """
     return drop_near_duplicates(docs)
 
 
