@@ -16,13 +16,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.llm.arrays import chain, owners, tally
-from latewatch.llm.fitting import bounded_sample, draw, minimize, used_slots
+from latewatch.llm.fitting import bounded_sample, draw, minimize
 from latewatch.llm.texts import Words, blocks, flat_bytes, per_block, record, texts_of
 from latewatch.sources import files
 
 FEATURE_BITS = 18
 STEPS_PER_MEASURE = 24
 
+# Working arrays are many times the size of their texts, so a fit goes through its sample in small blocks.
+FIT_BLOCK_BYTES = 256 << 10
+
 # Kinds of byte, whose sequences show a text's typography. Lower-case and non-ASCII letters are kind 0.
 BYTE_KINDS = [string.ascii_uppercase, string.digits, " \t", "\r\n", ".,;:'\"()-", "!?", "#$%&*+/<=>@[\\]^_`{|}~"]
 _KIND_OF_BYTE = np.array(
@@ -157,21 +160,30 @@ def ordinal_loss(merit: np.ndarray, thresholds: np.ndarray, levels: np.ndarray)
 
 def _solve(texts: pa.Array, levels: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """The thresholds and weights of greatest penalised likelihood."""
-    parts = [(rows + block.start, *rest) for block in blocks(texts) for rows, *rest in [_features(texts[block])]]
-    rows, slots, values = (np.concatenate(column) for column in zip(*parts, strict=True))
-    n_thresholds, (used, slots) = levels.max(), used_slots(slots)
+    parts, occurs = [], np.zeros(1 << FEATURE_BITS, bool)
+    for block in blocks(texts, FIT_BLOCK_BYTES):
+        rows, slots, values = _features(texts[block])
+        parts.append((levels[block], rows.astype(np.min_scalar_type(len(texts))), slots.astype(np.int32), values))
+        occurs[slots] = True
+    n_thresholds, used = levels.max(), np.flatnonzero(occurs)
+    # Arrow holds on to the memory that fetching the sample took, and NumPy can't reuse it.
+    pa.default_memory_pool().release_unused()
 
     def thresholds_of(point: np.ndarray) -> np.ndarray:
         """The first threshold and the logarithms of the gaps are free, which keeps the thresholds in order."""
         return np.cumsum(np.r_[point[0], np.exp(point[1:n_thresholds])])
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        weights = point[n_thresholds:]
-        merit = np.bincount(rows, weights[slots] * values, len(levels))
-        loss, by_merit, by_threshold = ordinal_loss(merit, thresholds_of(point), levels)
+        free, thresholds = point[n_thresholds:], thresholds_of(point)
+        weights = np.bincount(used, free, 1 << FEATURE_BITS)
+        loss, by_threshold, by_weight = penalty * (free @ free) / 2, np.zeros(n_thresholds), penalty * weights
+        for own_levels, rows, slots, values in parts:
+            merit = np.bincount(rows, weights[slots] * values, len(own_levels))
+            own_loss, by_merit, own_by_threshold = ordinal_loss(merit, thresholds, own_levels)
+            loss, by_threshold = loss + own_loss, by_threshold + own_by_threshold
+            np.add.at(by_weight, slots, by_merit[rows] * values)
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.r_[1, np.exp(point[1:n_thresholds])]
-        by_weight = np.bincount(slots, by_merit[rows] * values, len(weights)) + penalty * weights
-        return loss + penalty * (weights @ weights) / 2, np.concatenate([by_gap, by_weight])
+        return loss, np.concatenate([by_gap, by_weight[used]])
 
     best = minimize(objective, np.zeros(n_thresholds + len(used)))
     return thresholds_of(best), np.bincount(used, best[n_thresholds:], 1 << FEATURE_BITS)
